@@ -45,24 +45,31 @@ def decode_text(data: Column) -> Column:
     return F.when(data.rlike(BASE64_TEXT), F.try_validate_utf8(raw))
 
 
-def _reject_constant(name):
-    raise ValueError(name)
+def _make_json_kind():
+    """Builds the JSON check so that its code ships with the task itself
+    and Python workers need nothing but the standard library and pandas."""
 
+    def reject_constant(name):
+        raise ValueError(name)
 
-def _kind(text):
-    if text is None:
-        return None
-    try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return "invalid"
-    return "object" if isinstance(value, dict) else "other"
+    def kind(text):
+        if text is None:
+            return None
+        try:
+            value = json.loads(text, parse_constant=reject_constant)
+        except (ValueError, RecursionError):
+            return "invalid"
+        return "object" if isinstance(value, dict) else "other"
 
+    @F.pandas_udf("string")
+    def json_kind(texts: pd.Series) -> pd.Series:
+        """'object', 'other' (array, scalar or null) or 'invalid' per RFC 8259."""
+        return pd.Series([kind(t) for t in texts], index=texts.index, dtype=object)
 
-@F.pandas_udf("string")
-def json_kind(texts: pd.Series) -> pd.Series:
-    """'object', 'other' (array, scalar or null) or 'invalid' per RFC 8259."""
-    return pd.Series([_kind(t) for t in texts], index=texts.index, dtype=object)
+    return json_kind
+
+
+json_kind = _make_json_kind()
 
 
 def record_status(data: Column, text: Column, kind: Column) -> Column:
