@@ -87,7 +87,7 @@ SELECT event_id, coalesce(artist, 'Unknown') AS artist, coalesce(track, 'Unknown
 FROM event_items
 """
 
-_CLEAN_TIMED_SQL = f"""
+CLEAN_TIMED_SQL = f"""
 SELECT e.event_id, e.effective_time, c.artist, c.track, c.playcount
 FROM ({_EFFECTIVE_SQL}) e JOIN ({CLEAN_EVENT_FIELDS_SQL}) c USING (event_id)
 """
@@ -99,7 +99,7 @@ WHERE effective_time BETWEEN as_of - INTERVAL 15 MINUTE AND as_of
 """
 
 TRENDING_NOW_SQL = f"""
-WITH t AS ({_CLEAN_TIMED_SQL}), a AS (SELECT max(effective_time) AS as_of FROM t),
+WITH t AS ({CLEAN_TIMED_SQL}), a AS (SELECT max(effective_time) AS as_of FROM t),
 s AS (
   SELECT artist, track, CAST(sum(playcount) AS BIGINT) AS play_count
   FROM t, a WHERE effective_time BETWEEN as_of - INTERVAL 15 MINUTE AND as_of
@@ -134,7 +134,7 @@ SELECT CAST(row_number() OVER (ORDER BY total_playcount DESC NULLS LAST, artist
 """
 
 TRENDING_HISTORY_SQL = f"""
-WITH t AS ({_CLEAN_TIMED_SQL}),
+WITH t AS ({CLEAN_TIMED_SQL}),
 b AS (SELECT min(effective_time) AS lo, max(effective_time) AS hi FROM t),
 m AS (
   SELECT unnest(generate_series(date_trunc('minute', lo) +

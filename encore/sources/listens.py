@@ -45,3 +45,9 @@ def read_listens(spark: SparkSession, path: str, fmt: str = "parquet",
     else:
         raw = spark.read.format(fmt).load(path)
     return to_listens(raw)
+
+
+def listens_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Checked listen rows with lower-case names from ``<folder>/listens``."""
+    from encore.sources.tables import read_table
+    return to_listens(read_table(spark, folder, "listens"))
