@@ -15,6 +15,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from encore.functions.times import MICROS_PER_SECOND, parse_iso
 from encore.functions.values import DECIMAL_TEXT, NUMERIC_TEXT, decimal_text_to_long
@@ -61,7 +62,7 @@ def _make_json_kind():
             return "invalid"
         return "object" if isinstance(value, dict) else "other"
 
-    @F.pandas_udf("string")
+    @F.pandas_udf(StringType())
     def json_kind(texts: pd.Series) -> pd.Series:
         """'object', 'other' (array, scalar or null) or 'invalid' per RFC 8259."""
         return pd.Series([kind(t) for t in texts], index=texts.index, dtype=object)

@@ -14,7 +14,11 @@ from encore.functions.values import decimal_text_to_long
 from encore.operators.ranking import complete_rank, top_k, top_k_per_group
 
 UNKNOWN = "Unknown"
-TRENDING_ORDER = [F.col("play_count").desc(), F.col("artist").asc(), F.col("track").asc()]
+
+
+def trending_order() -> list[Column]:
+    """Play count descending, then artist and track ascending by code point."""
+    return [F.col("play_count").desc(), F.col("artist").asc(), F.col("track").asc()]
 
 
 def _interval(window: str | timedelta) -> Column:
@@ -122,7 +126,7 @@ def trending_core(items: DataFrame, as_of=None, window="15 minutes", k: int = 5)
     bound = resolve_as_of(timed, as_of)
     recent = clean_fields(in_trailing_window(timed, bound, window))
     sums = recent.groupBy("artist", "track").agg(F.sum("playcount").cast("bigint").alias("play_count"))
-    return top_k(sums, TRENDING_ORDER, k), bound
+    return top_k(sums, trending_order(), k), bound
 
 
 def trending_now(items: DataFrame, as_of=None, window: str | timedelta = "15 minutes",
@@ -167,5 +171,5 @@ def trending_history(items: DataFrame, window_minutes: int = 15, k: int = 5) ->
         (F.col("first_minute") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("step"))).alias("as_of"),
         "artist", "track", "pc").where(F.col("as_of") <= last_minute)
     sums = spread.groupBy("as_of", "artist", "track").agg(F.sum("pc").cast("bigint").alias("play_count"))
-    ranked = top_k_per_group(sums, ["as_of"], TRENDING_ORDER, k)
+    ranked = top_k_per_group(sums, ["as_of"], trending_order(), k)
     return ranked.select("as_of", F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count")

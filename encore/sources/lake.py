@@ -41,11 +41,7 @@ def lake_events(objects: DataFrame, key_col: str = "object_key", body_col: str =
 def read_lake_files(spark: SparkSession, path: str, one_per_file: bool = True) -> DataFrame:
     """Archive files as events. With ``one_per_file`` each file is one
     (possibly indented) JSON object; otherwise files are JSON Lines."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if one_per_file:
-        raw = reader.option("wholetext", "true").text(path)
-    else:
-        raw = reader.text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=one_per_file)
     return lake_events(raw.select(F.input_file_name().alias("object_key"), F.col("value").alias("body")))
 
 

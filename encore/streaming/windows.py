@@ -35,7 +35,7 @@ def trending_windows(events: DataFrame, window: str = "15 minutes", slide: str =
 
 def rank_windows(closed: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` per closed window, ties by artist then track."""
-    order = Window.partitionBy("window_start").orderBy(*tr.TRENDING_ORDER)
+    order = Window.partitionBy("window_start").orderBy(*tr.trending_order())
     return (closed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("window_start", "window_end", F.col("rank").cast("int").alias("rank"),
                     "artist", "track", "play_count"))
