@@ -23,7 +23,7 @@ from encore.functions.values import DECIMAL_TEXT, NUMERIC_TEXT, decimal_text_to_
 # Standard alphabet, groups of four, a last group of two or three
 # characters with or without its '=' padding.
 BASE64_TEXT = (r"^(?:[A-Za-z0-9+/]{4})*"
-               r"(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?$")
+               r"(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?\z")
 
 # Record statuses, in the order the checks run.
 STATUS_OK = "ok"

@@ -15,7 +15,7 @@ DUBLIN = "Europe/Dublin"
 # yyyy-MM-dd, then optionally 'T' or ' ' and HH:mm, optionally :ss and a
 # fraction of up to six digits, optionally 'Z' or +hh:mm / -hh:mm.
 ISO_INSTANT = (r"^(\d{4}-\d{2}-\d{2})"
-               r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$")
+               r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\z")
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -25,20 +25,17 @@ def parse_iso(text: Column) -> Column:
     """ISO text to an instant; null for anything outside ``ISO_INSTANT``.
 
     Compact forms such as ``20261020T134512`` and impossible dates fail.
-    Text without a zone is UTC. The text is rebuilt in one canonical form
-    with an explicit offset before the cast, so the session zone never
-    applies.
+    Text without a zone is UTC. Valid text is completed to one canonical
+    form with an explicit offset (time, seconds and zone filled in by a
+    short chain of replacements) before the cast, so the session zone
+    never applies and the expression stays small after Catalyst copies it
+    into filters.
     """
-    date = F.regexp_extract(text, ISO_INSTANT, 1)
-    hm = F.regexp_extract(text, ISO_INSTANT, 2)
-    sec = F.regexp_extract(text, ISO_INSTANT, 3)
-    zone = F.regexp_extract(text, ISO_INSTANT, 4)
-    canonical = F.concat(
-        date, F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone))
-    return F.when(text.rlike(ISO_INSTANT), canonical.try_cast("timestamp"))
+    with_time = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})\z", "$1T00:00")
+    with_secs = F.regexp_replace(with_time, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?=Z|[+-]|\z)", "$1T$2:00")
+    with_zone = F.regexp_replace(F.regexp_replace(with_secs, r"Z\z", "+00:00"),
+                                 r"(?<![+-]\d{2}:\d{2})\z", "+00:00")
+    return F.when(text.rlike(ISO_INSTANT), with_zone.try_cast("timestamp"))
 
 
 def epoch_seconds(t: Column) -> Column:

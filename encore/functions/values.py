@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction: the only text read as a decimal number.
-DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
+DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?\z"
 # Plain digits, as chart counters are sent.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # Decimal or exponent notation, as epoch seconds may be sent.
-NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def decimal_text_to_long(text: Column) -> Column:

@@ -11,31 +11,30 @@ from encore.functions.values import decimal_text_to_long, event_class, or_defaul
 from encore.operators import leaderboards as lb
 from encore.operators import telemetry as tm
 from encore.operators import trending as tr
-
-
-def _section(df: DataFrame, name: str, fields: list[str]) -> DataFrame:
-    """One row holding ``df``'s rows (at most a top-k) as an array of
-    structs ordered by rank. An empty input gives an empty array."""
-    return df.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+from encore.operators.ranking import top_k_per_group
 
 
 def dashboard_snapshot(listens: DataFrame, items: DataFrame, as_of=None, k: int = 10,
                        trending_k: int = 5, zone: str = DUBLIN) -> DataFrame:
     """One row: the three batch top-``k`` boards, trending, mean latency and
-    the update time. Each section is its own bounded query (top-k or a
-    global aggregate), joined as one-row frames."""
-    boards = []
-    for board, col in lb.BOARDS:
-        top = lb.top_listened(listens, col, k).select(
-            F.col("rank").cast("int").alias("rank"), F.col(col).alias("name"), "listen_count")
-        boards.append(_section(top, f"top_{board}s", ["rank", "name", "listen_count"]))
+    the update time. The boards come from one scan of the listens, with a
+    per-board group limit that runs before the shuffle; each other section
+    is a bounded query (top-k or a global aggregate). The one-row frames
+    are placed side by side."""
+    counts = lb.board_counts(listens)
+    top = top_k_per_group(counts, ["board"], [F.col("listen_count").desc(), F.col("name").asc_nulls_last()], k)
+    entry = F.struct(F.col("rank").cast("int").alias("rank"), "name", "listen_count")
+    boards = [top.agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("board") == board, entry))).alias(f"top_{board}s")
+        for board, _ in lb.BOARDS])]
     trending = tr.trending_now(items, as_of, k=trending_k, zone=zone)
     trend = trending.agg(
         F.sort_array(F.collect_list(F.struct(F.col("rank").cast("int").alias("rank"), "artist",
                                              "track", "play_count"))).alias("trending"))
     timed = tr.with_effective_time(items)
     bound = tr.resolve_as_of(timed, as_of)
-    updated = items.sparkSession.range(1).select(local_iso(bound, zone).alias("updated_at"))
+    updated = (items.sparkSession.range(1).select(bound.alias("_as_of"))
+               .select(local_iso(F.col("_as_of"), zone).alias("updated_at")))
     latency = tm.latency_summary(items)
     out = boards[0]
     for part in boards[1:] + [trend, latency, updated]:

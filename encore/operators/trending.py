@@ -135,10 +135,10 @@ def trending_now(items: DataFrame, as_of=None, window: str | timedelta = "15 min
     events whose effective time lies in the trailing window ending at
     ``as_of`` (default: the latest effective time in the table)."""
     ranked, bound = trending_core(items, as_of, window, k)
-    return ranked.select(
-        F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count",
-        F.lit(window_label(window)).alias("window"),
-        local_iso(bound, zone).alias("updated_at"))
+    return (ranked.withColumn("_as_of", bound)
+            .select(F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count",
+                    F.lit(window_label(window)).alias("window"),
+                    local_iso(F.col("_as_of"), zone).alias("updated_at")))
 
 
 def trending_labels(trending: DataFrame) -> DataFrame:

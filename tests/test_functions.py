@@ -30,6 +30,9 @@ def test_parse_iso_forms(spark):
         "": None,
         "2026-10-20T13:45:12.1234567": None,
         "2026-10-20T24:00": None,
+        "2026-10-20\n": None,
+        "2026-10-20T13:45+01:00": dt.datetime(2026, 10, 20, 12, 45),
+        "2026-10-20T13:45Z": dt.datetime(2026, 10, 20, 13, 45),
     }
     rows = spark.createDataFrame([(k,) for k in cases], "x STRING").select(
         "x", tm.parse_iso(F.col("x")).alias("t")).collect()
@@ -61,7 +64,7 @@ def test_local_iso_ignores_session_zone(spark):
 
 def test_decimal_text(spark):
     cases = {"12": 12, "12.7": 12, "-12.7": -12, "+3": 3, "-0.5": 0, "abc": None, "": None, None: None,
-             " 12": None, "1e3": None, "12.": None, "99999999999999999999": None}
+             " 12": None, "12\n": None, "1e3": None, "12.": None, "99999999999999999999": None}
     rows = spark.createDataFrame([(k,) for k in cases], "x STRING").select(
         "x", vl.decimal_text_to_long(F.col("x")).alias("y")).collect()
     assert {r["x"]: r["y"] for r in rows} == cases
