@@ -167,3 +167,20 @@ def test_redelivered_items(spark):
     rows = [r for r in ITEM_ROWS] + [("e0", "2026-07-30T23:29:00", *ITEM_ROWS[0][2:])]
     got = au.redelivered_items(_items(spark, rows)).collect()
     assert [(r.copies, r.first_event_id, r.extra_playcount) for r in got] == [(2, "e0", 12)]
+
+
+def test_landed_chart_responses(spark, scratch):
+    from encore.operators.charts import chart_entries
+    from encore.sources.charts import read_chart_snapshots
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(local)
+    # Made-up chart responses for the test: one good poll, one failed poll.
+    good = {"tracks": {"track": [{"name": f"T{i}", "artist": {"name": "A"}, "listeners": "5",
+                                  "playcount": "n/a", "url": "u"} for i in range(12)]}}
+    with open(os.path.join(local, "poll-1.json"), "w") as f:
+        json.dump(good, f, indent=2)
+    with open(os.path.join(local, "poll-2.json"), "w") as f:
+        json.dump({"error": 8}, f)
+    entries = chart_entries(read_chart_snapshots(spark, scratch)).collect()
+    assert sorted(r["rank"] for r in entries) == list(range(1, 11))
+    assert {(r.listeners, r.playcount) for r in entries} == {(5, None)}
