@@ -32,27 +32,32 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Root of the shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh temporary folder of its own; on a
-    cluster a missing setting is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    It is the cluster's ``spark.checkpoint.dir``, else the checkpoint folder
+    already set on the context. Only a local session with neither gets a
+    fresh temporary folder of its own (one per application); on a cluster
+    a missing setting is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if conf:
         return conf.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="encore-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="encore-")
+    return _LOCAL_ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
