@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -127,11 +127,21 @@ def json_decimal(v: Column) -> Column:
             .when(_is_string(v) & text.rlike(NUMERIC_TEXT), text.try_cast("decimal(38,9)")))
 
 
-def event_columns(text: Column) -> list[Column]:
-    """Typed event columns read from a decoded JSON object."""
-    w = wire_fields(text)
+WIRE = "_wire"
+
+
+def with_wire_fields(df: DataFrame, text: Column) -> DataFrame:
+    """Parses each JSON object once into the ``_wire`` struct column, so the
+    typed fields below read the parsed struct instead of parsing again."""
+    return df.withColumn(WIRE, wire_fields(text))
+
+
+def event_columns(wire: Column | None = None) -> list[Column]:
+    """Typed event columns read from the parsed wire struct."""
+    w = F.col(WIRE) if wire is None else wire
+    ts = json_string(w["timestamp"])
     return [
-        parse_iso(json_string(w["timestamp"])).alias("event_time"),
+        parse_iso(ts).alias("event_time"),
         json_string(w["artist"]).alias("artist"),
         json_string(w["track"]).alias("track"),
         json_long(w["listeners"]).alias("listeners"),
@@ -141,10 +151,16 @@ def event_columns(text: Column) -> list[Column]:
         json_string(w["album"]).alias("album"),
         json_string(w["country"]).alias("country"),
         json_string(w["event_type"]).alias("event_type"),
-        json_string(w["timestamp"]).alias("_timestamp_text"),
+        ts.alias("_timestamp_text"),
     ]
 
 
+def typed_events(df: DataFrame, text: Column) -> DataFrame:
+    """``df`` with the typed wire fields of the JSON object in ``text``."""
+    parsed = with_wire_fields(df, text)
+    return parsed.select(*[c for c in df.columns], *event_columns())
+
+
 def latency_ms(processed_at: Column, sent_seconds: Column) -> Column:
     """(processed_at - sent) in milliseconds, rounded half up to 2 places.
 
@@ -172,6 +188,6 @@ def decimal_playcount(text: Column) -> Column:
 __all__ = [
     "BASE64_TEXT", "DECIMAL_TEXT", "REJECT_REASONS", "STATUS_OK", "WIRE_FIELDS",
     "decode_text", "json_kind", "record_status", "wire_fields", "json_string", "json_long",
-    "json_number", "json_double", "json_decimal", "event_columns", "latency_ms",
+    "json_number", "json_double", "json_decimal", "event_columns", "typed_events", "with_wire_fields", "latency_ms",
     "stable_event_id", "decimal_playcount",
 ]

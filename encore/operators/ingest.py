@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.records import (
-    MISSING_DATA, STATUS_OK, decode_text, event_columns, json_kind, latency_ms,
-    record_status, stable_event_id,
+    MISSING_DATA, STATUS_OK, decode_text, json_kind, latency_ms, record_status, stable_event_id,
+    typed_events,
 )
 
+EVENT_FIELDS = ["event_time", "artist", "track", "listeners", "playcount", "sent_time", "_sent_exact",
+                "album", "country", "event_type", "_timestamp_text"]
 EVENT_COLUMNS = ["event_id", "shard", "seq", "event_time", "artist", "track", "listeners",
                  "playcount", "sent_time", "album", "country", "event_type", "payload",
                  "processed_at", "latency_ms"]
@@ -56,7 +58,8 @@ def extract_events(accepted: DataFrame) -> DataFrame:
     """Typed wire fields from each accepted record's JSON text; the text is
     kept whole as ``payload``, so unknown keys survive there only."""
     cols = [c for c in accepted.columns if c not in ("text", "status")]
-    return accepted.select(*cols, *event_columns(F.col("text")), F.col("text").alias("payload"))
+    return typed_events(accepted, F.col("text")).select(
+        *cols, *[c for c in EVENT_FIELDS], F.col("text").alias("payload"))
 
 
 def enrich(events: DataFrame, processed_at: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.records import event_columns, json_string, wire_fields
+from encore.functions.records import typed_events
 from encore.operators.ingest import decode_records, split_valid
 from encore.operators.ranking import top_k, top_k_per_group
 
@@ -59,7 +59,7 @@ def shard_heads(log: DataFrame, since=None, n: int = 20) -> DataFrame:
 def decoded_events(records: DataFrame) -> DataFrame:
     """Accepted records with their wire fields, as read from the log."""
     accepted, _ = split_valid(decode_records(records))
-    return accepted.select("*", *event_columns(F.col("text")))
+    return typed_events(accepted, F.col("text"))
 
 
 def latest_events(log: DataFrame, k: int = 20) -> DataFrame:
@@ -77,7 +77,7 @@ def latest_events_by_shard_heads(log: DataFrame, since=None, k: int = 20) -> Dat
     (absent or null as ''), compared as text rather than as instants."""
     heads = shard_heads(log, since)
     events = decoded_events(heads).withColumn(
-        "timestamp", F.coalesce(json_string(wire_fields(F.col("text"))["timestamp"]), F.lit("")))
+        "timestamp", F.coalesce(F.col("_timestamp_text"), F.lit("")))
     order = [F.col("timestamp").desc(), F.col("shard").asc(), F.col("seq").asc()]
     return top_k(events, order, k).select(
         F.col("rank").cast("int").alias("rank"), "shard", "seq", "timestamp", "artist", "track",

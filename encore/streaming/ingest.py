@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.records import STATUS_OK, event_columns, latency_ms, stable_event_id
+from encore.functions.records import STATUS_OK, latency_ms, stable_event_id, typed_events
 from encore.functions.times import utc_date
 from encore.operators.ingest import EVENT_COLUMNS, decode_records, unnest_deliveries
 from encore.sources.tables import read_table_stream
@@ -91,7 +91,7 @@ def _enriched(decoded: DataFrame) -> DataFrame:
     """Decoded records with event fields, id, processing instant and latency;
     rejected rows keep nulls in the event columns."""
     ok = F.col("status") == STATUS_OK
-    fields = decoded.select("*", *event_columns(F.when(ok, F.col("text"))))
+    fields = typed_events(decoded, F.when(ok, F.col("text")))
     return (fields.withColumn("payload", F.when(ok, F.col("text")))
             .withColumn("event_id", stable_event_id(F.col("shard"), F.col("seq")))
             .withColumn("latency_ms", latency_ms(F.col("processed_at"), F.col("_sent_exact"))))
