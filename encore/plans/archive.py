@@ -26,7 +26,7 @@ def event_table_load(spark: SparkSession, folder: str, out: str | None = None) -
     the table as stored. Running it again over the same folder replaces
     the table."""
     path = out or scratch_path(spark, "event_table")
-    sk.write_event_table(sk.typed_events(_items(spark, folder)), path)
+    sk.write_event_table(sk.typed_items(_items(spark, folder)), path)
     return sk.read_event_table(spark, path)
 
 
@@ -85,7 +85,7 @@ def sql_over_sinks(spark: SparkSession, folder: str, query: str = EVENTS_BY_COUN
     """User SQL over the stored events (``music_events``, typed) and the
     archive (``lake_events``). The default query counts stored and
     archived events per country."""
-    return run_sql(spark, query, music_events=sk.typed_events(_items(spark, folder)),
+    return run_sql(spark, query, music_events=sk.typed_items(_items(spark, folder)),
                    lake_events=lake_events(_objects(spark, folder)))
 
 

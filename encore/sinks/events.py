@@ -15,7 +15,7 @@ ITEM_FIELDS = ["event_id", "processed_at", "timestamp", "artist", "track", "albu
                "playcount", "sent_time", "country", "event_type", "extra"]
 
 
-def typed_events(items: DataFrame) -> DataFrame:
+def typed_items(items: DataFrame) -> DataFrame:
     """Scanned key-value items as typed events: instants parsed (null when
     empty or unparsable), counters and sent time as numbers, and the UTC
     date of processing (else of the event) as ``event_date``."""
@@ -34,12 +34,17 @@ def write_event_table(events: DataFrame, path: str, replace: str = "table",
                       max_records_per_file: int = 5_000_000) -> None:
     """Write events partitioned by ``event_date``.
 
+    Rows are rebalanced by date first, so each date is written by a few
+    tasks in files of the advisory size (adaptive execution splits a
+    crowded date and merges sparse ones) instead of every task writing a
+    small file into every date it holds.
+
     ``replace='table'`` overwrites the whole table, for full loads: a rerun
     replaces rows instead of adding them. ``replace='partitions'``
     overwrites only the dates being written, for incremental loads whose
     dates do not overlap earlier ones.
     """
-    writer = (events.write.mode("overwrite").partitionBy("event_date")
+    writer = (events.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
               .option("maxRecordsPerFile", max_records_per_file))
     if replace == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -74,9 +79,11 @@ def archive_docs(items: DataFrame) -> DataFrame:
 
 
 def write_event_lake(docs: DataFrame, path: str, replace: str = "partitions") -> None:
-    """JSON Lines files partitioned by year/month/day, many events per file.
-    Dates being written are replaced, so a rerun adds nothing."""
-    (docs.select("doc", "year", "month", "day").write.mode("overwrite")
+    """JSON Lines files partitioned by year/month/day, many events per file,
+    rebalanced by date as for the event table. Dates being written are
+    replaced, so a rerun adds nothing."""
+    (docs.select("doc", "year", "month", "day").hint("rebalance", "year", "month", "day")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
      .partitionBy("year", "month", "day").text(path))
 

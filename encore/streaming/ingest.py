@@ -41,7 +41,9 @@ class IngestSinks:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, fmt: str, *cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions ``df`` writes; rows are rebalanced by those
+    partition values so each one gets a few files of the advisory size."""
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).format(fmt).save(path))
 
 

@@ -122,7 +122,7 @@ ITEM_ROWS = [
 def test_event_table_rerun_replaces(spark, scratch):
     items = _items(spark, ITEM_ROWS)
     for _ in range(2):
-        sk.write_event_table(sk.typed_events(items), scratch)
+        sk.write_event_table(sk.typed_items(items), scratch)
     back = sk.read_event_table(spark, scratch).orderBy("event_id").collect()
     assert [r.event_id for r in back] == ["e1", "e2", "e3"]
     assert back[0].event_date == dt.date(2026, 7, 30) and back[0].playcount == 12
