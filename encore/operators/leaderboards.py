@@ -117,3 +117,17 @@ def heavy_hitters(listens: DataFrame, key: str = "artist", counters: int = 2000,
     ranked = top_k(reported, [F.col("est_count").desc(), F.col(key).asc_nulls_last()],
                    int(1 / report_share) + 1)
     return ranked.select(F.col("rank").cast("int").alias("rank"), key, "est_count")
+
+
+def listens_per_day(listens: DataFrame) -> DataFrame:
+    """Listens, distinct listeners and distinct artists per UTC day of
+    ``played_at``; rows without a play time are left out. The distinct
+    counts are two-level aggregates, so a busy day is pre-deduplicated per
+    task rather than in one."""
+    from encore.functions.times import utc_date
+    day = utc_date(F.col("played_at"))
+    return (listens.where(F.col("played_at").isNotNull())
+            .groupBy(day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("listens"),
+                 F.count_distinct("username").alias("listeners"),
+                 F.count_distinct("artist").alias("artists")))

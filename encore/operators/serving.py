@@ -81,3 +81,15 @@ def event_feed(items: DataFrame, zone: str = DUBLIN) -> DataFrame:
         "event_id", F.coalesce(local_time(t, zone), F.lit("--:--:--")).alias("local_time"),
         "artist", "track", or_default(F.col("country"), "Global").alias("country"),
         etype.alias("event_type"), event_class(etype).alias("event_class"))
+
+
+def event_type_breakdown(items: DataFrame) -> DataFrame:
+    """Stored events per feed type and country (with the feed's defaults):
+    events, summed playcount with trending's coercion, and distinct
+    non-null artists."""
+    from encore.functions.records import decimal_playcount
+    return (items.groupBy(or_default(F.col("event_type"), "Stream Play").alias("event_type"),
+                          or_default(F.col("country"), "Global").alias("country"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.sum(decimal_playcount(F.col("playcount"))).cast("bigint").alias("total_playcount"),
+                 F.count_distinct("artist").alias("artists")))

@@ -102,3 +102,15 @@ WITH t AS (
 SELECT board, CAST(rank AS INTEGER) AS rank, name, label, listen_count, format('{:,}', listen_count) AS count_text
 FROM (SELECT * FROM t UNION ALL SELECT * FROM a)
 """
+
+
+def listens_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily listening volume: listens, listeners and artists per UTC day."""
+    return lb.listens_per_day(read_listens(spark, folder))
+
+
+LISTENS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', played_at) AS DATE) AS day, count(*) AS listens,
+       count(DISTINCT Username) AS listeners, count(DISTINCT Artist) AS artists
+FROM listens WHERE played_at IS NOT NULL GROUP BY 1
+"""

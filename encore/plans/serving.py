@@ -81,3 +81,17 @@ SELECT event_id, coalesce(strftime(timezone('Europe/Dublin', t), '%H:%M:%S'), '-
             ELSE 'play' END AS event_class
 FROM d
 """
+
+
+def event_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events per feed type and country, behind the live feed's filters."""
+    return sv.event_type_breakdown(_items(spark, folder))
+
+
+EVENT_TYPE_BREAKDOWN_SQL = f"""
+SELECT coalesce(nullif(event_type, ''), 'Stream Play') AS event_type,
+       coalesce(nullif(country, ''), 'Global') AS country, count(*) AS events,
+       CAST(sum(coalesce({_PLAYCOUNT_SQL}, 0)) AS BIGINT) AS total_playcount,
+       count(DISTINCT artist) AS artists
+FROM event_items GROUP BY 1, 2
+"""

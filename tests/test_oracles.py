@@ -48,6 +48,8 @@ CASES = [
     (serving.redelivered_items, serving.REDELIVERED_ITEMS_SQL),
     (streams.trending_windows_stream, streams.TRENDING_WINDOWS_STREAM_SQL),
     (streams.telemetry_stream, streams.TELEMETRY_STREAM_SQL),
+    (listens.listens_per_day, listens.LISTENS_PER_DAY_SQL),
+    (serving.event_type_breakdown, serving.EVENT_TYPE_BREAKDOWN_SQL),
 ]
 
 
