@@ -59,11 +59,11 @@ def chart_poll_publish(spark: SparkSession, folder: str, root: str | None = None
 
 def refresh_views(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One refresh pass over the log as it stands; returns the refresh
-    record: each view's row count per refresh."""
+    record: each view's row count and the instant it reflects, per batch."""
     root = root or scratch_path(spark, "refresh_views")
     _finish(rf.run_refresh(spark, folder, f"{root}/out", f"{root}/checkpoint", available_now=True))
     return spark.read.parquet(f"{root}/out/refreshes").select(
-        "batch_id", "view", "rows", "refreshed_at").orderBy("batch_id", F.col("view"))
+        "batch_id", "view", "rows", "as_of").orderBy("batch_id", F.col("view"))
 
 
 # Reference answers over the same tables, for tests: the windows a stream

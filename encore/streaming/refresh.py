@@ -1,50 +1,151 @@
-"""Serving views refreshed from the stream while events arrive."""
+"""Serving views refreshed from the stream while events arrive.
+
+Each refresh costs what the new batch costs, not what the history costs:
+
+- the batch-layer boards (top 10 per board from the listen history) are
+  computed once when the job starts and reused;
+- ``latest_events`` merges the previous 20 with the 20 newest of the batch;
+- ``trending_now`` reads only the stored-event dates that overlap the
+  trailing window, through partition pruning on ``event_date``;
+- the latest instant and the latency summary are kept as running values.
+
+The stream's events are stamped with the batch time from the offset log, so
+a replayed batch rewrites the same rows and the same views.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import log as lg
-from encore.operators import serving as sv
+from encore.functions.records import STATUS_OK
+from encore.functions.times import DUBLIN, local_iso, utc_date
+from encore.operators import leaderboards as lb
 from encore.operators import trending as tr
+from encore.operators.ingest import EVENT_COLUMNS
+from encore.operators.ranking import top_k, top_k_per_group
 from encore.sources.listens import listens_table
-from encore.sources.tables import read_table, read_table_stream
+from encore.streaming.ingest import log_records_stream
+
+LATEST_SCHEMA = ("rank INT, shard INT, seq BIGINT, event_time TIMESTAMP, artist STRING, track STRING, "
+                 "listeners BIGINT, playcount BIGINT")
+TRENDING_SCHEMA = "rank INT, artist STRING, track STRING, play_count BIGINT"
+STATE_SCHEMA = "as_of TIMESTAMP, latency_total DOUBLE, samples BIGINT"
 
-VIEWS = ("latest_events", "trending_now", "dashboard_snapshot")
+
+def _latest_order():
+    return [F.col("event_time").desc_nulls_last(), F.col("shard").asc(), F.col("seq").asc()]
+
+
+def board_sections(listens: DataFrame, k: int = 10) -> DataFrame:
+    """One row with the three top-``k`` boards, from one scan."""
+    counts = lb.board_counts(listens)
+    order = [F.col("listen_count").desc(), F.col("name").asc_nulls_last()]
+    top = top_k_per_group(counts, ["board"], order, k)
+    entry = F.struct(F.col("rank").cast("int").alias("rank"), "name", "listen_count")
+    return top.agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("board") == board, entry))).alias(f"top_{board}s")
+        for board, _ in lb.BOARDS])
 
 
 def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                interval: str = "5 seconds", available_now: bool = False):
-    """Every ``interval`` while new log records arrive: append them to the
-    stored log, then rewrite the latest-events, trending and snapshot views
-    under ``out`` and record the refresh. A processing-time trigger fires
-    only when data has arrived."""
-    log_path, views_path, refresh_path = f"{out}/log", f"{out}/views", f"{out}/refreshes"
+                interval: str = "5 seconds", available_now: bool = False,
+                window: timedelta = timedelta(minutes=15), zone: str = DUBLIN):
+    """Every ``interval`` while new log records arrive, store the accepted
+    events and rewrite the ``latest_events``, ``trending_now`` and
+    ``dashboard_snapshot`` views under ``out``, recording each refresh.
+    A processing-time trigger fires only when data has arrived."""
+    events_path, views, refreshes = f"{out}/events", f"{out}/views", f"{out}/refreshes"
+
+    def view(name: str) -> str:
+        return f"{views}/{name}"
+
+    def previous(name: str, schema: str) -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(view(name))
+        except Exception:  # the first refresh has no earlier view
+            return spark.createDataFrame([], schema)
+
+    board_sections(listens_table(spark, folder)).write.mode("overwrite").parquet(view("batch_boards"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        events = (batch.where(F.col("status") == STATUS_OK).select(*EVENT_COLUMNS)
+                  .withColumn("event_date", utc_date(F.col("processed_at")))
+                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date", "batch_id").parquet(events_path))
+        stored = spark.read.parquet(events_path)
+        new = stored.where(F.col("batch_id") == batch_id)
+
+        # Running state (latest processing instant, latency sums), one row per
+        # batch: a replayed batch starts again from the state of the batch before.
+        try:
+            before = (spark.read.parquet(f"{views}/state").where(F.col("batch_id") < batch_id)
+                      .orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id"))
+        except Exception:  # the first refresh has no earlier state
+            before = spark.createDataFrame([], STATE_SCHEMA)
+        state = before.unionByName(new.agg(
+            F.max("processed_at").alias("as_of"),
+            F.sum(F.coalesce(F.col("latency_ms"), F.lit(0.0))).alias("latency_total"),
+            F.count(F.lit(1)).alias("samples")))
+        state = state.agg(F.max("as_of").alias("as_of"),
+                          F.coalesce(F.sum("latency_total"), F.lit(0.0)).alias("latency_total"),
+                          F.coalesce(F.sum("samples"), F.lit(0)).cast("bigint").alias("samples"))
+        (state.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_path))
-        stored_log = spark.read.parquet(log_path).drop("batch_id")
-        items = read_table(spark, folder, "event_items")
-        views = {
-            "latest_events": lg.latest_events(stored_log),
-            "trending_now": tr.trending_now(items),
-            "dashboard_snapshot": sv.dashboard_snapshot(listens_table(spark, folder), items),
-        }
-        counts = []
-        for name, view in views.items():
-            path = f"{views_path}/{name}"
-            view.write.mode("overwrite").parquet(path)
-            counts.append((name, spark.read.parquet(path).count()))
+         .partitionBy("batch_id").parquet(f"{views}/state"))
+        current = spark.read.parquet(f"{views}/state").where(F.col("batch_id") == batch_id).drop("batch_id")
+        as_of = current.first().as_of
+
+        fields = ["shard", "seq", "event_time", "artist", "track", "listeners", "playcount"]
+        merged = previous("latest_events", LATEST_SCHEMA).select(*fields).unionByName(
+            top_k(new.select(*fields), _latest_order(), 20).select(*fields)).dropDuplicates(["shard", "seq"])
+        _replace(spark, top_k(merged, _latest_order(), 20).select(
+            F.col("rank").cast("int").alias("rank"), *fields), view("latest_events"))
+
+        if as_of is None:
+            trending = spark.createDataFrame([], TRENDING_SCHEMA)
+        else:
+            start = as_of - window
+            recent = (stored.where(F.col("event_date").between(F.lit(start.date()), F.lit(as_of.date())))
+                      .where(F.col("processed_at").between(F.lit(start), F.lit(as_of))))
+            cleaned = recent.select(F.coalesce("artist", F.lit(tr.UNKNOWN)).alias("artist"),
+                                    F.coalesce("track", F.lit(tr.UNKNOWN)).alias("track"),
+                                    F.coalesce("playcount", F.lit(0)).alias("playcount"))
+            sums = cleaned.groupBy("artist", "track").agg(F.sum("playcount").cast("bigint").alias("play_count"))
+            trending = top_k(sums, tr.trending_order(), 5).select(
+                F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count")
+        _replace(spark, trending, view("trending_now"))
+
+        latency = current.select(
+            F.coalesce(F.round(F.col("latency_total") / F.col("samples"), 2), F.lit(0.0)).alias("average_latency_ms"),
+            "samples", local_iso(F.col("as_of"), zone).alias("updated_at"))
+        trend = spark.read.parquet(view("trending_now")).agg(
+            F.sort_array(F.collect_list(F.struct("rank", "artist", "track", "play_count"))).alias("trending"))
+        snapshot = (spark.read.parquet(view("batch_boards")).crossJoin(trend).crossJoin(latency)
+                    .select("top_artists", "top_tracks", "top_albums", "trending",
+                            "average_latency_ms", "samples", "updated_at"))
+        _replace(spark, snapshot, view("dashboard_snapshot"))
+
+        counts = [(name, spark.read.parquet(view(name)).count())
+                  for name in ("latest_events", "trending_now", "dashboard_snapshot")]
         (spark.createDataFrame(counts, "view STRING, rows BIGINT")
          .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("refreshed_at", F.current_timestamp())
+         .withColumn("as_of", F.lit(as_of).cast("timestamp"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(refresh_path))
+         .partitionBy("batch_id").parquet(refreshes))
 
-    log = read_table_stream(spark, folder, "stream_log")
-    writer = log.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+    writer = (log_records_stream(spark, folder).writeStream.foreachBatch(refresh)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def _replace(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Overwrite a small view that may be derived from its own previous
+    version: the rows are written to a staging folder first."""
+    staged = path + ".next"
+    df.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)

@@ -118,3 +118,23 @@ def test_publisher_keys_each_artist_to_one_shard(spark, tables, scratch):
     assert (parsed.timestamp, parsed.track, parsed.artist, parsed.listeners, parsed.playcount,
             parsed.sent_time) == (row.timestamp, row.track, row.artist, row.listeners, row.playcount,
                                   row.sent_time)
+
+
+def test_incremental_refresh_equals_batch(spark, tables, scratch):
+    from encore.operators import log as lg
+    from encore.streaming import refresh as rf
+    log = spark.read.parquet(f"{tables}/stream_log.parquet")
+    log.where(F.col("shard") < 2).coalesce(1).write.parquet(f"{scratch}/part1")
+    log.where(F.col("shard") >= 2).coalesce(1).write.parquet(f"{scratch}/part2")
+    want = [tuple(r) for r in lg.latest_events(log).collect()]
+    accepted = len(lg.decoded_events(log).collect())
+    os.remove(os.path.join(tables, "stream_log.parquet"))
+    out, ck = f"{scratch}/views", f"{scratch}/ck"
+    for part in ("part1", "part2"):
+        shutil.copy(_files(f"{scratch}/{part}")[0], os.path.join(tables, f"stream_log-{part}.parquet"))
+        _finish(rf.run_refresh(spark, tables, out, ck, available_now=True))
+    got = [tuple(r) for r in spark.read.parquet(f"{out}/views/latest_events").orderBy("rank").collect()]
+    assert got == want
+    snap = spark.read.parquet(f"{out}/views/dashboard_snapshot").first()
+    assert snap.samples == accepted and len(snap.top_artists) == 10
+    assert spark.read.parquet(f"{out}/refreshes").select("batch_id").distinct().count() == 2
