@@ -127,6 +127,6 @@ FROM lake_objects
 
 
 def read_event_lake_core(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns of ``read_event_lake`` that the archive reference covers."""
+    """The columns of ``read_event_lake`` that ``READ_EVENT_LAKE_SQL`` states."""
     return read_event_lake(spark, folder).select(
         "object_key", "path_date", "event_id", "artist", "track", "listeners", "playcount")

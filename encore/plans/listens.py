@@ -52,7 +52,7 @@ def batch_leaderboards(spark: SparkSession, folder: str, out: str | None = None)
     return boards
 
 
-# Reference answers over the same tables, for tests.
+# The same answers stated in SQL over the tables, for tests.
 def _top_sql(col: str, key: str) -> str:
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY listen_count DESC, {key} ASC NULLS LAST) AS INTEGER) AS rank,

@@ -66,7 +66,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return ing.ingest_report(_deliveries(spark, folder))
 
 
-# Reference answers over the same tables, for tests.
+# The same answers stated in SQL over the tables, for tests.
 _ISO = r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?"
 
 

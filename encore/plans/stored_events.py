@@ -52,7 +52,7 @@ def artist_playcounts(spark: SparkSession, folder: str) -> DataFrame:
     return tr.artist_playcounts(_items(spark, folder))
 
 
-# Reference answers over the same tables, for tests. Views carry the table
+# The same answers stated in SQL over the tables, for tests. Views carry the table
 # names; times are compared in UTC.
 _EFFECTIVE_SQL = r"""
 WITH chosen AS (

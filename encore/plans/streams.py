@@ -66,9 +66,9 @@ def refresh_views(spark: SparkSession, folder: str, root: str | None = None) ->
         "batch_id", "view", "rows", "as_of").orderBy("batch_id", F.col("view"))
 
 
-# Reference answers over the same tables, for tests: the windows a stream
+# The same answers stated in SQL, for tests: the windows a stream
 # holds once the watermark (latest effective time - 10 minutes) closes them.
-def _reference_sql():
+def _closed_window_sql():
     from encore.plans import stored_events as se
     from encore.plans import telemetry as tm
     telemetry = f"""
@@ -94,4 +94,4 @@ SELECT window_start, window_end, rank, artist, track, play_count FROM r WHERE ra
     return telemetry, trending
 
 
-TELEMETRY_STREAM_SQL, TRENDING_WINDOWS_STREAM_SQL = _reference_sql()
+TELEMETRY_STREAM_SQL, TRENDING_WINDOWS_STREAM_SQL = _closed_window_sql()

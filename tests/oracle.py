@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the Parquet tables and compares rows."""
+"""Runs a query's SQL statement in DuckDB over the Parquet tables and compares rows."""
 
 from __future__ import annotations
 
@@ -41,4 +41,4 @@ def assert_same(spark_rows, duck_rows_):
     if a != b:
         only_a = [r for r in a if r not in b][:5]
         only_b = [r for r in b if r not in a][:5]
-        raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only reference: {only_b}")
+        raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only sql: {only_b}")

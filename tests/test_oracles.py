@@ -1,4 +1,4 @@
-"""Each named job equals its reference SQL over the real tables, at two
+"""Each named job equals its SQL statement over the real tables, at two
 scales and on the copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference(spark, job, sql, scale):
+def test_job_equals_its_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no tables at {folder}")

@@ -91,6 +91,7 @@ def test_approx_kpis_within_five_percent(spark, tables):
 
 
 def test_artist_merge_keeps_both_sides(spark):
+    # Made-up artists for the test.
     listens = spark.createDataFrame([("A",), ("A",), ("B",), (None,)], "artist STRING")
     items = spark.createDataFrame([("A", "5"), ("C", "x"), (None, "7")], "artist STRING, playcount STRING")
     got = sorted(tuple(r) for r in sv.serving_artist_merge(listens, items).collect())

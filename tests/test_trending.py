@@ -11,7 +11,8 @@ AS_OF = dt.datetime(2026, 8, 2, 23, 0, 0)
 
 
 def _items(spark, rows):
-    """Rows of (event_id, processed_at, timestamp, artist, track, playcount)."""
+    """Made-up stored items for the tests, from rows of (event_id,
+    processed_at, timestamp, artist, track, playcount)."""
     full = [(eid, pa, ts, artist, track, None, None, pc, None, None, None, None, None)
             for eid, pa, ts, artist, track, pc in rows]
     return spark.createDataFrame(full, EVENT_ITEMS)
@@ -22,8 +23,9 @@ def _ago(minutes):
 
 
 @pytest.fixture
-def reference_case(spark):
-    # The reference's own trending case: naive timestamps, no processed_at.
+def three_plays(spark):
+    # Made-up plays for the test: naive timestamps, no processed_at; two
+    # plays of song A within 5 minutes and one of song B 10 minutes back.
     return _items(spark, [
         ("1", None, _ago(1), "Artist A", "Song A", "10"),
         ("2", None, _ago(2), "Artist A", "Song A", "15"),
@@ -31,14 +33,14 @@ def reference_case(spark):
     ])
 
 
-def test_five_minute_window(spark, reference_case):
-    rows = tr.trending_now(reference_case, as_of=AS_OF, window="5 minutes").collect()
+def test_five_minute_window(spark, three_plays):
+    rows = tr.trending_now(three_plays, as_of=AS_OF, window="5 minutes").collect()
     assert [(r.artist, r.track, r.play_count, r.window) for r in rows] == [
         ("Artist A", "Song A", 25, "5_minutes")]
 
 
-def test_fifteen_minute_window(spark, reference_case):
-    rows = tr.trending_now(reference_case, as_of=AS_OF).collect()
+def test_fifteen_minute_window(spark, three_plays):
+    rows = tr.trending_now(three_plays, as_of=AS_OF).collect()
     assert [(r.rank, r.track, r.play_count) for r in rows] == [(1, "Song A", 25), (2, "Song B", 7)]
     assert rows[0].updated_at == "2026-08-03T00:00:00.000000+01:00"
 
