@@ -109,8 +109,8 @@ def _items(spark, rows):
     return spark.createDataFrame(rows, EVENT_ITEMS)
 
 
-# Made-up stored items for the test: a full item, one with junk text, a
-# later copy of the first.
+# Made-up stored items for the test: a full item, one with junk text and
+# one processed later.
 ITEM_ROWS = [
     ("e1", "2026-07-30T23:30:00", "2026-07-31T00:30:00+01:00", "A", "t", None, 5, "12.7", "1785450600.0",
      None, None, None, '{"k": 1}'),
