@@ -114,19 +114,31 @@ FROM t FULL OUTER JOIN l ON t.event_id = l.event_id
 WHERE t.event_id IS NULL OR l.event_id IS NULL
 """
 
-READ_EVENT_LAKE_SQL = f"""
+_DBL = ("CASE WHEN json_type(json_extract(body, '$.{k}')) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+        "THEN try_cast(json_extract_string(body, '$.{k}') AS DOUBLE) "
+        "WHEN json_type(json_extract(body, '$.{k}')) = 'VARCHAR' AND regexp_full_match("
+        "json_extract_string(body, '$.{k}'), '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') "
+        "THEN try_cast(json_extract_string(body, '$.{k}') AS DOUBLE) END")
+_NUMBER = ("CASE WHEN json_type(json_extract(body, '$.{k}')) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+           "THEN try_cast(json_extract_string(body, '$.{k}') AS DOUBLE) END")
+
+
+def _lake_sql() -> str:
+    from encore.plans.log import _parse_iso_sql
+    key = "(\\d{4})/(\\d{2})/(\\d{2})/[^/]*$"
+    ts, pa = _STR.format(k="timestamp"), _STR.format(k="processed_at")
+    return f"""
 SELECT object_key,
-       try_cast(regexp_extract(object_key, '(\\d{{4}})/(\\d{{2}})/(\\d{{2}})/[^/]*$', 1) || '-' ||
-                regexp_extract(object_key, '(\\d{{4}})/(\\d{{2}})/(\\d{{2}})/[^/]*$', 2) || '-' ||
-                regexp_extract(object_key, '(\\d{{4}})/(\\d{{2}})/(\\d{{2}})/[^/]*$', 3) AS DATE) AS path_date,
-       {_STR.format(k='event_id')} AS event_id, {_STR.format(k='artist')} AS artist,
-       {_STR.format(k='track')} AS track, {_NUM.format(k='listeners')} AS listeners,
-       {_NUM.format(k='playcount')} AS playcount
+       try_cast(regexp_extract(object_key, '{key}', 1) || '-' || regexp_extract(object_key, '{key}', 2) || '-' ||
+                regexp_extract(object_key, '{key}', 3) AS DATE) AS path_date,
+       {_STR.format(k='event_id')} AS event_id, {ts} AS "timestamp", {_parse_iso_sql(ts)} AS event_time,
+       {pa} AS processed_at, {_parse_iso_sql(pa)} AS processed_time,
+       {_STR.format(k='artist')} AS artist, {_STR.format(k='track')} AS track, {_STR.format(k='album')} AS album,
+       {_NUM.format(k='listeners')} AS listeners, {_NUM.format(k='playcount')} AS playcount,
+       {_DBL.format(k='sent_time')} AS sent_time, {_NUMBER.format(k='latency_ms')} AS latency_ms,
+       {_STR.format(k='country')} AS country, {_STR.format(k='event_type')} AS event_type
 FROM lake_objects
 """
 
 
-def read_event_lake_core(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns of ``read_event_lake`` that ``READ_EVENT_LAKE_SQL`` states."""
-    return read_event_lake(spark, folder).select(
-        "object_key", "path_date", "event_id", "artist", "track", "listeners", "playcount")
+READ_EVENT_LAKE_SQL = _lake_sql()

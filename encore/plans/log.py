@@ -170,3 +170,31 @@ SELECT delivery_id, received_at, CAST(pos AS INTEGER) AS position, rec.eventID A
 FROM (SELECT delivery_id, received_at, unnest(Records) AS rec, generate_subscripts(Records, 1) AS pos
       FROM deliveries)
 """
+
+
+def _json_sent_sql(t: str, kind: str) -> str:
+    v = f"json_extract({t}, '$.sent_time')"
+    s = f"json_extract_string({t}, '$.sent_time')"
+    numeric = "'[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?'"
+    return (f"CASE WHEN json_type({v}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN try_cast({s} AS {kind}) "
+            f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match({s}, {numeric}) "
+            f"THEN try_cast({s} AS {kind}) END")
+
+
+ENRICH_EVENTS_SQL = f"""
+WITH r AS (SELECT max(arrival_time) AS received_at FROM stream_log),
+e AS (
+  SELECT shard, seq, sha256('encore-event:' || shard || ':' || seq) AS h,
+         {_json_str_sql('text', 'artist')} AS artist, {_json_str_sql('text', 'track')} AS track,
+         {_json_long_sql('text', 'playcount')} AS playcount,
+         {_json_sent_sql('text', 'DOUBLE')} AS sent_time,
+         {_json_sent_sql('text', 'DECIMAL(38,9)')} AS sent_exact
+  FROM ({_DECODED_SQL}) WHERE status = 'ok'
+)
+SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' ||
+       substr(h, 21, 12) AS event_id,
+       shard, seq, artist, track, playcount, sent_time, r.received_at AS processed_at,
+       CAST(round((CAST(epoch_us(r.received_at) AS DECIMAL(38,9)) - sent_exact * 1000000) * 0.001, 2) AS DOUBLE)
+         AS latency_ms
+FROM e, r
+"""

@@ -26,9 +26,10 @@ CASES = [
     (log.ingest_report, log.INGEST_REPORT_SQL),
     (log.shard_heads, log.SHARD_HEADS_SQL),
     (log.latest_events, log.LATEST_EVENTS_SQL),
+    (log.enrich_events, log.ENRICH_EVENTS_SQL),
     (archive.lake_top_artists, archive.LAKE_TOP_ARTISTS_SQL),
     (archive.sink_reconcile, archive.SINK_RECONCILE_SQL),
-    (archive.read_event_lake_core, archive.READ_EVENT_LAKE_SQL),
+    (archive.read_event_lake, archive.READ_EVENT_LAKE_SQL),
     (stored_events.trending_now, stored_events.TRENDING_NOW_SQL),
     (stored_events.trending_labels, stored_events.TRENDING_LABELS_SQL),
     (stored_events.trending_history, stored_events.TRENDING_HISTORY_SQL),
