@@ -142,3 +142,21 @@ FROM lake_objects
 
 
 READ_EVENT_LAKE_SQL = _lake_sql()
+
+
+def _table_load_sql() -> str:
+    from encore.plans.log import _parse_iso_sql
+    pa, ts = _parse_iso_sql("processed_at"), _parse_iso_sql('"timestamp"')
+    decimal = ("CASE WHEN regexp_full_match(playcount, '[+-]?\\d+(\\.\\d+)?') "
+               "THEN try_cast(regexp_extract(playcount, '^([+-]?\\d+)', 1) AS BIGINT) END")
+    numeric = ("CASE WHEN regexp_full_match(sent_time, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') "
+               "THEN try_cast(sent_time AS DOUBLE) END")
+    return f"""
+SELECT event_id, {pa} AS processed_at, {ts} AS event_time, artist, track, album, listeners,
+       {decimal} AS playcount, {numeric} AS sent_time, latency_ms, country, event_type, extra,
+       CAST(timezone('UTC', coalesce({pa}, {ts})) AS DATE) AS event_date
+FROM event_items
+"""
+
+
+EVENT_TABLE_LOAD_SQL = _table_load_sql()

@@ -198,3 +198,26 @@ SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '
          AS latency_ms
 FROM e, r
 """
+
+LATEST_EVENTS_BY_SHARD_HEADS_SQL = f"""
+WITH heads AS ({SHARD_HEADS_SQL}),
+d AS (
+  SELECT *, CASE WHEN data IS NULL THEN 'missing_data'
+                 WHEN NOT regexp_full_match(data, '{_B64}') THEN 'bad_base64'
+                 WHEN text IS NULL THEN 'bad_utf8'
+                 WHEN NOT json_valid(text) THEN 'bad_json'
+                 WHEN json_type(text) <> 'OBJECT' THEN 'not_object'
+                 ELSE 'ok' END AS status
+  FROM (SELECT *, CASE WHEN regexp_full_match(data, '{_B64}')
+               THEN try(decode(from_base64(rpad(data, CAST(ceil(length(data) / 4) * 4 AS INTEGER), '='))))
+               END AS text FROM heads)
+), e AS (
+  SELECT shard, seq, coalesce({_json_str_sql('text', 'timestamp')}, '') AS "timestamp",
+         {_json_str_sql('text', 'artist')} AS artist, {_json_str_sql('text', 'track')} AS track,
+         {_json_long_sql('text', 'listeners')} AS listeners, {_json_long_sql('text', 'playcount')} AS playcount
+  FROM d WHERE status = 'ok'
+)
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, shard, seq) AS INTEGER) AS rank,
+       shard, seq, "timestamp", artist, track, listeners, playcount
+FROM e ORDER BY rank LIMIT 20
+"""

@@ -27,6 +27,8 @@ CASES = [
     (log.shard_heads, log.SHARD_HEADS_SQL),
     (log.latest_events, log.LATEST_EVENTS_SQL),
     (log.enrich_events, log.ENRICH_EVENTS_SQL),
+    (log.latest_events_by_shard_heads, log.LATEST_EVENTS_BY_SHARD_HEADS_SQL),
+    (archive.event_table_load, archive.EVENT_TABLE_LOAD_SQL),
     (archive.lake_top_artists, archive.LAKE_TOP_ARTISTS_SQL),
     (archive.sink_reconcile, archive.SINK_RECONCILE_SQL),
     (archive.read_event_lake, archive.READ_EVENT_LAKE_SQL),
