@@ -27,6 +27,7 @@ JOBS = {
     "event_table_load": archive.event_table_load, "event_lake_archive": archive.event_lake_archive,
     "read_event_lake": archive.read_event_lake, "lake_top_artists": archive.lake_top_artists,
     "sink_reconcile": archive.sink_reconcile, "sql_over_sinks": archive.sql_over_sinks,
+    "trending_from_event_table": archive.trending_from_event_table,
     "trending_now": stored_events.trending_now, "trending_labels": stored_events.trending_labels,
     "trending_history": stored_events.trending_history, "effective_times": stored_events.effective_times,
     "events_in_window": stored_events.events_in_window,

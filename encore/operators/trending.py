@@ -173,3 +173,33 @@ def trending_history(items: DataFrame, window_minutes: int = 15, k: int = 5) ->
     sums = spread.groupBy("as_of", "artist", "track").agg(F.sum("pc").cast("bigint").alias("play_count"))
     ranked = top_k_per_group(sums, ["as_of"], trending_order(), k)
     return ranked.select("as_of", F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count")
+
+
+def trending_from_table(table: DataFrame, as_of=None, window: str | timedelta = "15 minutes",
+                        k: int = 5, zone: str = DUBLIN) -> DataFrame:
+    """``trending_now`` over the typed event table, which stores
+    ``effective_time`` and is partitioned by its UTC date (``event_date``).
+
+    The default ``as_of`` is the largest effective time within the latest
+    date partition. The window then keeps only the dates it overlaps
+    (partition pruning, also with the default ``as_of``, which Spark
+    evaluates before listing partitions) and pushes its time bounds into
+    the Parquet scan, so the cost follows the window, not the history.
+    """
+    if as_of is None:
+        last_day = table.agg(F.max("event_date")).scalar()
+        bound = table.where(F.col("event_date") == last_day).agg(F.max("effective_time")).scalar()
+    else:
+        bound = resolve_as_of(table, as_of)
+    start = bound - _interval(window)
+    from encore.functions.times import utc_date
+    recent = (table.where(F.col("event_date").between(utc_date(start), utc_date(bound)))
+              .where(F.col("effective_time").between(start, bound)))
+    cleaned = recent.select(F.coalesce(F.col("artist"), F.lit(UNKNOWN)).alias("artist"),
+                            F.coalesce(F.col("track"), F.lit(UNKNOWN)).alias("track"),
+                            F.coalesce(F.col("playcount"), F.lit(0)).cast("bigint").alias("playcount"))
+    sums = cleaned.groupBy("artist", "track").agg(F.sum("playcount").cast("bigint").alias("play_count"))
+    return (top_k(sums, trending_order(), k).withColumn("_as_of", bound)
+            .select(F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count",
+                    F.lit(window_label(window)).alias("window"),
+                    local_iso(F.col("_as_of"), zone).alias("updated_at")))

@@ -29,6 +29,15 @@ def event_table_load(spark: SparkSession, folder: str, out: str | None = None) -
     return sk.read_event_table(spark, path)
 
 
+def trending_from_event_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the typed event table, then answer the trending chart from it
+    with partition pruning on the window's dates."""
+    from encore.operators.trending import trending_from_table
+    path = out or scratch_path(spark, "event_table")
+    sk.write_event_table(sk.typed_items(_items(spark, folder)), path)
+    return trending_from_table(sk.read_event_table(spark, path, with_effective_time=True))
+
+
 def event_lake_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Archive stored items as JSON Lines under year/month/day of their
     UTC processing date; returns the archive as stored."""

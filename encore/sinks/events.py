@@ -18,15 +18,22 @@ ITEM_FIELDS = ["event_id", "processed_at", "timestamp", "artist", "track", "albu
 def typed_items(items: DataFrame) -> DataFrame:
     """Scanned key-value items as typed events: instants parsed (null when
     empty or unparsable), counters and sent time as numbers, and the UTC
-    date of processing (else of the event) as ``event_date``."""
+    date of processing (else of the event) as ``event_date``.
+
+    ``effective_time`` is stored too: the instant trending uses (processing
+    text if present, else the event text). Whenever it is set, its UTC date
+    is ``event_date``, so time-window queries prune to a few partitions and
+    push their bounds into the Parquet scan instead of parsing text."""
     processed = parse_iso(F.col("processed_at"))
     event_time = parse_iso(F.col("timestamp"))
+    has_processed = F.col("processed_at").isNotNull() & (F.col("processed_at") != "")
+    effective = F.when(has_processed, processed).otherwise(event_time)
     return items.select(
         "event_id", processed.alias("processed_at"), event_time.alias("event_time"),
         "artist", "track", "album", "listeners",
         decimal_text_to_long(F.col("playcount")).alias("playcount"),
         numeric_text_to_double(F.col("sent_time")).alias("sent_time"),
-        "latency_ms", "country", "event_type", "extra",
+        "latency_ms", "country", "event_type", "extra", effective.alias("effective_time"),
         utc_date(F.coalesce(processed, event_time)).alias("event_date"))
 
 
@@ -51,8 +58,9 @@ def write_event_table(events: DataFrame, path: str, replace: str = "table",
     writer.parquet(path)
 
 
-def read_event_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EVENT_TABLE_COLUMNS)
+def read_event_table(spark: SparkSession, path: str, with_effective_time: bool = False) -> DataFrame:
+    cols = EVENT_TABLE_COLUMNS + (["effective_time"] if with_effective_time else [])
+    return spark.read.parquet(path).select(*cols)
 
 
 def archive_docs(items: DataFrame) -> DataFrame:

@@ -36,3 +36,12 @@ def test_shard_heads_limit_before_the_shuffle(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(listens.top_artists(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<Artist:string>" in plan
+
+
+def test_table_trending_prunes_dates_and_pushes_the_bound(spark):
+    from encore.plans import archive
+    df = archive.trending_from_event_table(spark, data_dir("sf0.01"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "LessThanOrEqual(effective_time" in plan
