@@ -1,11 +1,15 @@
 """Log records: base64 and UTF-8 decoding, the JSON check, field extraction,
 stable event ids and latency.
 
-The only Python in the ingest path is ``json_kind``: Spark's JSON readers
-accept trailing text after a value and its variant parser rejects duplicate
-keys, so neither gives RFC 8259 validity. ``json_kind`` runs the standard
-library parser over Arrow batches and returns one short label per record;
-everything else stays in the JVM.
+JSON validity follows RFC 8259. Spark's readers accept text after the
+first value, and its variant parser rejects duplicate keys (which RFC 8259
+allows), so neither decides alone. ``certainly_object`` is a JVM test that
+only accepts texts that are valid objects: the variant parse succeeds on an
+object, the text wrapped in brackets is an array of exactly one value, and
+nothing but spaces follows the closing brace. Only the texts it cannot
+certify (bad JSON, arrays, scalars, duplicate keys, other trailing
+whitespace) reach ``json_kind``, which runs the standard library parser over
+Arrow batches; for all others it receives a null.
 """
 
 from __future__ import annotations
@@ -73,6 +77,21 @@ def _make_json_kind():
 json_kind = _make_json_kind()
 
 
+def certainly_object(text: Column) -> Column:
+    """True only for texts that are valid JSON objects (never for invalid
+    ones); false or null when the JVM parsers cannot tell."""
+    parsed = F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(parsed & single & F.rtrim(text).endswith("}"), F.lit(False))
+
+
+def text_kind(text: Column) -> Column:
+    """'object', 'other' or 'invalid' for decoded text; Python sees only
+    the texts the JVM test cannot certify."""
+    certain = certainly_object(text)
+    return F.when(certain, F.lit("object")).otherwise(json_kind(F.when(~certain, text)))
+
+
 def record_status(data: Column, text: Column, kind: Column) -> Column:
     """First failing check of a record, or 'ok'."""
     return (F.when(data.isNull(), F.lit(MISSING_DATA))
@@ -187,7 +206,7 @@ def decimal_playcount(text: Column) -> Column:
 
 __all__ = [
     "BASE64_TEXT", "DECIMAL_TEXT", "REJECT_REASONS", "STATUS_OK", "WIRE_FIELDS",
-    "decode_text", "json_kind", "record_status", "wire_fields", "json_string", "json_long",
+    "decode_text", "json_kind", "certainly_object", "text_kind", "record_status", "wire_fields", "json_string", "json_long",
     "json_number", "json_double", "json_decimal", "event_columns", "typed_events", "with_wire_fields", "latency_ms",
     "stable_event_id", "decimal_playcount",
 ]

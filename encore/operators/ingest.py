@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.records import (
-    MISSING_DATA, STATUS_OK, decode_text, json_kind, latency_ms, record_status, stable_event_id,
+    MISSING_DATA, STATUS_OK, decode_text, latency_ms, record_status, stable_event_id, text_kind,
     typed_events,
 )
 
@@ -41,10 +41,9 @@ def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
     failing check of missing data, base64, UTF-8, JSON and object-ness, or
     'ok'. Any JSON object passes, even ``{}``."""
     data = F.col(data_col)
-    text = decode_text(data)
-    with_text = records.withColumn("text", text)
+    with_text = records.withColumn("text", decode_text(data))
     return with_text.withColumn(
-        "status", record_status(data, F.col("text"), json_kind(F.col("text"))))
+        "status", record_status(data, F.col("text"), text_kind(F.col("text"))))
 
 
 def split_valid(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -118,8 +118,24 @@ def test_record_status(spark):
     ]
     df = spark.createDataFrame(cases, "data STRING, want STRING")
     text = rc.decode_text(F.col("data"))
-    out = df.select("want", rc.record_status(F.col("data"), text, rc.json_kind(text)).alias("got")).collect()
-    assert [(r["want"], r["got"]) for r in out] == [(w, w) for _, w in cases]
+    for kind in (rc.json_kind, rc.text_kind):
+        out = df.select("want", rc.record_status(F.col("data"), text, kind(text)).alias("got")).collect()
+        assert [(r["want"], r["got"]) for r in out] == [(w, w) for _, w in cases]
+
+
+def test_jvm_certified_objects_are_valid_json(spark):
+    # Made-up texts for the test: valid and invalid JSON in many shapes.
+    texts = ['{"a":"x\ty"}', '{"a":01}', '{"a":1,}', '{"a":1 /*c*/}', "{a:1}", '{"a":+1}', '{"a":.5}',
+             '{"a":NaN}', '{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1} {"b":2}', '{"a":1},{"b":2}',
+             ' {"a":1}\n', '{"a":1e5}', '{"a":true}', '{"a":[1,2,]}', '{"":1}', '{"a":1}   ',
+             "{'a':1}", '{"a":1}//x', '{"a":1,"a":2}', '[{"a":1}]', '{"a":"\\ud800"}']
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    rows = df.select("t", rc.certainly_object(F.col("t")).alias("c"), rc.text_kind(F.col("t")).alias("k"),
+                     rc.json_kind(F.col("t")).alias("p")).collect()
+    for r in rows:
+        assert r.k == r.p, r.t
+        if r.c:
+            assert r.p == "object", r.t
 
 
 def test_json_fields(spark):
