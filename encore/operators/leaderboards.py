@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,37 +84,25 @@ def shared_titles(listens: DataFrame) -> DataFrame:
             .where(F.col("artists") >= 2))
 
 
-def heavy_hitters(listens: DataFrame, key: str = "artist", counters: int = 2000,
-                  report_share: float = 0.0075) -> DataFrame:
-    """Approximate heavy hitters of ``key`` with bounded shuffle.
+def heavy_hitters(listens: DataFrame, key: str = "artist", support: float = 0.005) -> DataFrame:
+    """Values of ``key`` holding more than ``support`` of all rows, with
+    their counts, for inputs too large to count every value.
 
-    Each task counts its own rows and keeps a Misra-Gries summary: the
-    ``counters`` largest counts, each reduced by the next largest, so every
-    kept value is undercounted by at most ``rows / (counters + 1)``. The
-    summaries (at most ``counters`` rows per task) are summed per value,
-    which keeps the same bound over the whole input. Values whose estimate
-    reaches ``report_share`` of all rows are reported: with the default
-    2,000 counters the error is under 0.05% of the rows, so every value
-    above 1% is reported and none below 0.5%.
+    Spark's frequent-items sketch makes one pass with at most
+    ``1 / support`` counters per task and returns a candidate set that
+    holds every value above ``support`` (and maybe some below). Only those
+    candidates, a list bounded by ``1 / support``, are broadcast; a second
+    pass over the one column keeps their rows through a null-safe semi-join
+    and counts them exactly, dropping the false candidates. So the counts
+    are exact, every value above ``support`` is reported and none below.
     """
-    def summarise(batches):
-        counts: dict = {}
-        for pdf in batches:
-            for value, n in pdf[key].value_counts(dropna=False).items():
-                value = None if pd.isna(value) else value
-                counts[value] = counts.get(value, 0) + int(n)
-        if len(counts) > counters:
-            cut = sorted(counts.values(), reverse=True)[counters]
-            counts = {v: n - cut for v, n in counts.items() if n > cut}
-        yield pd.DataFrame({key: pd.Series(list(counts.keys()), dtype=object),
-                            "est_count": pd.Series(list(counts.values()), dtype="int64")})
-
-    summaries = listens.select(key).mapInPandas(summarise, schema=f"{key} STRING, est_count BIGINT")
-    merged = summaries.groupBy(key).agg(F.sum("est_count").alias("est_count"))
+    candidates = (listens.freqItems([key], support)
+                  .select(F.explode(F.col(f"{key}_freqItems")).alias("_candidate")))
+    kept = listens.join(F.broadcast(candidates), F.col(key).eqNullSafe(F.col("_candidate")), "left_semi")
+    counts = kept.groupBy(key).agg(F.count(F.lit(1)).alias("est_count"))
     total = listens.agg(F.count(F.lit(1))).scalar()
-    reported = merged.where(F.col("est_count") >= total * F.lit(report_share))
-    ranked = top_k(reported, [F.col("est_count").desc(), F.col(key).asc_nulls_last()],
-                   int(1 / report_share) + 1)
+    reported = counts.where(F.col("est_count") > total * F.lit(support))
+    ranked = top_k(reported, [F.col("est_count").desc(), F.col(key).asc_nulls_last()], int(1 / support) + 1)
     return ranked.select(F.col("rank").cast("int").alias("rank"), key, "est_count")
 
 

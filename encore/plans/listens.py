@@ -114,3 +114,11 @@ SELECT CAST(timezone('UTC', played_at) AS DATE) AS day, count(*) AS listens,
        count(DISTINCT Username) AS listeners, count(DISTINCT Artist) AS artists
 FROM listens WHERE played_at IS NOT NULL GROUP BY 1
 """
+
+APPROX_TOP_ARTISTS_SQL = """
+WITH c AS (SELECT Artist AS artist, count(*) AS est_count FROM listens GROUP BY 1),
+n AS (SELECT count(*) AS total FROM listens)
+SELECT CAST(row_number() OVER (ORDER BY est_count DESC, artist ASC NULLS LAST) AS INTEGER) AS rank,
+       artist, est_count
+FROM c, n WHERE est_count > 0.005 * total
+"""

@@ -101,13 +101,15 @@ def test_heavy_hitters_bounds(spark):
             assert artist in got
         if c < 0.005 * n:
             assert artist not in got
-    assert all(abs(est - exact[a]) <= 0.001 * n for a, est in got.items())
-    # With few counters the summaries really drop values; estimates stay
-    # below the truth by at most rows / (counters + 1).
-    small = lb.heavy_hitters(listens, counters=50, report_share=0.02).collect()
-    assert small
-    for r in small:
-        assert 0 <= exact[r.artist] - r.est_count <= n / 51
+    assert all(est == exact[a] for a, est in got.items())
+
+
+def test_heavy_hitters_keep_a_null_group(spark):
+    # Made-up listens for the test: a null artist holds a third of the rows.
+    rows = [("a",)] * 40 + [(None,)] * 40 + [("b",)] * 30 + [(f"x{i}",) for i in range(10)]
+    got = [(r["rank"], r.artist, r.est_count)
+           for r in lb.heavy_hitters(spark.createDataFrame(rows, "artist STRING"), support=0.05).collect()]
+    assert got == [(1, "a", 40), (2, None, 40), (3, "b", 30)]
 
 
 def test_display_labels(spark, listens):

@@ -17,6 +17,7 @@ CASES = [
     (listens.batch_leaderboards, listens.BATCH_LEADERBOARDS_SQL),
     (listens.leaderboard_display, listens.LEADERBOARD_DISPLAY_SQL),
     (listens.shared_titles, listens.SHARED_TITLES_SQL),
+    (listens.approx_top_artists, listens.APPROX_TOP_ARTISTS_SQL),
     (charts.chart_entries, charts.CHART_ENTRIES_SQL),
     (charts.chart_events, charts.CHART_EVENTS_SQL),
     (log.unnest_deliveries, log.UNNEST_DELIVERIES_SQL),
