@@ -92,10 +92,12 @@ def text_kind(text: Column) -> Column:
     return F.when(certain, F.lit("object")).otherwise(json_kind(F.when(~certain, text)))
 
 
-def record_status(data: Column, text: Column, kind: Column) -> Column:
-    """First failing check of a record, or 'ok'."""
+def record_status(data: Column, text: Column, kind: Column, base64_ok: Column | None = None) -> Column:
+    """First failing check of a record, or 'ok'. ``base64_ok`` may carry
+    the base64 check when it was already computed."""
+    valid64 = data.rlike(BASE64_TEXT) if base64_ok is None else base64_ok
     return (F.when(data.isNull(), F.lit(MISSING_DATA))
-            .when(~data.rlike(BASE64_TEXT), F.lit(BAD_BASE64))
+            .when(~valid64, F.lit(BAD_BASE64))
             .when(text.isNull(), F.lit(BAD_UTF8))
             .when(kind == "invalid", F.lit(BAD_JSON))
             .when(kind != "object", F.lit(NOT_OBJECT))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.records import (
-    MISSING_DATA, STATUS_OK, decode_text, latency_ms, record_status, stable_event_id, text_kind,
-    typed_events,
+    BASE64_TEXT, MISSING_DATA, STATUS_OK, certainly_object, decode_text, json_kind, latency_ms,
+    record_status, stable_event_id, typed_events,
 )
 
 EVENT_FIELDS = ["event_time", "artist", "track", "listeners", "playcount", "sent_time", "_sent_exact",
@@ -41,9 +41,18 @@ def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
     failing check of missing data, base64, UTF-8, JSON and object-ness, or
     'ok'. Any JSON object passes, even ``{}``."""
     data = F.col(data_col)
-    with_text = records.withColumn("text", decode_text(data))
-    return with_text.withColumn(
-        "status", record_status(data, F.col("text"), text_kind(F.col("text"))))
+    # Decoded once per record: a one-element inline is an operator the
+    # optimizer does not copy expressions through, so the later steps read
+    # the columns it makes instead of decoding or parsing again.
+    decoded = (records
+               .select("*", F.inline(F.array(F.struct(
+                   data.rlike(BASE64_TEXT).alias("_base64"), decode_text(data).alias("text")))))
+               .select("*", F.inline(F.array(F.struct(
+                   certainly_object(F.col("text")).alias("_certain"))))))
+    kind = F.when(F.col("_certain"), F.lit("object")).otherwise(
+        json_kind(F.when(~F.col("_certain"), F.col("text"))))
+    status = record_status(data, F.col("text"), kind, F.col("_base64"))
+    return decoded.withColumn("status", status).drop("_base64", "_certain")
 
 
 def split_valid(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
