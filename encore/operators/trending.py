@@ -45,9 +45,11 @@ def with_effective_time(items: DataFrame) -> DataFrame:
     chosen = F.when(has_processed, F.col("processed_at")).otherwise(F.nullif(F.col("timestamp"), F.lit("")))
     source = (F.when(has_processed, F.lit("processed_at"))
               .when(F.col("timestamp").isNotNull() & (F.col("timestamp") != ""), F.lit("timestamp")))
-    return (items.withColumn("effective_time", parse_iso(chosen))
-            .withColumn("source", source)
-            .where(F.col("effective_time").isNotNull()))
+    # Parsed once per row: the one-element inline keeps the optimizer from
+    # copying the parse into each filter and projection that reads the time.
+    timed = items.select("*", F.inline(F.array(F.struct(
+        parse_iso(chosen).alias("effective_time"), source.alias("source")))))
+    return timed.where(F.col("effective_time").isNotNull())
 
 
 def effective_times(items: DataFrame) -> DataFrame:
