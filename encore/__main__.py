@@ -37,7 +37,8 @@ JOBS = {
     "latency_summary": telemetry.latency_summary, "latency_percentiles": telemetry.latency_percentiles,
     "telemetry_series": telemetry.telemetry_series, "recent_telemetry": telemetry.recent_telemetry,
     "throughput_summary": telemetry.throughput_summary, "kpis": telemetry.kpis,
-    "approx_kpis": telemetry.approx_kpis,
+    "approx_kpis": telemetry.approx_kpis, "artist_latency": telemetry.artist_latency,
+    "event_type_trends": telemetry.event_type_trends,
     "dashboard_snapshot": serving.dashboard_snapshot,
     "top_artists_with_fallback": serving.top_artists_with_fallback,
     "serving_artist_merge": serving.serving_artist_merge, "event_feed": serving.event_feed,

@@ -13,13 +13,16 @@ def latency_summary(items: DataFrame, skip_missing: bool = False) -> DataFrame:
     """Mean latency rounded half up to 2 places and the number of samples.
 
     A missing latency counts as 0 unless ``skip_missing``, which leaves it
-    out of both numbers. No rows give (0.0, 0).
+    out of both numbers. No rows give (0.0, 0). The mean is taken over
+    decimals, so a mean that ends in 5 at the third place rounds up rather
+    than by its binary approximation.
     """
     lat = F.col("latency_ms")
+    exact = lat.cast("decimal(38,6)")
     if skip_missing:
-        mean, samples = F.avg(lat), F.count(lat)
+        mean, samples = F.avg(exact), F.count(lat)
     else:
-        mean, samples = F.avg(F.coalesce(lat, F.lit(0.0))), F.count(F.lit(1))
+        mean, samples = F.avg(F.coalesce(exact, F.lit(0).cast("decimal(38,6)"))), F.count(F.lit(1))
     return items.agg(
         F.coalesce(F.round(mean, 2), F.lit(0.0)).cast("double").alias("average_latency_ms"),
         samples.cast("bigint").alias("samples"))
@@ -88,3 +91,29 @@ def approx_kpis(listens: DataFrame, items: DataFrame, rsd: float = 0.01) -> Data
                   F.approx_count_distinct("track", rsd).alias("event_tracks"))
     return a.crossJoin(b).select(*[F.col(c).cast("bigint").alias(c) for c in
                                    ["listen_artists", "listen_tracks", "event_artists", "event_tracks"]])
+
+
+def artist_latency(items: DataFrame, late_ms: float = 60_000.0) -> DataFrame:
+    """Per non-null artist: latency samples, mean and largest latency, and
+    how many events arrived more than ``late_ms`` after they were sent,
+    to find producers whose records arrive late."""
+    lat = F.col("latency_ms")
+    return (items.where(F.col("artist").isNotNull())
+            .groupBy("artist")
+            .agg(F.count(lat).alias("samples"),
+                 F.round(F.avg(lat.cast("decimal(38,6)")), 2).cast("double").alias("mean_latency_ms"),
+                 F.max(lat).alias("max_latency_ms"),
+                 F.count(F.when(lat > late_ms, True)).alias("late_events")))
+
+
+def event_type_trends(items: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Stored events and summed playcount per hour of effective time, feed
+    event type and country: how the mix of plays, likes and skips moves."""
+    from encore.functions.records import decimal_playcount
+    from encore.functions.values import or_default
+    timed = tr.with_effective_time(items)
+    return (timed.groupBy(bucket_start(F.col("effective_time"), bucket_seconds).alias("hour"),
+                          or_default(F.col("event_type"), "Stream Play").alias("event_type"),
+                          or_default(F.col("country"), "Global").alias("country"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.sum(decimal_playcount(F.col("playcount"))).cast("bigint").alias("total_playcount")))

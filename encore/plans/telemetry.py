@@ -43,7 +43,8 @@ def approx_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LATENCY_SUMMARY_SQL = """
-SELECT coalesce(round(avg(coalesce(latency_ms, 0)), 2), 0.0) AS average_latency_ms, count(*) AS samples
+SELECT coalesce(CAST(round(CAST(avg(coalesce(latency_ms, 0)) AS DECIMAL(38,6)), 2) AS DOUBLE), 0.0)
+       AS average_latency_ms, count(*) AS samples
 FROM event_items
 """
 
@@ -72,3 +73,31 @@ SELECT (SELECT count(*) FROM event_items) AS total_events,
        (SELECT count(DISTINCT Artist) FROM listens) AS unique_artists,
        (SELECT count(DISTINCT Track) FROM listens) AS unique_tracks
 """
+
+
+def artist_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest latency per artist, with the count of late events."""
+    return tm.artist_latency(_items(spark, folder))
+
+
+def event_type_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly stored events per feed event type and country."""
+    return tm.event_type_trends(_items(spark, folder))
+
+
+ARTIST_LATENCY_SQL = """
+SELECT artist, count(latency_ms) AS samples,
+       CAST(round(CAST(avg(latency_ms) AS DECIMAL(38,6)), 2) AS DOUBLE) AS mean_latency_ms,
+       max(latency_ms) AS max_latency_ms, count(*) FILTER (WHERE latency_ms > 60000) AS late_events
+FROM event_items WHERE artist IS NOT NULL GROUP BY artist
+"""
+
+EVENT_TYPE_TRENDS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, t.effective_time) AS hour,
+       coalesce(nullif(i.event_type, ''), 'Stream Play') AS event_type,
+       coalesce(nullif(i.country, ''), 'Global') AS country, count(*) AS events,
+       CAST(sum(c.playcount) AS BIGINT) AS total_playcount
+FROM ({se.EFFECTIVE_TIMES_SQL}) t JOIN event_items i USING (event_id)
+JOIN ({se.CLEAN_EVENT_FIELDS_SQL}) c USING (event_id)
+GROUP BY 1, 2, 3
+"""

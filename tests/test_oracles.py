@@ -55,6 +55,8 @@ CASES = [
     (streams.telemetry_stream, streams.TELEMETRY_STREAM_SQL),
     (listens.listens_per_day, listens.LISTENS_PER_DAY_SQL),
     (serving.event_type_breakdown, serving.EVENT_TYPE_BREAKDOWN_SQL),
+    (telemetry.artist_latency, telemetry.ARTIST_LATENCY_SQL),
+    (telemetry.event_type_trends, telemetry.EVENT_TYPE_TRENDS_SQL),
 ]
 
 
