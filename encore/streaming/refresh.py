@@ -109,8 +109,9 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
             trending = spark.createDataFrame([], TRENDING_SCHEMA)
         else:
             start = as_of - window
-            recent = (stored.where(F.col("event_date").between(F.lit(start.date()), F.lit(as_of.date())))
-                      .where(F.col("processed_at").between(F.lit(start), F.lit(as_of))))
+            lo, hi = F.lit(start).cast("timestamp"), F.lit(as_of).cast("timestamp")
+            recent = (stored.where(F.col("event_date").between(utc_date(lo), utc_date(hi)))
+                      .where(F.col("processed_at").between(lo, hi)))
             cleaned = recent.select(F.coalesce("artist", F.lit(tr.UNKNOWN)).alias("artist"),
                                     F.coalesce("track", F.lit(tr.UNKNOWN)).alias("track"),
                                     F.coalesce("playcount", F.lit(0)).alias("playcount"))
