@@ -98,21 +98,26 @@ SELECT event_id, effective_time FROM t, a
 WHERE effective_time BETWEEN as_of - INTERVAL 15 MINUTE AND as_of
 """
 
-TRENDING_NOW_SQL = f"""
+def _trending_sql(interval: str, label: str) -> str:
+    return f"""
 WITH t AS ({CLEAN_TIMED_SQL}), a AS (SELECT max(effective_time) AS as_of FROM t),
 s AS (
   SELECT artist, track, CAST(sum(playcount) AS BIGINT) AS play_count
-  FROM t, a WHERE effective_time BETWEEN as_of - INTERVAL 15 MINUTE AND as_of
+  FROM t, a WHERE effective_time BETWEEN as_of - INTERVAL {interval} AND as_of
   GROUP BY artist, track
 )
 SELECT CAST(row_number() OVER (ORDER BY play_count DESC, artist, track) AS INTEGER) AS rank,
-       artist, track, play_count, '15_minutes' AS "window",
+       artist, track, play_count, '{label}' AS "window",
        strftime(timezone('Europe/Dublin', (SELECT as_of FROM a)), '%Y-%m-%dT%H:%M:%S.%f') ||
        CASE WHEN timezone('Europe/Dublin', (SELECT as_of FROM a)) - timezone('UTC', (SELECT as_of FROM a))
                  = INTERVAL 1 HOUR THEN '+01:00' ELSE '+00:00' END AS updated_at
 FROM s ORDER BY rank LIMIT 5
 """
 
+
+TRENDING_NOW_SQL = _trending_sql("15 MINUTE", "15_minutes")
+TRENDING_NOW_24_HOURS_SQL = _trending_sql("24 HOUR", "24_hours")
+
 TRENDING_LABELS_SQL = f"""
 SELECT rank, track || ' (' || artist || ')' AS label, artist, track, play_count
 FROM ({TRENDING_NOW_SQL})

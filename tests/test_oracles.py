@@ -34,6 +34,7 @@ CASES = [
     (archive.sink_reconcile, archive.SINK_RECONCILE_SQL),
     (archive.read_event_lake, archive.READ_EVENT_LAKE_SQL),
     (stored_events.trending_now, stored_events.TRENDING_NOW_SQL),
+    (stored_events.trending_now_24_hours, stored_events.TRENDING_NOW_24_HOURS_SQL),
     (archive.trending_from_event_table, stored_events.TRENDING_NOW_SQL),
     (stored_events.trending_labels, stored_events.TRENDING_LABELS_SQL),
     (stored_events.trending_history, stored_events.TRENDING_HISTORY_SQL),
