@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.records import decimal_playcount
-from encore.functions.times import DUBLIN, local_iso, minute_ceiling, parse_iso
-from encore.functions.values import decimal_text_to_long
+from encore.functions.times import DUBLIN, local_iso, minute_ceiling, parse_iso, utc_date
+from encore.functions.values import decimal_text_to_long, track_label
 from encore.operators.ranking import complete_rank, top_k, top_k_per_group
 
 UNKNOWN = "Unknown"
@@ -144,7 +144,6 @@ def trending_now(items: DataFrame, as_of=None, window: str | timedelta = "15 min
 
 
 def trending_labels(trending: DataFrame) -> DataFrame:
-    from encore.functions.values import track_label
     return trending.select("rank", track_label(F.col("track"), F.col("artist")).alias("label"),
                            "artist", "track", "play_count")
 
@@ -194,7 +193,6 @@ def trending_from_table(table: DataFrame, as_of=None, window: str | timedelta =
     else:
         bound = resolve_as_of(table, as_of)
     start = bound - _interval(window)
-    from encore.functions.times import utc_date
     recent = (table.where(F.col("event_date").between(utc_date(start), utc_date(bound)))
               .where(F.col("effective_time").between(start, bound)))
     cleaned = recent.select(F.coalesce(F.col("artist"), F.lit(UNKNOWN)).alias("artist"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import audit as au
+from encore.operators.trending import trending_from_table
+from encore.plans.log import parse_iso_sql
 from encore.session import scratch_path
 from encore.sinks import events as sk
 from encore.sources.lake import lake_event_ids, lake_events
@@ -32,7 +34,6 @@ def event_table_load(spark: SparkSession, folder: str, out: str | None = None) -
 def trending_from_event_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the typed event table, then answer the trending chart from it
     with partition pruning on the window's dates."""
-    from encore.operators.trending import trending_from_table
     path = out or scratch_path(spark, "event_table")
     sk.write_event_table(sk.typed_items(_items(spark, folder)), path)
     return trending_from_table(sk.read_event_table(spark, path, with_effective_time=True))
@@ -133,15 +134,14 @@ _NUMBER = ("CASE WHEN json_type(json_extract(body, '$.{k}')) IN ('UBIGINT', 'BIG
 
 
 def _lake_sql() -> str:
-    from encore.plans.log import _parse_iso_sql
     key = "(\\d{4})/(\\d{2})/(\\d{2})/[^/]*$"
     ts, pa = _STR.format(k="timestamp"), _STR.format(k="processed_at")
     return f"""
 SELECT object_key,
        try_cast(regexp_extract(object_key, '{key}', 1) || '-' || regexp_extract(object_key, '{key}', 2) || '-' ||
                 regexp_extract(object_key, '{key}', 3) AS DATE) AS path_date,
-       {_STR.format(k='event_id')} AS event_id, {ts} AS "timestamp", {_parse_iso_sql(ts)} AS event_time,
-       {pa} AS processed_at, {_parse_iso_sql(pa)} AS processed_time,
+       {_STR.format(k='event_id')} AS event_id, {ts} AS "timestamp", {parse_iso_sql(ts)} AS event_time,
+       {pa} AS processed_at, {parse_iso_sql(pa)} AS processed_time,
        {_STR.format(k='artist')} AS artist, {_STR.format(k='track')} AS track, {_STR.format(k='album')} AS album,
        {_NUM.format(k='listeners')} AS listeners, {_NUM.format(k='playcount')} AS playcount,
        {_DBL.format(k='sent_time')} AS sent_time, {_NUMBER.format(k='latency_ms')} AS latency_ms,
@@ -154,8 +154,7 @@ READ_EVENT_LAKE_SQL = _lake_sql()
 
 
 def _table_load_sql() -> str:
-    from encore.plans.log import _parse_iso_sql
-    pa, ts = _parse_iso_sql("processed_at"), _parse_iso_sql('"timestamp"')
+    pa, ts = parse_iso_sql("processed_at"), parse_iso_sql('"timestamp"')
     decimal = ("CASE WHEN regexp_full_match(playcount, '[+-]?\\d+(\\.\\d+)?') "
                "THEN try_cast(regexp_extract(playcount, '^([+-]?\\d+)', 1) AS BIGINT) END")
     numeric = ("CASE WHEN regexp_full_match(sent_time, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') "

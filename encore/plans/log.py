@@ -70,7 +70,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 _ISO = r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?"
 
 
-def _parse_iso_sql(x: str) -> str:
+def parse_iso_sql(x: str) -> str:
     return (f"CASE WHEN regexp_full_match({x}, '{_ISO}') THEN try_cast("
             f"regexp_extract({x}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) || 'T' || "
             f"coalesce(nullif(regexp_extract({x}, '[T ](\\d{{2}}:\\d{{2}})', 1), ''), '00:00') || "
@@ -128,7 +128,7 @@ SELECT shard, CAST(position AS INTEGER) AS position, seq, arrival_time, key, dat
 """
 
 _EVENTS_SQL = f"""
-SELECT shard, seq, {_parse_iso_sql(_json_str_sql('text', 'timestamp'))} AS event_time,
+SELECT shard, seq, {parse_iso_sql(_json_str_sql('text', 'timestamp'))} AS event_time,
        {_json_str_sql('text', 'artist')} AS artist, {_json_str_sql('text', 'track')} AS track,
        {_json_long_sql('text', 'listeners')} AS listeners, {_json_long_sql('text', 'playcount')} AS playcount,
        coalesce({_json_str_sql('text', 'timestamp')}, '') AS ts_text
