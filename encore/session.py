@@ -10,9 +10,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings for inputs of many terabytes: start shuffles wide and let
+# adaptive execution merge small partitions and split skewed ones, read
+# files in larger splits, and keep streaming state in RocksDB rather than
+# on the JVM heap.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "encore",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Session with the settings the jobs assume: UTC, AQE, no web UI."""
+                  shuffle_partitions: int | None = None, large_input: bool = False) -> SparkSession:
+    """Session with the settings the jobs assume: UTC, AQE, no web UI.
+    ``large_input`` adds ``LARGE_INPUT_SETTINGS``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -23,6 +40,9 @@ def build_session(master: str | None = None, app_name: str = "encore",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if large_input:
+        for key, value in LARGE_INPUT_SETTINGS.items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
