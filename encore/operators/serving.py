@@ -20,28 +20,27 @@ def dashboard_snapshot(listens: DataFrame, items: DataFrame, as_of=None, k: int
     """One row: the three batch top-``k`` boards, trending, mean latency and
     the update time. The boards come from one scan of the listens, with a
     per-board group limit that runs before the shuffle; each other section
-    is a bounded query (top-k or a global aggregate). The one-row frames
-    are placed side by side."""
+    is a bounded query (top-k or a global aggregate), read as a scalar
+    subquery into the single row."""
     counts = lb.board_counts(listens)
     top = top_k_per_group(counts, ["board"], [F.col("listen_count").desc(), F.col("name").asc_nulls_last()], k)
     entry = F.struct(F.col("rank").cast("int").alias("rank"), "name", "listen_count")
-    boards = [top.agg(*[
+    boards = top.agg(F.struct(*[
         F.sort_array(F.collect_list(F.when(F.col("board") == board, entry))).alias(f"top_{board}s")
-        for board, _ in lb.BOARDS])]
-    trending = tr.trending_now(items, as_of, k=trending_k, zone=zone)
-    trend = trending.agg(
+        for board, _ in lb.BOARDS])).scalar()
+    trending = tr.trending_now(items, as_of, k=trending_k, zone=zone).agg(
         F.sort_array(F.collect_list(F.struct(F.col("rank").cast("int").alias("rank"), "artist",
-                                             "track", "play_count"))).alias("trending"))
-    timed = tr.with_effective_time(items)
-    bound = tr.resolve_as_of(timed, as_of)
-    updated = (items.sparkSession.range(1).select(bound.alias("_as_of"))
-               .select(local_iso(F.col("_as_of"), zone).alias("updated_at")))
-    latency = tm.latency_summary(items)
-    out = boards[0]
-    for part in boards[1:] + [trend, latency, updated]:
-        out = out.crossJoin(part)
-    return out.select("top_artists", "top_tracks", "top_albums", "trending",
-                      "average_latency_ms", "samples", "updated_at")
+                                             "track", "play_count")))).scalar()
+    latency = tm.latency_summary(items).select(F.struct("average_latency_ms", "samples")).scalar()
+    bound = tr.resolve_as_of(tr.with_effective_time(items), as_of)
+    row = tm.one_row(items.sparkSession, {"_boards": boards, "trending": trending, "_latency": latency,
+                                          "_as_of": bound})
+    return row.select(F.col("_boards.top_artists").alias("top_artists"),
+                      F.col("_boards.top_tracks").alias("top_tracks"),
+                      F.col("_boards.top_albums").alias("top_albums"), "trending",
+                      F.col("_latency.average_latency_ms").alias("average_latency_ms"),
+                      F.col("_latency.samples").alias("samples"),
+                      local_iso(F.col("_as_of"), zone).alias("updated_at"))
 
 
 def top_artists_with_fallback(items: DataFrame, listens: DataFrame, k: int = 10) -> DataFrame:

@@ -67,32 +67,39 @@ def throughput_summary(series: DataFrame) -> DataFrame:
             .where(F.col("points") > 0))
 
 
+def one_row(spark, values: dict) -> DataFrame:
+    """One row whose columns are scalar subqueries (each a global
+    aggregate of its own input), evaluated once before the row is made."""
+    return spark.range(1).select(*[value.alias(name) for name, value in values.items()])
+
+
 def kpis(items: DataFrame, listens: DataFrame, as_of=None, window="15 minutes") -> DataFrame:
     """Total stored events, distinct trending pairs in the window, and
     distinct non-null artists and track titles in the listen history.
-    Each count is a one-row aggregate; the rows are placed side by side."""
-    total = items.agg(F.count(F.lit(1)).alias("total_events"))
+    Each count is a global aggregate of its own input."""
     timed = tr.with_effective_time(items)
     bound = tr.resolve_as_of(timed, as_of)
     recent = tr.clean_fields(tr.in_trailing_window(timed, bound, window))
-    trending = recent.agg(F.count_distinct("artist", "track").alias("trending_songs"))
-    artists = listens.agg(F.count_distinct("artist").alias("unique_artists"))
-    tracks = listens.agg(F.count_distinct("track").alias("unique_tracks"))
-    return total.crossJoin(trending).crossJoin(artists).crossJoin(tracks).select(
-        *[F.col(c).cast("bigint").alias(c)
-          for c in ["total_events", "trending_songs", "unique_artists", "unique_tracks"]])
+    counts = {
+        "total_events": items.agg(F.count(F.lit(1))),
+        "trending_songs": recent.agg(F.count_distinct("artist", "track")),
+        "unique_artists": listens.agg(F.count_distinct("artist")),
+        "unique_tracks": listens.agg(F.count_distinct("track")),
+    }
+    return one_row(items.sparkSession, {name: agg.scalar().cast("bigint") for name, agg in counts.items()})
 
 
 def approx_kpis(listens: DataFrame, items: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct artists and tracks in the listen
     history and in stored events (relative standard deviation ``rsd``).
     Sketches merge per task, so the shuffle is a few kilobytes per task."""
-    a = listens.agg(F.approx_count_distinct("artist", rsd).alias("listen_artists"),
-                    F.approx_count_distinct("track", rsd).alias("listen_tracks"))
-    b = items.agg(F.approx_count_distinct("artist", rsd).alias("event_artists"),
-                  F.approx_count_distinct("track", rsd).alias("event_tracks"))
-    return a.crossJoin(b).select(*[F.col(c).cast("bigint").alias(c) for c in
-                                   ["listen_artists", "listen_tracks", "event_artists", "event_tracks"]])
+    a = listens.agg(F.struct(F.approx_count_distinct("artist", rsd).alias("artists"),
+                             F.approx_count_distinct("track", rsd).alias("tracks"))).scalar()
+    b = items.agg(F.struct(F.approx_count_distinct("artist", rsd).alias("artists"),
+                           F.approx_count_distinct("track", rsd).alias("tracks"))).scalar()
+    return one_row(items.sparkSession, {
+        "listen_artists": a["artists"].cast("bigint"), "listen_tracks": a["tracks"].cast("bigint"),
+        "event_artists": b["artists"].cast("bigint"), "event_tracks": b["tracks"].cast("bigint")})
 
 
 def artist_latency(items: DataFrame, late_ms: float = 60_000.0) -> DataFrame:

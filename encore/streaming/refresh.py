@@ -26,6 +26,7 @@ from encore.operators import leaderboards as lb
 from encore.operators import trending as tr
 from encore.operators.ingest import EVENT_COLUMNS
 from encore.operators.ranking import top_k, top_k_per_group
+from encore.operators.telemetry import one_row
 from encore.sources.listens import listens_table
 from encore.streaming.ingest import log_records_stream
 
@@ -120,14 +121,16 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
                 F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count")
         _replace(spark, trending, view("trending_now"))
 
-        latency = current.select(
+        latency = current.select(F.struct(
             F.coalesce(F.round(F.col("latency_total") / F.col("samples"), 2), F.lit(0.0)).alias("average_latency_ms"),
-            "samples", local_iso(F.col("as_of"), zone).alias("updated_at"))
+            "samples", local_iso(F.col("as_of"), zone).alias("updated_at"))).scalar()
         trend = spark.read.parquet(view("trending_now")).agg(
-            F.sort_array(F.collect_list(F.struct("rank", "artist", "track", "play_count"))).alias("trending"))
-        snapshot = (spark.read.parquet(view("batch_boards")).crossJoin(trend).crossJoin(latency)
-                    .select("top_artists", "top_tracks", "top_albums", "trending",
-                            "average_latency_ms", "samples", "updated_at"))
+            F.sort_array(F.collect_list(F.struct("rank", "artist", "track", "play_count")))).scalar()
+        boards = spark.read.parquet(view("batch_boards")).select(
+            F.struct("top_artists", "top_tracks", "top_albums")).scalar()
+        snapshot = one_row(spark, {"_b": boards, "trending": trend, "_l": latency}).select(
+            "_b.top_artists", "_b.top_tracks", "_b.top_albums", "trending",
+            "_l.average_latency_ms", "_l.samples", "_l.updated_at")
         _replace(spark, snapshot, view("dashboard_snapshot"))
 
         counts = [(name, spark.read.parquet(view(name)).count())
