@@ -85,16 +85,11 @@ def accepted_events(records: DataFrame, processed_at: Column) -> DataFrame:
     return enrich(extract_events(accepted), processed_at).select(*EVENT_COLUMNS)
 
 
-def delivered_status(records: DataFrame) -> DataFrame:
-    """Status per delivered record; a record without ``kinesis`` has no data
-    and is rejected as missing."""
-    return decode_records(records)
-
-
 def ingest_report(deliveries: DataFrame) -> DataFrame:
     """Outcome counts: 'stored' for accepted records, each rejection reason,
     and 'empty_delivery' for deliveries with a null or empty ``Records``."""
-    statuses = delivered_status(unnest_deliveries(deliveries))
+    # A record without ``kinesis`` has no data and is rejected as missing.
+    statuses = decode_records(unnest_deliveries(deliveries))
     outcome = F.when(F.col("status") == STATUS_OK, F.lit("stored")).otherwise(F.col("status"))
     per_record = statuses.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
     empty = (deliveries.where(F.coalesce(F.size("Records"), F.lit(0)) <= 0)
