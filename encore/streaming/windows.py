@@ -23,12 +23,20 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, interval: str, *
 
 
 def trending_windows(events: DataFrame, window: str = "15 minutes", slide: str = "1 minute") -> DataFrame:
-    """Summed playcount per sliding window and (artist, track). With a
-    watermark on ``effective_time`` and append output, each window is
-    emitted once, when the watermark passes its end."""
-    w = F.window("effective_time", window, slide)
-    return (events.groupBy(w.alias("w"), "artist", "track")
-            .agg(F.sum("playcount").cast("bigint").alias("play_count"))
+    """Summed playcount per sliding window and (artist, track).
+
+    Events are first summed per ``slide``-long bucket; the buckets then
+    feed the sliding windows through their event time. Every event in a
+    bucket belongs to the same windows as the bucket, so the sums are the
+    same, but a hot pair costs one window update per bucket instead of one
+    per event. With a watermark on ``effective_time`` and append output,
+    each window is emitted once, when the watermark passes its end.
+    """
+    per_bucket = (events.groupBy(F.window("effective_time", slide).alias("b"), "artist", "track")
+                  .agg(F.sum("playcount").alias("pc")))
+    w = F.window(F.window_time("b"), window, slide)
+    return (per_bucket.groupBy(w.alias("w"), "artist", "track")
+            .agg(F.sum("pc").cast("bigint").alias("play_count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "artist", "track", "play_count"))
 
