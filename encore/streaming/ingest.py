@@ -40,10 +40,13 @@ class IngestSinks:
                    checkpoint=f"{root}/checkpoint")
 
 
-def _overwrite_partitions(df: DataFrame, path: str, fmt: str, *cols: str) -> None:
-    """Replace the partitions ``df`` writes; rows are rebalanced by those
-    partition values so each one gets a few files of the advisory size."""
-    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_partitions(df: DataFrame, path: str, fmt: str, *cols: str, rebalance: bool = True) -> None:
+    """Replace the partitions ``df`` writes. Event rows are rebalanced by
+    the partition values so each one gets a few files of the advisory
+    size; small outputs (quarantine, report) are written as they are."""
+    if rebalance:
+        df = df.hint("rebalance", *cols)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).format(fmt).save(path))
 
 
@@ -79,11 +82,11 @@ def batch_writer(sinks: IngestSinks,
             rejected = batch.where(~F.col("status").isin(STATUS_OK, EMPTY_DELIVERY))
             reject_rows = rejected.select("shard", "seq", "arrival_time", "key",
                                           F.col("status").alias("reason"), "data", bid)
-            _overwrite_partitions(reject_rows, sinks.rejects, "parquet", "batch_id")
+            _overwrite_partitions(reject_rows, sinks.rejects, "parquet", "batch_id", rebalance=False)
             outcome = F.when(F.col("status") == STATUS_OK, F.lit("stored")).otherwise(F.col("status"))
             report = (batch.groupBy(outcome.alias("outcome"))
                       .agg(F.count(F.lit(1)).alias("records")).select("*", bid))
-            _overwrite_partitions(report.coalesce(1), sinks.report, "parquet", "batch_id")
+            _overwrite_partitions(report.coalesce(1), sinks.report, "parquet", "batch_id", rebalance=False)
         finally:
             batch.unpersist()
     return write
