@@ -39,6 +39,7 @@ JOBS = {
     "throughput_summary": telemetry.throughput_summary, "kpis": telemetry.kpis,
     "approx_kpis": telemetry.approx_kpis, "artist_latency": telemetry.artist_latency,
     "event_type_trends": telemetry.event_type_trends,
+    "artist_latency_percentiles": telemetry.artist_latency_percentiles,
     "dashboard_snapshot": serving.dashboard_snapshot,
     "top_artists_with_fallback": serving.top_artists_with_fallback,
     "serving_artist_merge": serving.serving_artist_merge, "event_feed": serving.event_feed,

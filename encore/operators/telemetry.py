@@ -124,3 +124,17 @@ def event_type_trends(items: DataFrame, bucket_seconds: int = 3600) -> DataFrame
                           or_default(F.col("country"), "Global").alias("country"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.sum(decimal_playcount(F.col("playcount"))).cast("bigint").alias("total_playcount")))
+
+
+def artist_latency_percentiles(items: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50 and p95 of non-null latency per non-null artist,
+    with the exact sample count. Each task keeps a mergeable quantile
+    summary per artist, so a hot artist is summarised in parallel rather
+    than sorted in one task; the rank error is at most ``1/accuracy`` of
+    the artist's samples."""
+    lat = F.col("latency_ms")
+    q = F.percentile_approx(lat, [0.5, 0.95], accuracy)
+    return (items.where(F.col("artist").isNotNull() & lat.isNotNull())
+            .groupBy("artist")
+            .agg(q.alias("q"), F.count(lat).alias("samples"))
+            .select("artist", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), "samples"))

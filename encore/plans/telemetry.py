@@ -101,3 +101,8 @@ FROM ({se.EFFECTIVE_TIMES_SQL}) t JOIN event_items i USING (event_id)
 JOIN ({se.CLEAN_EVENT_FIELDS_SQL}) c USING (event_id)
 GROUP BY 1, 2, 3
 """
+
+
+def artist_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of ingest latency per artist."""
+    return tm.artist_latency_percentiles(_items(spark, folder))

@@ -96,3 +96,20 @@ def test_artist_merge_keeps_both_sides(spark):
     items = spark.createDataFrame([("A", "5"), ("C", "x"), (None, "7")], "artist STRING, playcount STRING")
     got = sorted(tuple(r) for r in sv.serving_artist_merge(listens, items).collect())
     assert got == [("A", 2, 5), ("B", 1, 0), ("C", 0, 0)]
+
+
+def test_artist_percentiles_within_rank_error(spark, tables):
+    _, items = tables
+    by_artist = {}
+    for r in items.where("artist IS NOT NULL AND latency_ms IS NOT NULL").select("artist", "latency_ms").collect():
+        by_artist.setdefault(r.artist, []).append(r.latency_ms)
+    got = {r.artist: r for r in tm.artist_latency_percentiles(items).collect()}
+    assert set(got) == set(by_artist)
+    for artist, values in by_artist.items():
+        values.sort()
+        n = len(values)
+        assert got[artist].samples == n
+        for q, v in ((0.5, got[artist].p50), (0.95, got[artist].p95)):
+            ideal = max(1, -(-int(q * n * 1000) // 1000))
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - ideal) for r in ranks) <= max(1, 0.01 * n), (artist, q)
