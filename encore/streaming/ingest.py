@@ -114,7 +114,10 @@ def delivery_records_stream(spark: SparkSession, folder: str,
     """Delivered records as a stream. A log position (``eventID``) stored
     once is not stored again when a retry delivers it within
     ``dedupe_horizon`` of ``received_at``; the state for that is bounded by
-    the same horizon. Rejected copies all reach the quarantine."""
+    the same horizon. An accepted record whose delivery started more than
+    the horizon before the newest one seen is treated as late and not
+    stored, so the horizon should exceed the longest retry delay. Rejected
+    copies all reach the quarantine."""
     deliveries = read_table_stream(spark, folder, "deliveries")
     empty = (deliveries.where(F.coalesce(F.size("Records"), F.lit(0)) <= 0)
              .select(F.lit(None).cast("int").alias("shard"), F.lit(None).cast("bigint").alias("seq"),
