@@ -24,6 +24,7 @@ JOBS = {
     "shard_heads": log.shard_heads, "latest_events": log.latest_events,
     "latest_events_by_shard_heads": log.latest_events_by_shard_heads,
     "unnest_deliveries": log.unnest_deliveries, "ingest_report": log.ingest_report,
+    "shard_lag": log.shard_lag,
     "event_table_load": archive.event_table_load, "event_lake_archive": archive.event_lake_archive,
     "read_event_lake": archive.read_event_lake, "lake_top_artists": archive.lake_top_artists,
     "sink_reconcile": archive.sink_reconcile, "sql_over_sinks": archive.sql_over_sinks,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.records import typed_events
-from encore.functions.times import parse_iso
+from encore.functions.times import bucket_start, parse_iso
 from encore.operators.ingest import decode_records, split_valid
 from encore.operators.ranking import top_k, top_k_per_group
 
@@ -82,3 +82,17 @@ def latest_events_by_shard_heads(log: DataFrame, since=None, k: int = 20) -> Dat
     return top_k(events, order, k).select(
         F.col("rank").cast("int").alias("rank"), "shard", "seq", "timestamp", "artist", "track",
         "listeners", "playcount")
+
+
+def shard_lag(log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per shard and hour of arrival: accepted records with a parsed event
+    time, and the mean (rounded half up to milliseconds) and largest delay
+    in seconds between the event timestamp and its arrival in the log, to
+    spot shards whose producers fall behind."""
+    events = decoded_events(log).where(F.col("event_time").isNotNull())
+    lag_us = F.unix_micros("arrival_time") - F.unix_micros("event_time")
+    lag_s = lag_us.cast("decimal(38,6)") / 1_000_000
+    return (events.groupBy("shard", bucket_start(F.col("arrival_time"), bucket_seconds).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.round(F.avg(lag_s), 3).cast("double").alias("mean_lag_s"),
+                 (F.max(lag_us) / 1_000_000).alias("max_lag_s")))

@@ -58,6 +58,11 @@ def enrich_events(spark: SparkSession, folder: str, received_at=None) -> DataFra
                          "sent_time", "processed_at", "latency_ms")
 
 
+def shard_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far arrival in the log trails the event timestamp, per shard and hour."""
+    return lg.shard_lag(_log(spark, folder))
+
+
 def unnest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ing.unnest_deliveries(_deliveries(spark, folder))
 
@@ -221,3 +226,18 @@ SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, shard, seq) AS INTEGER
        shard, seq, "timestamp", artist, track, listeners, playcount
 FROM e ORDER BY rank LIMIT 20
 """
+
+SHARD_LAG_SQL = f"""
+WITH e AS (
+  SELECT shard, arrival_time, {parse_iso_sql(_json_str_sql('text', 'timestamp'))} AS event_time
+  FROM ({_DECODED_SQL}) WHERE status = 'ok'
+), l AS (
+  SELECT shard, time_bucket(INTERVAL 1 HOUR, arrival_time) AS hour,
+         epoch_us(arrival_time) - epoch_us(event_time) AS lag_us
+  FROM e WHERE event_time IS NOT NULL
+)
+SELECT shard, hour, count(*) AS records,
+       CAST(round(CAST(avg(lag_us) AS DECIMAL(38,6)) * 0.000001, 3) AS DOUBLE) AS mean_lag_s,
+       max(lag_us) / 1000000.0 AS max_lag_s
+FROM l GROUP BY shard, hour
+"""

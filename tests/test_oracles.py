@@ -28,6 +28,7 @@ CASES = [
     (log.shard_heads, log.SHARD_HEADS_SQL),
     (log.latest_events, log.LATEST_EVENTS_SQL),
     (log.enrich_events, log.ENRICH_EVENTS_SQL),
+    (log.shard_lag, log.SHARD_LAG_SQL),
     (log.latest_events_by_shard_heads, log.LATEST_EVENTS_BY_SHARD_HEADS_SQL),
     (archive.event_table_load, archive.EVENT_TABLE_LOAD_SQL),
     (archive.lake_top_artists, archive.LAKE_TOP_ARTISTS_SQL),
