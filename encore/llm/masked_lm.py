@@ -6,7 +6,6 @@ its probabilities add up to the document's score.
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -34,17 +33,17 @@ PARAMETERS = EMBEDDED + HIDDEN + HIDDEN * CLASSES + CLASSES
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Class of each word and log-probability of the word within its class;
-    words outside share what the corpus holds of such words."""
+    """Places of the frequent words, followed by one place per ending for all
+    others, with the class and the log-probability within it of each place."""
 
-    classes: dict[str, int]
-    within: dict[str, float]
-    rare: list[float]
+    places: dict[str, int]
+    classes: np.ndarray
+    within: np.ndarray
     share: np.ndarray  # log share of each class among all words
 
 
 def ending(word: str) -> int:
-    return OWN_CLASS + zlib.crc32(word[-2:].encode("utf-8", "surrogatepass")) % ENDINGS
+    return zlib.crc32(word[-2:].encode("utf-8", "surrogatepass")) % ENDINGS
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -64,25 +63,22 @@ def count_words(docs: DataFrame) -> DataFrame:
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
     """The ``VOCABULARY`` most frequent words, and totals over all others by
     the class that their ending gives them."""
-    top = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
-    classes = {w: k if k < OWN_CLASS else ending(w) for k, (w, _) in enumerate(top)}
-    by_ending = counts.groupBy((F.crc32(F.right("word", F.lit(2))) % ENDINGS).alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
-    total, words = np.zeros(CLASSES), np.ones(CLASSES)
+    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    endings = np.array([ending(r["word"]) for r in top], np.int64)
+    n = np.array([r["n"] for r in top], float)
+    classes = np.where(np.arange(len(top)) < OWN_CLASS, np.arange(len(top)), OWN_CLASS + endings)
+    # What is left of each ending's words and types without the frequent ones.
+    other, types = -np.bincount(endings, n, ENDINGS), 1 - np.bincount(endings, minlength=ENDINGS)
+    by_ending = counts.groupBy((F.crc32(F.right("word", F.lit(2))) % ENDINGS).alias("ending")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("types"))
     for r in by_ending.collect():  # ENDINGS rows
-        total[OWN_CLASS + r["ending"]], words[OWN_CLASS + r["ending"]] = r["n"], r["words"] + 1
-    known, many = np.zeros(CLASSES), np.zeros(CLASSES)
-    for k, (w, n) in enumerate(top):
-        known[classes[w]] += n
-        many[classes[w]] += 1
-        if k < OWN_CLASS:  # counted with its ending as well
-            total[ending(w)] -= n
-            words[ending(w)] -= 1
-            total[k] = n
-    unknown = np.maximum(total - known, 0) + 1.0
-    mass = known + unknown
-    within = {w: math.log(n / mass[classes[w]]) for w, n in top}
-    rare = np.log(unknown / np.maximum(words - many, 1) / mass)
-    return Vocabulary(classes, within, rare.tolist(), np.log(mass / mass.sum()))
+        other[r["ending"]] += r["n"]
+        types[r["ending"]] += r["types"]
+    other = np.maximum(other, 0) + 1
+    mass = np.bincount(classes, n, CLASSES) + np.concatenate([np.full(OWN_CLASS, 1e-3), other])
+    within = np.log(np.concatenate([n, other / types]))
+    classes = np.concatenate([classes, OWN_CLASS + np.arange(ENDINGS)])
+    return Vocabulary({r["word"]: k for k, r in enumerate(top)}, classes, within - np.log(mass[classes]), np.log(mass / mass.sum()))
 
 
 def first_weights(vocabulary: Vocabulary, seed: int = 5) -> np.ndarray:
@@ -136,17 +132,19 @@ def train(weights: np.ndarray, codes: np.ndarray, at: np.ndarray) -> None:
 def _encoded(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Classes of all words with edge marks between texts, the words'
     positions, their log-probabilities within the class, and their text."""
-    codes, within, sizes = [CLASSES] * SIDE, [], []
+    places, sizes, known = [], [], vocabulary.places
     for text in texts:
         words = text.lower().split()
-        own = [vocabulary.classes.get(w, -1) for w in words]
+        own = [known.get(w, -1) for w in words]
         if -1 in own:
-            own = [ending(w) if c < 0 else c for w, c in zip(words, own)]
-        within += [vocabulary.within.get(w) or vocabulary.rare[c] for w, c in zip(words, own)]
-        codes += own + [CLASSES] * SIDE
+            own = [len(known) + ending(w) if k < 0 else k for w, k in zip(words, own)]
+        places += own
         sizes.append(len(words))
-    codes = np.array(codes, np.int64)
-    return codes, np.nonzero(codes < CLASSES)[0], np.array(within), np.repeat(np.arange(len(texts)), sizes)
+    places, owner = np.array(places, np.int64), np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(len(places)) + SIDE * (owner + 1)
+    codes = np.full(len(places) + SIDE * (len(texts) + 1), CLASSES)
+    codes[at] = vocabulary.classes[places]
+    return codes, at, vocabulary.within[places], owner
 
 
 def _some(texts: pd.Series, chars: int = 1_000_000) -> Iterator[list[str]]:

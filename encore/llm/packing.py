@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,11 +18,55 @@ from tokenizers import Tokenizer
 LENGTH = 2_048
 END_ID = 1
 GROUP_DOCUMENTS = 8_192  # documents packed together, on average
-CACHED_WORDS = 500_000  # per Python worker
+ROWS_AT_ONCE = 500
+CACHED_WORDS = 300_000  # per Python worker
 CACHED_CHARS = 64  # longer words are rarely seen again
+# Runs of letters, with an apostrophe before them; digits; runs of other signs.
+UNITS = re.compile(r"'?[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
+class WordEncoder:
+    """Encodes text word by word and remembers the words.
+
+    For tokenizers that lower the case, drop white space, part letters,
+    digits and other signs, and mark the last id of each word: the ids of a
+    text are then those of its words in a row.
+    """
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        suffix, vocabulary = json.loads(definition)["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[k for word, k in vocabulary.items() if word.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit numbers."""
+        # A capital sigma has one lower case here, wherever it stands.
+        words = UNITS.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        if new := set(words).difference(self.known):
+            self.learn(new)
+        out = b"".join(map(self.known.__getitem__, words))
+        for w in new:
+            if len(w) > CACHED_CHARS:
+                del self.known[w]
+        return out
+
+    def learn(self, new: set[str]) -> None:
+        """Words of letters alone are encoded in one call and parted at their last ids."""
+        plain = [w for w in new if w.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        parts = np.split(ids, np.nonzero(self.last[ids])[0] + 1)[:-1]
+        self.known.update(zip(plain, [p.tobytes() for p in parts], strict=True))
+        for w in new.difference(plain):
+            self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int = END_ID,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``length``.
@@ -28,36 +75,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end
     text is empty. ``start`` counts the document's ids before the piece,
     ``doc_tokens`` all of them, and ``ids`` holds the piece's ids as
     little-endian unsigned 32-bit numbers. The tokenizer is read here and
-    sent to the executors. It must treat text between blanks independently,
-    as tokenizers that drop white space do: every distinct word is then
-    encoded once and looked up afterwards.
+    sent to the executors; ``WordEncoder`` says which kinds can be used.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        end, step, known = np.uint32(end_id).tobytes(), 4 * length, {}
+        words = WordEncoder(shared.value)
+        end, step = np.uint32(end_id).tobytes(), 4 * length
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = text.replace("\n", " ").split(" ") if text else []
-                new = list({w for w in words if w not in known})
-                fresh = {w: np.array(e.ids, "<u4").tobytes()
-                         for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False))}
-                if len(known) > CACHED_WORDS:
-                    fresh |= {w: known[w] for w in set(words) if w in known}
-                    known = {}
-                known |= fresh
-                ids = b"".join([*map(known.__getitem__, words), end])
-                rows += [(doc_id, at // 4, len(part) // 4, len(ids) // 4, part)
-                         for at in range(0, len(ids), step) for part in (ids[at:at + step],)]
-                for w in new:
-                    if len(w) > CACHED_CHARS:
-                        del known[w]
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
-            yield out.astype({"doc_id": "Int64"})
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[first:first + ROWS_AT_ONCE]
+                rows = []
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    ids = words.encode(text or "") + end
+                    rows += [(doc_id, at // 4, min(step, len(ids) - at) // 4, len(ids) // 4, ids[at:at + step])
+                             for at in range(0, len(ids), step)]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(encode, PIECES)
 
