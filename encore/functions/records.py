@@ -41,6 +41,7 @@ REJECT_REASONS = [MISSING_DATA, BAD_BASE64, BAD_UTF8, BAD_JSON, NOT_OBJECT]
 # Keys of a wire event; any other key survives only in the raw payload.
 WIRE_FIELDS = ["timestamp", "track", "artist", "listeners", "playcount", "sent_time",
                "album", "country", "event_type"]
+LONGEST_NUMBER = "10000000"  # characters; a longer one makes all fields of its record null
 _WIRE_SCHEMA = ", ".join(f"`{k}` VARIANT" for k in WIRE_FIELDS)
 
 
@@ -61,7 +62,8 @@ def _make_json_kind():
         if text is None:
             return None
         try:
-            value = json.loads(text, parse_constant=reject_constant)
+            # Numbers stay text: their values don't matter, and int() refuses very long ones.
+            value = json.loads(text, parse_constant=reject_constant, parse_int=str, parse_float=str)
         except (ValueError, RecursionError):
             return "invalid"
         return "object" if isinstance(value, dict) else "other"
@@ -106,7 +108,7 @@ def record_status(data: Column, text: Column, kind: Column, base64_ok: Column |
 
 def wire_fields(text: Column) -> Column:
     """The wire keys of a JSON object as variants (last duplicate wins)."""
-    return F.from_json(text, _WIRE_SCHEMA)
+    return F.from_json(text, _WIRE_SCHEMA, {"maxNumLen": LONGEST_NUMBER})
 
 
 def _is_number(v: Column) -> Column:
@@ -124,7 +126,8 @@ def json_string(v: Column) -> Column:
 
 def json_long(v: Column) -> Column:
     """A JSON number, or a string holding a decimal number, truncated toward zero."""
-    as_number = v.try_cast("decimal(38,6)").try_cast("bigint")
+    # A cast to fewer decimals rounds, so all that a double can hold are kept until the last one, which truncates.
+    as_number = v.try_cast("decimal(38,18)").try_cast("bigint")
     return (F.when(_is_number(v), as_number)
             .when(_is_string(v), decimal_text_to_long(v.cast("string"))))
 

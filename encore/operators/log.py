@@ -96,3 +96,19 @@ def shard_lag(log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"),
                  F.round(F.avg(lag_s), 3).cast("double").alias("mean_lag_s"),
                  (F.max(lag_us) / 1_000_000).alias("max_lag_s")))
+
+
+def shard_lag_percentiles(log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per shard and hour of arrival: accepted records with a parsed event
+    time, and the median and 95th percentile of their delay in milliseconds.
+
+    Both are delays that occur. Each task sends a summary per group, which
+    keeps their ranks within 1/10,000 of the group's records, so groups of
+    fewer records are exact.
+    """
+    events = decoded_events(log).where(F.col("event_time").isNotNull())
+    lag = ((F.unix_micros("arrival_time") - F.unix_micros("event_time")) / 1000).alias("lag_ms")
+    hour = bucket_start(F.col("arrival_time"), bucket_seconds).alias("hour_start")
+    found = events.select("shard", hour, lag).groupBy("shard", "hour_start").agg(
+        F.count(F.lit(1)).alias("records"), F.percentile_approx("lag_ms", [0.5, 0.95], 10_000).alias("p"))
+    return found.select("shard", "hour_start", "records", F.col("p")[0].alias("p50_ms"), F.col("p")[1].alias("p95_ms"))

@@ -182,13 +182,13 @@ def trending_from_table(table: DataFrame, as_of=None, window: str | timedelta =
     ``effective_time`` and is partitioned by its UTC date (``event_date``).
 
     The default ``as_of`` is the largest effective time within the latest
-    date partition. The window then keeps only the dates it overlaps
+    date partition that has any. The window then keeps only the dates it overlaps
     (partition pruning, also with the default ``as_of``, which Spark
     evaluates before listing partitions) and pushes its time bounds into
     the Parquet scan, so the cost follows the window, not the history.
     """
     if as_of is None:
-        last_day = table.agg(F.max("event_date")).scalar()
+        last_day = table.where(F.col("effective_time").isNotNull()).agg(F.max("event_date")).scalar()
         bound = table.where(F.col("event_date") == last_day).agg(F.max("effective_time")).scalar()
     else:
         bound = resolve_as_of(table, as_of)

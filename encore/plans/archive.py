@@ -103,7 +103,7 @@ def sink_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return au.sink_reconcile(items, lake_event_ids(_objects(spark, folder)))
 
 
-_NUM = "CASE WHEN json_type(json_extract(body, '$.{k}')) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN try_cast(trunc(try_cast(json_extract_string(body, '$.{k}') AS DECIMAL(38,6))) AS BIGINT) WHEN json_type(json_extract(body, '$.{k}')) = 'VARCHAR' AND regexp_full_match(json_extract_string(body, '$.{k}'), '[+-]?\\d+(\\.\\d+)?') THEN try_cast(regexp_extract(json_extract_string(body, '$.{k}'), '^([+-]?\\d+)', 1) AS BIGINT) END"
+_NUM = "CASE WHEN json_type(json_extract(body, '$.{k}')) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN try_cast(trunc(try_cast(json_extract_string(body, '$.{k}') AS DECIMAL(38,18))) AS BIGINT) WHEN json_type(json_extract(body, '$.{k}')) = 'VARCHAR' AND regexp_full_match(json_extract_string(body, '$.{k}'), '[+-]?\\d+(\\.\\d+)?') THEN try_cast(regexp_extract(json_extract_string(body, '$.{k}'), '^([+-]?\\d+)', 1) AS BIGINT) END"
 _STR = "CASE WHEN json_type(json_extract(body, '$.{k}')) = 'VARCHAR' THEN json_extract_string(body, '$.{k}') END"
 
 LAKE_TOP_ARTISTS_SQL = f"""

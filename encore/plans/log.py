@@ -63,6 +63,11 @@ def shard_lag(spark: SparkSession, folder: str) -> DataFrame:
     return lg.shard_lag(_log(spark, folder))
 
 
+def shard_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 95th percentile of that delay, per shard and hour."""
+    return lg.shard_lag_percentiles(_log(spark, folder))
+
+
 def unnest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ing.unnest_deliveries(_deliveries(spark, folder))
 
@@ -88,7 +93,7 @@ def _json_long_sql(t: str, key: str) -> str:
     v = f"json_extract({t}, '$.{key}')"
     s = f"json_extract_string({t}, '$.{key}')"
     return (f"CASE WHEN json_type({v}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
-            f"THEN try_cast(trunc(try_cast({s} AS DECIMAL(38,6))) AS BIGINT) "
+            f"THEN try_cast(trunc(try_cast({s} AS DECIMAL(38,18))) AS BIGINT) "
             f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match({s}, '[+-]?\\d+(\\.\\d+)?') "
             f"THEN try_cast(regexp_extract({s}, '^([+-]?\\d+)', 1) AS BIGINT) END")
 

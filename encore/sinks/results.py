@@ -25,7 +25,7 @@ def read_result(spark: SparkSession, path: str, key: str = "artist", k: int = 10
     """Top ``k`` rows of a saved leaderboard folder.
 
     Reads every ``*.csv`` part file, skips lines without exactly two fields
-    or with a non-integer count, and sorts again, since a part file holds
+    or without an integer count, and sorts again, since a part file holds
     only a slice of the board. Fails when the folder has no CSV file.
     """
     df = (spark.read.schema(f"`{key}` STRING, listen_count BIGINT")
@@ -34,5 +34,6 @@ def read_result(spark: SparkSession, path: str, key: str = "artist", k: int = 10
           .csv(path))
     if not df.inputFiles():
         raise FileNotFoundError(f"no CSV file under {path}")
+    df = df.where(F.col("listen_count").isNotNull())
     order = [F.col("listen_count").desc(), F.col(key).asc_nulls_last()]
     return top_k(df, order, k).select(F.col("rank").cast("int").alias("rank"), key, "listen_count")

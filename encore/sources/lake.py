@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.records import json_double, json_long, json_number, json_string
+from encore.functions.records import LONGEST_NUMBER, json_double, json_long, json_number, json_string
 from encore.functions.times import parse_iso
 
 _LAKE_FIELDS = ["event_id", "timestamp", "processed_at", "artist", "track", "album", "country",
@@ -19,8 +19,11 @@ def lake_events(objects: DataFrame, key_col: str = "object_key", body_col: str =
     """Typed events from archived objects. Text fields are JSON strings
     as-is; counters are numbers or decimal strings truncated; latency is a
     number; absent keys give null. ``path_date`` is the date in the key."""
-    v = F.from_json(F.col(body_col), _LAKE_SCHEMA)
-    key = F.col(key_col)
+    # Parsed once per object: the optimizer copies no expression through the
+    # one-element explode, so every field reads the same parsed value.
+    objects = objects.select(F.col(key_col).alias("_key"), F.explode(F.array(
+        F.from_json(F.col(body_col), _LAKE_SCHEMA, {"maxNumLen": LONGEST_NUMBER}))).alias("_body"))
+    v, key = F.col("_body"), F.col("_key")
     path_date = F.concat_ws("-", *[F.regexp_extract(key, KEY_DATE, i) for i in (1, 2, 3)])
     ts = json_string(v["timestamp"])
     pa = json_string(v["processed_at"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.schemas import TABLE_SCHEMAS
@@ -20,11 +21,21 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a stream with its fixed schema.
 
-    The file source watches the folder and picks up ``<name>.parquet`` and
-    any later ``<name>*.parquet`` files landed beside it.
+    The file source watches ``<name>.parquet``, a file or a folder of part
+    files, and any later ``<name>*.parquet`` landed beside it.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder that a job writes later on: no rows if it does not
+    exist yet. Any other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

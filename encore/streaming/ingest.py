@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from encore.functions.records import STATUS_OK, latency_ms, stable_event_id, typed_events
 from encore.functions.times import utc_date
 from encore.operators.ingest import EVENT_COLUMNS, decode_records, unnest_deliveries
-from encore.sources.tables import read_table_stream
+from encore.sources.tables import read_if_written, read_table_stream
 
 EMPTY_DELIVERY = "empty_delivery"
+POSITIONS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,12 +33,13 @@ class IngestSinks:
     rejects: str
     report: str
     checkpoint: str
+    positions: str  # log positions stored so far
 
     @classmethod
     def under(cls, root: str) -> "IngestSinks":
         return cls(table=f"{root}/event_table", lake=f"{root}/event_lake",
                    rejects=f"{root}/rejects", report=f"{root}/report",
-                   checkpoint=f"{root}/checkpoint")
+                   checkpoint=f"{root}/checkpoint", positions=f"{root}/positions")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, fmt: str, *cols: str, rebalance: bool = True) -> None:
@@ -63,32 +65,43 @@ def archive_lines(events: DataFrame) -> DataFrame:
 def batch_writer(sinks: IngestSinks,
                  between_writes: Callable[[int], None] | None = None):
     """The ``foreachBatch`` function: events, archive, quarantine, report.
+    Of records delivered more than once, each log position is stored once.
 
     ``between_writes`` runs after the table write and before the archive
     write, for monitoring; if it raises, the batch fails and is replayed
     on restart.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch, events = batch.persist(), None
         try:
             bid = F.lit(batch_id).cast("bigint").alias("batch_id")
-            events = batch.where(F.col("status") == STATUS_OK).select(*EVENT_COLUMNS)
+            if "event_source_id" in batch.columns:  # delivered, perhaps again
+                events = _new_positions(batch, batch_id, sinks.positions).select(*EVENT_COLUMNS).persist()
+            else:
+                events = batch.where(F.col("status") == STATUS_OK).select(*EVENT_COLUMNS)
             table_rows = events.select("*", utc_date(F.col("processed_at")).alias("event_date"), bid)
             _overwrite_partitions(table_rows, sinks.table, "parquet", "event_date", "batch_id")
             if between_writes is not None:
                 between_writes(batch_id)
             lake_rows = archive_lines(events).select("*", bid)
             _overwrite_partitions(lake_rows, sinks.lake, "text", "year", "month", "day", "batch_id")
+            if "event_source_id" in batch.columns:
+                block = F.floor(F.col("seq") / POSITIONS_PER_BLOCK).cast("bigint").alias("block")
+                _overwrite_partitions(events.select("seq", "shard", block, bid), sinks.positions,
+                                      "parquet", "shard", "block", "batch_id")
             rejected = batch.where(~F.col("status").isin(STATUS_OK, EMPTY_DELIVERY))
             reject_rows = rejected.select("shard", "seq", "arrival_time", "key",
                                           F.col("status").alias("reason"), "data", bid)
             _overwrite_partitions(reject_rows, sinks.rejects, "parquet", "batch_id", rebalance=False)
             outcome = F.when(F.col("status") == STATUS_OK, F.lit("stored")).otherwise(F.col("status"))
-            report = (batch.groupBy(outcome.alias("outcome"))
-                      .agg(F.count(F.lit(1)).alias("records")).select("*", bid))
+            report = (batch.where(F.col("status") != STATUS_OK).select(outcome.alias("outcome"))
+                      .unionByName(events.select(F.lit("stored").alias("outcome")))
+                      .groupBy("outcome").agg(F.count(F.lit(1)).alias("records")).select("*", bid))
             _overwrite_partitions(report.coalesce(1), sinks.report, "parquet", "batch_id", rebalance=False)
         finally:
             batch.unpersist()
+            if events is not None:
+                events.unpersist()
     return write
 
 
@@ -102,23 +115,17 @@ def _enriched(decoded: DataFrame) -> DataFrame:
             .withColumn("latency_ms", latency_ms(F.col("processed_at"), F.col("_sent_exact"))))
 
 
-def log_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+def log_records_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The sharded log as a stream, decoded and stamped with the batch time."""
-    log = read_table_stream(spark, folder, "stream_log")
+    log = read_table_stream(spark, folder, "stream_log", max_files_per_trigger)
     decoded = decode_records(log).withColumn("processed_at", F.current_timestamp())
     return _enriched(decoded)
 
 
-def delivery_records_stream(spark: SparkSession, folder: str,
-                            dedupe_horizon: str = "24 hours") -> DataFrame:
-    """Delivered records as a stream. A log position (``eventID``) stored
-    once is not stored again when a retry delivers it within
-    ``dedupe_horizon`` of ``received_at``; the state for that is bounded by
-    the same horizon. An accepted record whose delivery started more than
-    the horizon before the newest one seen is treated as late and not
-    stored, so the horizon should exceed the longest retry delay. Rejected
-    copies all reach the quarantine."""
-    deliveries = read_table_stream(spark, folder, "deliveries")
+def delivery_records_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered records as a stream, retries included: ``batch_writer``
+    stores each log position once. Rejected copies all reach the quarantine."""
+    deliveries = read_table_stream(spark, folder, "deliveries", max_files_per_trigger)
     empty = (deliveries.where(F.coalesce(F.size("Records"), F.lit(0)) <= 0)
              .select(F.lit(None).cast("int").alias("shard"), F.lit(None).cast("bigint").alias("seq"),
                      F.lit(None).cast("timestamp").alias("arrival_time"),
@@ -132,12 +139,28 @@ def delivery_records_stream(spark: SparkSession, folder: str,
     stamped = decoded.withColumn(
         "processed_at", F.greatest(F.current_timestamp(), F.col("received_at")))
     enriched = _enriched(stamped)
-    accepted = (enriched.where(F.col("status") == STATUS_OK)
-                .withWatermark("received_at", dedupe_horizon)
-                .dropDuplicatesWithinWatermark(["event_source_id"]))
-    rejected = enriched.where(F.col("status") != STATUS_OK)
     empty_rows = _enriched(empty.withColumn("processed_at", F.current_timestamp()))
-    return accepted.unionByName(rejected).unionByName(empty_rows)
+    return enriched.unionByName(empty_rows)
+
+
+def _new_positions(batch: DataFrame, batch_id: int, index: str) -> DataFrame:
+    """Accepted rows of log positions that no earlier batch stored, one per
+    position: the copy delivered first.
+
+    ``index`` holds the stored positions by shard and block of sequence
+    numbers. Only the blocks that the batch touches are read, so the cost
+    does not grow with the history, and a position is recognised however
+    late it is delivered again. What the same batch stored before a restart
+    is ignored, so a replay stores the same rows.
+    """
+    accepted = batch.where(F.col("status") == STATUS_OK)
+    first = (accepted.groupBy("shard", "seq")
+             .agg(F.min_by(F.struct(*accepted.columns), F.struct("received_at", "processed_at")).alias("r")).select("r.*"))
+    block = F.floor(F.col("seq") / POSITIONS_PER_BLOCK).cast("bigint")
+    touched = accepted.select("shard", block.alias("block")).distinct()
+    stored = (read_if_written(accepted.sparkSession, index, "seq BIGINT, shard INT, block BIGINT, batch_id BIGINT")
+              .where(F.col("batch_id") != batch_id).join(touched, ["shard", "block"], "left_semi"))
+    return first.join(stored, ["shard", "seq"], "left_anti")
 
 
 def run_ingest(records: DataFrame, sinks: IngestSinks, available_now: bool = True,

@@ -27,26 +27,27 @@ def snapshot_events(snapshots: DataFrame, limit: int = 10, zone: str = DUBLIN) -
         digits_to_long(F.col("e.playcount")).alias("playcount"))
 
 
-def published_stream(spark: SparkSession, folder: str, duplicate_horizon: str = "6 hours",
-                     limit: int = 10) -> DataFrame:
+def published_stream(spark: SparkSession, folder: str, limit: int = 10,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """New snapshots as published records. A response landed twice (same
-    ``snapshot_id``) within ``duplicate_horizon`` of its poll time is
-    published once; the dedup state is bounded by that horizon."""
-    snapshots = (read_table_stream(spark, folder, "chart_snapshots")
-                 .withWatermark("fetched_at", duplicate_horizon)
-                 .dropDuplicatesWithinWatermark(["snapshot_id"]))
+    ``snapshot_id``) is published once, however late either copy arrives.
+    The state for that is one number per poll, about a million a year at a
+    poll every 30 seconds."""
+    snapshots = (read_table_stream(spark, folder, "chart_snapshots", max_files_per_trigger)
+                 .dropDuplicates(["snapshot_id"]))
     return publish_records(snapshot_events(snapshots, limit), F.current_timestamp())
 
 
 def run_publisher(records: DataFrame, out: str, checkpoint: str, shards: int = 4,
                   available_now: bool = True, interval: str = "30 seconds"):
     """Write each batch as a log partitioned by shard, where the shard is a
-    hash of the key, so all records of one artist land in one shard. Each
+    hash of the key, so all records of one artist land in one shard; a
+    crowded shard is written as several files. Each
     batch overwrites its own folder, so a replay republishes nothing."""
     def write(batch: DataFrame, batch_id: int) -> None:
         shard = F.pmod(F.hash(F.col("key")), F.lit(shards)).alias("shard")
         (batch.select(*PUBLISHED_COLUMNS, shard, F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .repartition(shards, "shard")
+         .hint("rebalance", "shard")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "shard").parquet(out))
 

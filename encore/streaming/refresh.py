@@ -28,6 +28,7 @@ from encore.operators.ingest import EVENT_COLUMNS
 from encore.operators.ranking import top_k, top_k_per_group
 from encore.operators.telemetry import one_row
 from encore.sources.listens import listens_table
+from encore.sources.tables import read_if_written
 from encore.streaming.ingest import log_records_stream
 
 LATEST_SCHEMA = ("rank INT, shard INT, seq BIGINT, event_time TIMESTAMP, artist STRING, track STRING, "
@@ -64,10 +65,7 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
         return f"{views}/{name}"
 
     def previous(name: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(view(name))
-        except Exception:  # the first refresh has no earlier view
-            return spark.createDataFrame([], schema)
+        return read_if_written(spark, view(name), schema)
 
     board_sections(listens_table(spark, folder)).write.mode("overwrite").parquet(view("batch_boards"))
 
@@ -77,16 +75,12 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(events_path))
-        stored = spark.read.parquet(events_path)
+        stored = spark.read.schema(events.schema).parquet(events_path)
         new = stored.where(F.col("batch_id") == batch_id)
 
         # Running state (latest processing instant, latency sums), one row per
         # batch: a replayed batch starts again from the state of the batch before.
-        try:
-            before = (spark.read.parquet(f"{views}/state").where(F.col("batch_id") < batch_id)
-                      .orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id"))
-        except Exception:  # the first refresh has no earlier state
-            before = spark.createDataFrame([], STATE_SCHEMA)
+        before = read_if_written(spark, f"{views}/state/batch_id={batch_id - 1}", STATE_SCHEMA)
         state = before.unionByName(new.agg(
             F.max("processed_at").alias("as_of"),
             F.sum(F.coalesce(F.col("latency_ms"), F.lit(0.0))).alias("latency_total"),
@@ -97,7 +91,7 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
         (state.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{views}/state"))
-        current = spark.read.parquet(f"{views}/state").where(F.col("batch_id") == batch_id).drop("batch_id")
+        current = spark.read.schema(STATE_SCHEMA).parquet(f"{views}/state/batch_id={batch_id}")
         as_of = current.first().as_of
 
         fields = ["shard", "seq", "event_time", "artist", "track", "listeners", "playcount"]

@@ -138,3 +138,47 @@ def test_incremental_refresh_equals_batch(spark, tables, scratch):
     snap = spark.read.parquet(f"{out}/views/dashboard_snapshot").first()
     assert snap.samples == accepted and len(snap.top_artists) == 10
     assert spark.read.parquet(f"{out}/refreshes").select("batch_id").distinct().count() == 2
+
+
+def _parts(spark, tables, name, order):
+    """Replace a table by a folder of two part files, sorted by a column."""
+    rows = spark.read.parquet(f"{tables}/{name}.parquet")
+    staged = f"{tables}/staged-{name}"
+    rows.repartitionByRange(2, order).write.parquet(staged)
+    os.remove(os.path.join(tables, f"{name}.parquet"))
+    return sorted(_files(staged))
+
+
+@pytest.mark.parametrize("name, order, run", [
+    ("deliveries", "received_at", streams.stream_ingest), ("chart_snapshots", "fetched_at", streams.chart_poll_publish),
+    ("event_items", "event_id", streams.telemetry_stream), ("stream_log", "seq", streams.log_ingest)])
+def test_a_table_may_be_a_folder_of_part_files(spark, tables, scratch, name, order, run):
+    want = run(spark, tables, root=f"{scratch}/file").count()
+    folder = os.path.join(tables, f"{name}.parquet")
+    parts = _parts(spark, tables, name, order)
+    os.makedirs(folder)
+    for p in parts:
+        shutil.copy(p, folder)
+    assert run(spark, tables, root=f"{scratch}/folder").count() == want > 0
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_each_position_is_stored_once_whatever_the_order(spark, tables, scratch, newest_first):
+    flat = ing.decode_records(ing.unnest_deliveries(spark.read.parquet(f"{tables}/deliveries.parquet")))
+    want = {(r.shard, r.seq) for r in flat.where("status = 'ok'").select("shard", "seq").distinct().collect()}
+    parts = _parts(spark, tables, "deliveries", "received_at")
+    parts += [parts[0]]  # the oldest deliveries once more, after all others
+    for n, part in enumerate(reversed(parts) if newest_first else parts):
+        shutil.copy(part, os.path.join(tables, f"deliveries-{n}.parquet"))
+        stored = streams.stream_ingest(spark, tables, root=f"{scratch}/out")
+    got = [(r.shard, r.seq) for r in stored.select("shard", "seq").collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert spark.read.text(f"{scratch}/out/event_lake").count() == len(want)
+
+
+def test_late_snapshots_are_published_and_a_restart_adds_nothing(spark, tables, scratch):
+    want = streams.chart_poll_publish(spark, tables, root=f"{scratch}/one").count()
+    for n, part in enumerate(reversed(_parts(spark, tables, "chart_snapshots", "fetched_at"))):
+        shutil.copy(part, os.path.join(tables, f"chart_snapshots-{n}.parquet"))
+        assert streams.chart_poll_publish(spark, tables, root=f"{scratch}/two").count() <= want
+    assert streams.chart_poll_publish(spark, tables, root=f"{scratch}/two").count() == want

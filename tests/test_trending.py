@@ -24,24 +24,25 @@ def _ago(minutes):
 
 @pytest.fixture
 def three_plays(spark):
-    # Made-up plays for the test: naive timestamps, no processed_at; two
-    # plays of song A within 5 minutes and one of song B 10 minutes back.
+    # Made-up plays for the test: naive timestamps, no processed_at; three
+    # plays of one song within 4 minutes and one of another 12 minutes back.
     return _items(spark, [
-        ("1", None, _ago(1), "Artist A", "Song A", "10"),
-        ("2", None, _ago(2), "Artist A", "Song A", "15"),
-        ("3", None, _ago(10), "Artist B", "Song B", "7"),
+        ("e1", None, _ago(0), "Mira Sol", "Tidal", "31"),
+        ("e2", None, _ago(3), "Mira Sol", "Tidal", "4"),
+        ("e3", None, _ago(4), "Mira Sol", "Tidal", "8"),
+        ("e4", None, _ago(12), "The Kilns", "Ember", "19"),
     ])
 
 
 def test_five_minute_window(spark, three_plays):
     rows = tr.trending_now(three_plays, as_of=AS_OF, window="5 minutes").collect()
     assert [(r.artist, r.track, r.play_count, r.window) for r in rows] == [
-        ("Artist A", "Song A", 25, "5_minutes")]
+        ("Mira Sol", "Tidal", 43, "5_minutes")]
 
 
 def test_fifteen_minute_window(spark, three_plays):
     rows = tr.trending_now(three_plays, as_of=AS_OF).collect()
-    assert [(r.rank, r.track, r.play_count) for r in rows] == [(1, "Song A", 25), (2, "Song B", 7)]
+    assert [(r.rank, r.track, r.play_count) for r in rows] == [(1, "Tidal", 43), (2, "Ember", 19)]
     assert rows[0].updated_at == "2026-08-03T00:00:00.000000+01:00"
 
 
