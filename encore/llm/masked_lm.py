@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import ensure_checkpoint_dir
+
 SIDE = 2  # words looked at on each side
 HIDDEN = 32
 OWN_CLASS = 96  # the most frequent words have a class of their own
@@ -61,9 +63,21 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The ``VOCABULARY`` most frequent words, and totals over all others by
-    the class that their ending gives them."""
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    """The most frequent words, ``VOCABULARY`` at most, and totals over all
+    others by the class that their ending gives them.
+
+    The words are cut off at a frequency, found from how many words have at
+    least each power of 2**(1/8), so that no task sends more than its share.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.withColumn("level", F.floor(8 * F.log2("n")).cast("int")).checkpoint()
+    least, words = 1 << 30, 0
+    for r in counts.groupBy("level").count().orderBy(F.desc("level")).collect():  # 8 * 63 rows at most
+        words += r["count"]
+        if words > VOCABULARY:
+            break
+        least = r["level"]
+    top = sorted(counts.where(F.col("level") >= least).collect(), key=lambda r: (-r["n"], r["word"]))
     endings = np.array([ending(r["word"]) for r in top], np.int64)
     n = np.array([r["n"] for r in top], float)
     classes = np.where(np.arange(len(top)) < OWN_CLASS, np.arange(len(top)), OWN_CLASS + endings)
