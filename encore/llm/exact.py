@@ -93,8 +93,11 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pieces = hashed.select(*key, "text", F.explode(F.sequence(F.lit(0), last)).alias("piece")).select(
         *key, "piece", F.substring("text", F.col("piece") * PIECE_CHARS + 1, F.lit(PIECE_CHARS)).alias("part"))
     clashes = (pieces.groupBy(*key, "piece").agg(F.count_distinct("part").alias("parts")).where("parts > 1")
-               .select(*key, F.lit(True).alias("clash")).distinct())
-    facts = facts.join(clashes, key, "left").withColumn("tie", F.when(F.col("clash"), F.col("text_sha256")).otherwise(""))
+               .select(*key, F.lit(True).alias("clash")).distinct().checkpoint())
+    if clashes.isEmpty():  # then no join keeps the groups from being counted within tasks first
+        facts = facts.withColumn("tie", F.lit(""))
+    else:
+        facts = facts.join(clashes, key, "left").withColumn("tie", F.when(F.col("clash"), F.col("text_sha256")).otherwise(""))
     groups = facts.groupBy(*key, "tie").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return facts.join(groups, [*key, "tie"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -19,7 +19,7 @@ LENGTH = 2_048
 END_ID = 1
 GROUP_DOCUMENTS = 8_192  # documents packed together, on average
 ROWS_AT_ONCE = 500
-CACHED_WORDS = 300_000  # per Python worker
+CACHED_WORDS = 200_000  # per Python worker
 CACHED_CHARS = 64  # longer words are rarely seen again
 # Runs of letters, with an apostrophe before them; digits; runs of other signs.
 UNITS = re.compile(r"'?[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
