@@ -165,7 +165,8 @@ def piece_ids(spark: SparkSession, text: Column, model: PieceModel) -> Column:
     def udf(texts: pd.Series) -> pd.Series:
         return pd.Series([encoder().encode(t or "") for t in texts], dtype=object)
 
-    return udf(text)
+    # Otherwise the optimizer encodes once more for what reads the ids, such as decoding.
+    return udf.asNondeterministic()(text)
 
 
 def text_of_ids(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
