@@ -16,7 +16,7 @@ from sentencepiece import sentencepiece_model_pb2 as formats
 
 BLANK = "▁"  # stands for a space in pieces
 UNKNOWN_PENALTY = 10.0
-CACHED_UNITS = 1_000_000  # per Python worker
+CACHED_UNITS = 300_000  # per Python worker
 CACHED_CHARS = 64
 
 
@@ -165,8 +165,7 @@ def piece_ids(spark: SparkSession, text: Column, model: PieceModel) -> Column:
     def udf(texts: pd.Series) -> pd.Series:
         return pd.Series([encoder().encode(t or "") for t in texts], dtype=object)
 
-    # Otherwise the optimizer encodes once more for what reads the ids, such as decoding.
-    return udf.asNondeterministic()(text)
+    return udf(text)
 
 
 def text_of_ids(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
@@ -182,6 +181,21 @@ def text_of_ids(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
     return udf(ids)
 
 
+def encoded_and_decoded(spark: SparkSession, text: Column, model: PieceModel) -> Column:
+    """``struct(ids, text)``: what ``piece_ids`` gives, and what
+    ``text_of_ids`` makes of it, from one pass and one Python worker."""
+    shared = spark.sparkContext.broadcast(model)
+    tools = _once(lambda: (PieceEncoder(shared.value), piece_bytes(shared.value)))
+
+    @F.pandas_udf("ids array<int>, text string")
+    def udf(texts: pd.Series) -> pd.DataFrame:
+        encoder, table = tools()
+        ids = [encoder.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [decoded(i, table, shared.value.prefix) for i in ids]})
+
+    return udf(text)
+
+
 def piece_bytes(model: PieceModel) -> list[bytes]:
     """What each id adds to a text, in UTF-8; control marks add nothing."""
     out = [p.replace(BLANK, " ").encode() if model.usable[k] else b"" for k, p in enumerate(model.pieces)]

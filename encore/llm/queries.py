@@ -101,5 +101,6 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them."""
     model = pieces.read_model(tokenizer_file(PIECE_MODEL))
-    encoded = read_table(spark, sf_dir, "documents").select("doc_id", pieces.piece_ids(spark, F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", pieces.text_of_ids(spark, F.col("ids"), model).alias("text"))
+    both = pieces.encoded_and_decoded(spark, F.col("text"), model)
+    return read_table(spark, sf_dir, "documents").select("doc_id", both.alias("b")).select(
+        "doc_id", F.size("b.ids").alias("n_ids"), "b.ids", "b.text")
