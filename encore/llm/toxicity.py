@@ -35,23 +35,26 @@ def passages(scores: np.ndarray, least: float) -> list[tuple[int, int, float]]:
     """Disjoint segments ``(start, end, sum)`` of ``scores`` that sum to more
     than ``least``: the largest one, then those on either side of it.
 
-    Each search is one scan: the largest difference between a running sum
-    and its minimum so far.
+    One scan finds them all. Each positive score opens a segment, with the
+    running sums before and after it. It takes in the segments back to the
+    nearest one that began at a lower sum, if it ends above that one. Each
+    segment remembers that neighbour, so no search visits a segment twice.
     """
-    found, open_ = [], [(0, len(scores))]
-    while open_:
-        start, end = open_.pop()
-        if start >= end:
-            continue
-        sums = np.concatenate([[0.0], np.cumsum(scores[start:end])])
-        rise = sums - np.minimum.accumulate(sums)
-        last = int(rise.argmax())
-        if rise[last] <= least:
-            continue
-        first = int(sums[:last + 1].argmin())
-        found.append((start + first, start + last, float(rise[last])))
-        open_ += [(start, start + first), (start + last, end)]
-    return sorted(found)
+    sums = np.concatenate([[0.0], np.cumsum(scores)])
+    positive = np.nonzero(scores > 0)[0]
+    found: list[tuple[float, float, int, int, int]] = []  # sums before and after, start, end, lower neighbour
+    for start, before, after in zip(positive.tolist(), sums[positive].tolist(), sums[positive + 1].tolist()):
+        end, lower = start + 1, len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][0] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][1] >= after:
+                break
+            before, _, start, _, following = found[lower]
+            del found[lower:]
+            lower = following
+        found.append((before, after, start, end, lower))
+    return [(start, end, after - before) for before, after, start, end, _ in found if after - before > least]
 
 
 def surprise(text: str, weights: dict[str, float], decay: float, rate: float) -> float:
