@@ -36,9 +36,8 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     """Learned from the labelled documents that are not held out."""
-    labels = read_table(spark, sf_dir, "labels").where("toxic IS NOT NULL").where(~held_out(F.col("doc_id")))
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity(docs.join(labels.select("doc_id", "toxic"), "doc_id"))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

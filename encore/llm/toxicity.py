@@ -12,10 +12,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import ensure_checkpoint_dir
+
 WORD = re.compile(r"\w+")
 PRIOR = 0.1  # weight of the prior, as a share of the texts
 SIGNIFICANT = 3.0  # standard errors by which a word's log-odds must differ from 0
-LABELLED_ROWS = 30_000  # labelled texts that a model is fitted on, at most
+LABELLED_ROWS = 30_000  # labels that a model is fitted on, at most
 LEXICON_WORDS = 50_000  # words that a model keeps, the most significant first
 DRIFT = 0.5  # what a word of no weight takes from a passage's score
 
@@ -97,24 +99,30 @@ def _texts_with(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "toxic": [c[1] for c in counts.values()]})
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``(text, toxic)`` rows; ``toxic`` is 0 or 1, and rows with a
-    null in either are left out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Learn from the texts of ``docs`` that ``labels`` marks: its column
+    ``toxic`` is 0 or 1, and rows with a null in it, the id or the text are
+    left out.
 
-    At most ``LABELLED_ROWS`` rows are used, drawn by a hash of the text, and
-    copies of a text count once, so that one wrong label can't make the words
+    About ``LABELLED_ROWS`` labels are used at most, drawn by a hash of the
+    id. They are few enough to be sent to every task, so only their texts
+    leave the tasks that read them. Copies of a text count once, with the
+    label that most of them have, so that one wrong label can't make the words
     of a much copied text look toxic. A word's weight is its log-odds of
     being in toxic rather than clean texts, under a Dirichlet prior spread
     like all texts together, if it is significant. A third of the texts is
     held back from the weights to fit the extreme-value distribution and the
     final score. Without texts of both kinds every score is 0.
     """
-    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).withColumn("draw", F.xxhash64("text"))
-    share = LABELLED_ROWS / max(1, rows.select("toxic").count())
+    ensure_checkpoint_dir(docs.sparkSession)
+    marks = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).where(
+        F.col("id").isNotNull() & F.col("toxic").isin(0, 1))
+    share = LABELLED_ROWS / max(1, marks.count())
     if share < 1:
-        rows = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = rows.dropDuplicates(["draw"])
+        marks = marks.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    rows = (texts.join(F.broadcast(marks), "id").groupBy(F.xxhash64("text").alias("draw"))
+            .agg(F.first("text").alias("text"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")).checkpoint())
     hold = F.pmod(F.shiftright("draw", 20), F.lit(3)) == 0
 
     counts = (rows.where(~hold).select("text", "toxic").mapInPandas(_texts_with, "word string, clean long, toxic long")
