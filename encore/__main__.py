@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from encore.plans import archive, charts, listens, log, serving, stored_events, streams, telemetry
+from encore.plans import archive, charts, history, listens, log, serving, stored_events, streams, telemetry
 from encore.session import build_session
 
 JOBS = {
@@ -18,6 +18,8 @@ JOBS = {
     "batch_leaderboards": listens.batch_leaderboards, "leaderboard_display": listens.leaderboard_display,
     "shared_titles": listens.shared_titles, "approx_top_artists": listens.approx_top_artists,
     "listens_per_day": listens.listens_per_day,
+    "listening_sessions": history.listening_sessions, "weekly_song_chart": history.weekly_song_chart,
+    "clean_listens": history.clean_listens, "song_chart_history": history.song_chart_history,
     "chart_entries": charts.chart_entries, "chart_events": charts.chart_events,
     "replay_log": log.replay_log, "decode_records": log.decode_records,
     "rejected_records": log.rejected_records, "enrich_events": log.enrich_events,

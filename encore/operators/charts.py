@@ -41,6 +41,18 @@ def chart_events(snapshots: DataFrame, limit: int = 10, zone: str = DUBLIN) -> D
                     "track", "artist", "listeners", "playcount")
 
 
+def song_chart_history(snapshots: DataFrame) -> DataFrame:
+    """Each song's record over all polls and chart positions. Playcounts are
+    running totals, so the plays gained are the largest less the smallest."""
+    entries = snapshots.select("snapshot_id", "fetched_at", F.posexplode("tracks.track").alias("pos", "e"))
+    plays = digits_to_long(F.col("e.playcount"))
+    return (entries.where(F.col("e").isNotNull())
+            .groupBy(F.col("e.artist.name").alias("artist"), F.col("e.name").alias("track"))
+            .agg(F.count_distinct("snapshot_id").alias("polls"), (F.min("pos") + 1).cast("int").alias("best_rank"),
+                 F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+                 (F.max(plays) - F.min(plays)).alias("plays_gained")))
+
+
 def encode_event(*cols: Column) -> Column:
     """JSON object text of the given columns, keeping null fields."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from encore.plans import archive, charts, listens, log, serving, stored_events, streams, telemetry
+from encore.plans import archive, charts, history, listens, log, serving, stored_events, streams, telemetry
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck_rows
 
@@ -59,6 +59,10 @@ CASES = [
     (serving.event_type_breakdown, serving.EVENT_TYPE_BREAKDOWN_SQL),
     (telemetry.artist_latency, telemetry.ARTIST_LATENCY_SQL),
     (telemetry.event_type_trends, telemetry.EVENT_TYPE_TRENDS_SQL),
+    (history.listening_sessions, history.LISTENING_SESSIONS_SQL),
+    (history.weekly_song_chart, history.WEEKLY_SONG_CHART_SQL),
+    (history.clean_listens, history.CLEAN_LISTENS_SQL),
+    (history.song_chart_history, history.SONG_CHART_HISTORY_SQL),
 ]
 
 
