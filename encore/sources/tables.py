@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from encore.schemas import TABLE_SCHEMAS
 
@@ -30,7 +31,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A Parquet folder that a job writes later on: no rows if it does not
     exist yet. Any other failure to read it is raised."""
     try:

@@ -5,10 +5,13 @@ Each refresh costs what the new batch costs, not what the history costs:
 - the batch-layer boards (top 10 per board from the listen history) are
   computed once when the job starts and reused;
 - ``latest_events`` merges the previous 20 with the 20 newest of the batch;
-- ``trending_now`` reads only the stored-event dates that overlap the
-  trailing window, through partition pruning on ``event_date``;
+- ``trending_now`` reads the events of the trailing window, which each
+  refresh keeps for the next one;
 - the latest instant and the latency summary are kept as running values.
 
+What one refresh keeps for the next lies in one of two folders in turn, so a
+replayed batch finds what the batch before it left, and nothing piles up.
+
 The stream's events are stamped with the batch time from the offset log, so
 a replayed batch rewrites the same rows and the same views.
 """
@@ -33,7 +36,7 @@ from encore.streaming.ingest import log_records_stream
 
 LATEST_SCHEMA = ("rank INT, shard INT, seq BIGINT, event_time TIMESTAMP, artist STRING, track STRING, "
                  "listeners BIGINT, playcount BIGINT")
-TRENDING_SCHEMA = "rank INT, artist STRING, track STRING, play_count BIGINT"
+RECENT_SCHEMA = "processed_at TIMESTAMP, artist STRING, track STRING, playcount BIGINT"
 STATE_SCHEMA = "as_of TIMESTAMP, latency_total DOUBLE, samples BIGINT"
 
 
@@ -67,6 +70,9 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
     def previous(name: str, schema: str) -> DataFrame:
         return read_if_written(spark, view(name), schema)
 
+    def kept(name: str, batch_id: int) -> str:
+        return f"{views}/{name}/{batch_id % 2}"
+
     board_sections(listens_table(spark, folder)).write.mode("overwrite").parquet(view("batch_boards"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -75,12 +81,11 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(events_path))
-        stored = spark.read.schema(events.schema).parquet(events_path)
-        new = stored.where(F.col("batch_id") == batch_id)
+        new = read_if_written(spark, f"{events_path}/event_date=*/batch_id={batch_id}",
+                              events.select(*EVENT_COLUMNS).schema)
 
-        # Running state (latest processing instant, latency sums), one row per
-        # batch: a replayed batch starts again from the state of the batch before.
-        before = read_if_written(spark, f"{views}/state/batch_id={batch_id - 1}", STATE_SCHEMA)
+        # Running state: latest processing instant and latency sums.
+        before = read_if_written(spark, kept("state", batch_id - 1), STATE_SCHEMA)
         state = before.unionByName(new.agg(
             F.max("processed_at").alias("as_of"),
             F.sum(F.coalesce(F.col("latency_ms"), F.lit(0.0))).alias("latency_total"),
@@ -88,10 +93,8 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
         state = state.agg(F.max("as_of").alias("as_of"),
                           F.coalesce(F.sum("latency_total"), F.lit(0.0)).alias("latency_total"),
                           F.coalesce(F.sum("samples"), F.lit(0)).cast("bigint").alias("samples"))
-        (state.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{views}/state"))
-        current = spark.read.schema(STATE_SCHEMA).parquet(f"{views}/state/batch_id={batch_id}")
+        state.coalesce(1).write.mode("overwrite").parquet(kept("state", batch_id))
+        current = spark.read.schema(STATE_SCHEMA).parquet(kept("state", batch_id))
         as_of = current.first().as_of
 
         fields = ["shard", "seq", "event_time", "artist", "track", "listeners", "playcount"]
@@ -100,19 +103,17 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
         _replace(spark, top_k(merged, _latest_order(), 20).select(
             F.col("rank").cast("int").alias("rank"), *fields), view("latest_events"))
 
-        if as_of is None:
-            trending = spark.createDataFrame([], TRENDING_SCHEMA)
-        else:
-            start = as_of - window
-            lo, hi = F.lit(start).cast("timestamp"), F.lit(as_of).cast("timestamp")
-            recent = (stored.where(F.col("event_date").between(utc_date(lo), utc_date(hi)))
-                      .where(F.col("processed_at").between(lo, hi)))
-            cleaned = recent.select(F.coalesce("artist", F.lit(tr.UNKNOWN)).alias("artist"),
-                                    F.coalesce("track", F.lit(tr.UNKNOWN)).alias("track"),
-                                    F.coalesce("playcount", F.lit(0)).alias("playcount"))
-            sums = cleaned.groupBy("artist", "track").agg(F.sum("playcount").cast("bigint").alias("play_count"))
-            trending = top_k(sums, tr.trending_order(), 5).select(
-                F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count")
+        start = F.lit(as_of - window if as_of else None).cast("timestamp")
+        recent = (read_if_written(spark, kept("recent", batch_id - 1), RECENT_SCHEMA)
+                  .unionByName(new.select("processed_at", "artist", "track", F.col("playcount").cast("bigint").alias("playcount")))
+                  .where(F.col("processed_at") >= start))
+        recent.write.mode("overwrite").parquet(kept("recent", batch_id))
+        cleaned = spark.read.schema(RECENT_SCHEMA).parquet(kept("recent", batch_id)).select(
+            F.coalesce("artist", F.lit(tr.UNKNOWN)).alias("artist"), F.coalesce("track", F.lit(tr.UNKNOWN)).alias("track"),
+            F.coalesce("playcount", F.lit(0)).alias("playcount"))
+        sums = cleaned.groupBy("artist", "track").agg(F.sum("playcount").cast("bigint").alias("play_count"))
+        trending = top_k(sums, tr.trending_order(), 5).select(
+            F.col("rank").cast("int").alias("rank"), "artist", "track", "play_count")
         _replace(spark, trending, view("trending_now"))
 
         latency = current.select(F.struct(

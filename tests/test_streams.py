@@ -138,6 +138,12 @@ def test_incremental_refresh_equals_batch(spark, tables, scratch):
     snap = spark.read.parquet(f"{out}/views/dashboard_snapshot").first()
     assert snap.samples == accepted and len(snap.top_artists) == 10
     assert spark.read.parquet(f"{out}/refreshes").select("batch_id").distinct().count() == 2
+    # Both batches lie within the window, so all accepted events count.
+    trend = [tuple(r) for r in spark.read.parquet(f"{out}/views/trending_now").orderBy("rank").collect()]
+    name = lambda c: F.coalesce(F.col(c), F.lit("Unknown"))
+    sums = (spark.read.parquet(f"{out}/events").groupBy(name("artist").alias("artist"), name("track").alias("track"))
+            .agg(F.sum(F.coalesce("playcount", F.lit(0))).alias("n")))
+    assert [r[1:] for r in trend] == [tuple(r) for r in sums.orderBy(F.desc("n"), "artist", "track").limit(5).collect()]
 
 
 def _parts(spark, tables, name, order):
