@@ -48,6 +48,17 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 8, seed: int =
     return centres
 
 
+def merged_cells(centres: np.ndarray, least: float) -> np.ndarray:
+    """The cell of each centre, numbered from 0. Centres within twice the
+    angle of a link share one, as a dense group has many centres and links
+    between the vectors of any two neighbouring ones."""
+    near, labels = 2 * max(least, 0.0) ** 2 - 1, np.arange(len(centres))
+    for at in range(0, len(centres), STRIP):
+        i, j = np.nonzero(centres[at:at + STRIP] @ centres.T >= near)
+        labels = merge_labels(labels, i + at, j)
+    return np.unique(labels, return_inverse=True)[1]
+
+
 def count_links(rows: np.ndarray, weights: np.ndarray, cells: np.ndarray, blocks: np.ndarray, pair: tuple[int, int, int],
                 least: float) -> tuple[np.ndarray, np.ndarray]:
     """Weight linked to each row within one pair of blocks of a cell, and
@@ -78,11 +89,13 @@ def vector_groups(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id
     the most common one, or holds a null or non-finite component links with
     nothing. Rows that repeat an id are compared like others.
 
-    Equal vectors are reduced to one with a weight. Each then joins the cells
-    of its ``CELLS_EACH`` most similar centres and is compared within them;
-    none below ``least`` is ever linked, and a pair is missed only if it
-    shares no cell. There are about as many cells as a cell has vectors, and
-    large cells are split into pairs of blocks, so no task holds a whole one.
+    Equal vectors are reduced to one with a weight. Each then joins the
+    ``CELLS_EACH`` cells with the most similar centres and is compared within
+    them; none below ``least`` is ever linked, and a pair is missed only if it
+    shares no cell. There are about as many centres as a centre has vectors.
+    Those close enough for links across share a cell, so that a dense group is
+    compared in full. Large cells are split into pairs of blocks, so no task
+    holds a whole one.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -99,13 +112,18 @@ def vector_groups(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id
     alone = every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not usable.any():
         return alone
-    centres = spark.sparkContext.broadcast(spherical_kmeans(sample[usable], cells))
-    each = min(CELLS_EACH, cells)
+    fitted = spherical_kmeans(sample[usable], cells)
+    cell = merged_cells(fitted, least)
+    order = np.argsort(cell, kind="stable")
+    first = np.unique(cell[order], return_index=True)[1]
+    centres = spark.sparkContext.broadcast(fitted[order])
+    each = min(CELLS_EACH, len(first))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, good = unit_rows(batch["v"], size)
-            near = np.argpartition(-(rows @ centres.value.T), each - 1, axis=1)[:, :each] if len(rows) else np.zeros((0, each))
+            alike = np.maximum.reduceat(rows @ centres.value.T, first, axis=1)
+            near = np.argpartition(-alike, each - 1, axis=1)[:, :each] if len(rows) else np.zeros((0, each))
             yield batch.assign(cells=list(near.astype(np.int64)))[good]
 
     placed = (distinct.mapInPandas(assign, "v array<float>, first long, weight long, cells array<long>")

@@ -63,6 +63,16 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch, block_rows):
     assert embeddings.vector_groups(table.where("vec_id < 0")).count() == 0
 
 
+def test_a_dense_group_keeps_its_links(spark):
+    draw = np.random.default_rng(14)
+    rows = np.concatenate([draw.normal(size=(1_000, 32)), draw.normal(size=32) + draw.normal(0, 0.2, (3_000, 32))]).astype(np.float32)
+    table = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = np.array([r.n_links for r in embeddings.vector_groups(table).orderBy("vec_id").collect()])
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() > 1_000_000
+
+
 def test_pipeline_stages_keep_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
