@@ -15,7 +15,10 @@ from encore.operators.ranking import top_k_per_group
 UNKNOWN = "und"
 EXCERPTS = 40  # labelled texts per language that a model is fitted on
 EXCERPT_CHARS = 500
-SYMBOLS = 64  # separator, the most frequent letters, any other letter
+DIGITS = 32  # symbols that spell the code points of all other letters
+SPELLED = 4  # digits of a spelled letter
+SYMBOLS = 64 + DIGITS  # separator, the most frequent letters, digits
+POINTS = 0x40000  # no letter has a code point from here on
 RUN = 256  # characters parsed in step with other runs
 BATCH_CHARS = 2_000_000
 
@@ -23,7 +26,7 @@ BATCH_CHARS = 2_000_000
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    symbols: np.ndarray  # symbol of each code point; the last entry is for all beyond
+    symbols: np.ndarray  # symbol of each code point, -1 for letters to be spelled; the last entry is for all beyond
     parsers: list[np.ndarray]  # per language: 2 * next state + whether a phrase ended
     costs: list[float]  # nats that naming one phrase takes
 
@@ -65,11 +68,16 @@ def parser_of(codes: list[int], symbols: int) -> np.ndarray:
 
 def _symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all texts, with runs of separators reduced to one, and the
-    number of symbols of each text."""
+    number of symbols of each text. No two letters get the same symbols."""
     lower = [f" {t.lower()}" for t in texts]
     points = np.frombuffer("".join(lower).encode("utf-32-le", "surrogatepass"), "<u4")
     codes = table[np.minimum(points, len(table) - 1)]
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lower])
+    if (codes < 0).any():
+        size = np.where(codes < 0, SPELLED, 1)
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        codes, points, owner = np.repeat(codes, size), np.repeat(points, size).astype(np.int64), np.repeat(owner, size)
+        codes = np.where(codes < 0, SYMBOLS - DIGITS + points // DIGITS ** place % DIGITS, codes)
     keep = (codes > 0) | np.concatenate([[True], codes[:-1] > 0])
     return codes[keep], np.bincount(owner[keep], minlength=len(texts))
 
@@ -145,9 +153,8 @@ def fit_language(labelled: DataFrame) -> LanguageModel:
     for r in drawn:
         texts.setdefault(r["lang"], []).append(r["text"])
     letters = Counter(c for ts in texts.values() for t in ts for c in t.lower() if c.isalpha())
-    table = np.array([(SYMBOLS - 1) * chr(c).isalpha() for c in range(0x3000)] + [SYMBOLS - 1], np.int64)
-    for k, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:SYMBOLS - 2], 1):
-        if ord(c) < len(table) - 1:
-            table[ord(c)] = k
+    table = np.array([-chr(c).isalpha() for c in range(POINTS)] + [0], np.int64)
+    for k, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:SYMBOLS - DIGITS - 1], 1):
+        table[ord(c)] = k
     codes = [_symbols([" ".join(ts)], table)[0].tolist() for ts in texts.values()]
     return LanguageModel(list(texts), table, [parser_of(c, SYMBOLS) for c in codes], [float(np.log(len(c) + 1)) for c in codes])
