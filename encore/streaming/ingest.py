@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.records import STATUS_OK, latency_ms, stable_event_id, typed_events
@@ -22,7 +22,7 @@ from encore.operators.ingest import EVENT_COLUMNS, decode_records, unnest_delive
 from encore.sources.tables import read_if_written, read_table_stream
 
 EMPTY_DELIVERY = "empty_delivery"
-POSITIONS_PER_BLOCK = 1_000_000
+POSITION_SCHEMA = "shard INT, seq BIGINT, arrival_date STRING, batch_id BIGINT"
 
 
 @dataclass(frozen=True)
@@ -76,19 +76,19 @@ def batch_writer(sinks: IngestSinks,
         try:
             bid = F.lit(batch_id).cast("bigint").alias("batch_id")
             if "event_source_id" in batch.columns:  # delivered, perhaps again
-                events = _new_positions(batch, batch_id, sinks.positions).select(*EVENT_COLUMNS).persist()
+                events = _new_positions(batch, batch_id, sinks.positions).persist()
+                positions = events.select("shard", "seq", _arrival_date().alias("arrival_date"), bid)
             else:
-                events = batch.where(F.col("status") == STATUS_OK).select(*EVENT_COLUMNS)
-            table_rows = events.select("*", utc_date(F.col("processed_at")).alias("event_date"), bid)
+                events = batch.where(F.col("status") == STATUS_OK)
+                positions = None
+            table_rows = events.select(*EVENT_COLUMNS, utc_date(F.col("processed_at")).alias("event_date"), bid)
             _overwrite_partitions(table_rows, sinks.table, "parquet", "event_date", "batch_id")
             if between_writes is not None:
                 between_writes(batch_id)
             lake_rows = archive_lines(events).select("*", bid)
             _overwrite_partitions(lake_rows, sinks.lake, "text", "year", "month", "day", "batch_id")
-            if "event_source_id" in batch.columns:
-                block = F.floor(F.col("seq") / POSITIONS_PER_BLOCK).cast("bigint").alias("block")
-                _overwrite_partitions(events.select("seq", "shard", block, bid), sinks.positions,
-                                      "parquet", "shard", "block", "batch_id")
+            if positions is not None:
+                _overwrite_partitions(positions, sinks.positions, "parquet", "arrival_date", "batch_id")
             rejected = batch.where(~F.col("status").isin(STATUS_OK, EMPTY_DELIVERY))
             reject_rows = rejected.select("shard", "seq", "arrival_time", "key",
                                           F.col("status").alias("reason"), "data", bid)
@@ -143,24 +143,28 @@ def delivery_records_stream(spark: SparkSession, folder: str, max_files_per_trig
     return enriched.unionByName(empty_rows)
 
 
+def _arrival_date() -> Column:
+    """UTC date on which the log accepted a record, as text for a folder name."""
+    return F.coalesce(utc_date(F.col("arrival_time")).cast("string"), F.lit("unknown"))
+
+
 def _new_positions(batch: DataFrame, batch_id: int, index: str) -> DataFrame:
     """Accepted rows of log positions that no earlier batch stored, one per
     position: the copy delivered first.
 
-    ``index`` holds the stored positions by shard and block of sequence
-    numbers. Only the blocks that the batch touches are read, so the cost
-    does not grow with the history, and a position is recognised however
-    late it is delivered again. What the same batch stored before a restart
-    is ignored, so a replay stores the same rows.
+    ``index`` holds the stored positions by the date on which the log
+    accepted them. That instant belongs to the record, so all its deliveries
+    share it, however late they come. Only the folders of the batch's own
+    dates are listed and read, so the cost does not grow with the history.
+    What the same batch stored before a restart is ignored, so a replay
+    stores the same rows.
     """
     accepted = batch.where(F.col("status") == STATUS_OK)
     first = (accepted.groupBy("shard", "seq")
              .agg(F.min_by(F.struct(*accepted.columns), F.struct("received_at", "processed_at")).alias("r")).select("r.*"))
-    block = F.floor(F.col("seq") / POSITIONS_PER_BLOCK).cast("bigint")
-    touched = accepted.select("shard", block.alias("block")).distinct()
-    stored = (read_if_written(accepted.sparkSession, index, "seq BIGINT, shard INT, block BIGINT, batch_id BIGINT")
-              .where(F.col("batch_id") != batch_id).join(touched, ["shard", "block"], "left_semi"))
-    return first.join(stored, ["shard", "seq"], "left_anti")
+    dates = sorted(r[0] for r in accepted.select(_arrival_date()).distinct().collect())
+    stored = read_if_written(accepted.sparkSession, f"{index}/arrival_date={{{','.join(dates)}}}", POSITION_SCHEMA, base=index)
+    return first.join(stored.where(F.col("batch_id") != batch_id), ["shard", "seq"], "left_anti")
 
 
 def run_ingest(records: DataFrame, sinks: IngestSinks, available_now: bool = True,

@@ -188,3 +188,11 @@ def test_late_snapshots_are_published_and_a_restart_adds_nothing(spark, tables,
         shutil.copy(part, os.path.join(tables, f"chart_snapshots-{n}.parquet"))
         assert streams.chart_poll_publish(spark, tables, root=f"{scratch}/two").count() <= want
     assert streams.chart_poll_publish(spark, tables, root=f"{scratch}/two").count() == want
+
+
+def test_files_do_not_grow_with_the_number_of_events(spark, tables, scratch):
+    """Sequence numbers lie far apart; the stored positions still fill a few files a day."""
+    stored = streams.stream_ingest(spark, tables, root=f"{scratch}/out")
+    far = stored.select(F.count_distinct(F.floor(F.col("seq") / 1_000_000)).alias("n")).first().n
+    files = spark.read.parquet(f"{scratch}/out/positions").select(F.input_file_name()).distinct().count()
+    assert far > 100 and files <= 2 * 15
