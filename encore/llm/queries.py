@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import credentials, embeddings, exact, language, masked_lm, packing, pages, pieces, simhash, toxicity
+from encore.llm import (
+    audit, byte_pairs, credentials, embeddings, exact, language, masked_lm, packing, pages, pieces, simhash, toxicity,
+)
 from encore.sources.tables import read_table
 
 TOXIC_FROM = 0.3  # score from which a text counts as toxic
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -103,3 +106,23 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     both = pieces.encoded_and_decoded(spark, F.col("text"), model)
     return read_table(spark, sf_dir, "documents").select("doc_id", both.alias("b")).select(
         "doc_id", F.size("b.ids").alias("n_ids"), "b.ids", "b.text")
+
+
+def document_byte_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and the bytes they decode to, as
+    checksums."""
+    both = byte_pairs.encoded_bytes(spark, F.col("text"), byte_pairs.read_ranks(tokenizer_file(BYTE_RANKS)))
+    return read_table(spark, sf_dir, "documents").select("doc_id", both.alias("b")).select(
+        "doc_id", F.size("b.ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("b.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("b.bytes", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every
+    order: four text rules, and E for copies of a document with a smaller id."""
+    docs = read_table(spark, sf_dir, "documents")
+    facts = audit.with_repeated(docs.select("doc_id", "text", F.col("lang").alias("part"), *[
+        fails.alias(name) for name, fails in audit.text_filters(F.col("text")).items()]), "E")
+    labels = (read_table(spark, sf_dir, "labels").groupBy("doc_id")
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    return audit.filter_audit(facts.join(labels, "doc_id", "left"), list("ABCDE"))
