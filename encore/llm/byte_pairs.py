@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import cache
+from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -147,7 +147,7 @@ class ByteEncoder:
         return self.halves[token]
 
 
-@cache
+@lru_cache(maxsize=1)
 def _encoder(shared: Broadcast) -> ByteEncoder:
     """One encoder per Python worker, with what it has learned, for all its tasks."""
     return ByteEncoder(*shared.value)
