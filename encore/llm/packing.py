@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +48,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
+        if not text.isascii() and unassigned().search(text):  # newer letters, which only the tokenizer can tell
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         # A capital sigma has one lower case here, wherever it stands.
         words = UNITS.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
         if len(self.known) > CACHED_WORDS:
@@ -67,6 +72,21 @@ class WordEncoder:
             self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@cache
+def unassigned() -> re.Pattern:
+    """Characters that Python's Unicode tables don't know."""
+    points = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn"]
+    starts = [c for c, before in zip(points, [-1, *points]) if c != before + 1]
+    ends = [c for c, after in zip(points, [*points[1:], -1]) if c != after - 1]
+    return re.compile("[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(b))}" for a, b in zip(starts, ends)) + "]")
+
+
+@lru_cache(maxsize=1)
+def _encoder(shared: Broadcast) -> WordEncoder:
+    """One encoder per Python worker, with the words it has learned, for all its tasks."""
+    return WordEncoder(shared.value)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int = END_ID,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``length``.
@@ -81,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordEncoder(shared.value)
+        words = _encoder(shared)
         end, step = np.uint32(end_id).tobytes(), 4 * length
         for batch in batches:
             for first in range(0, len(batch), ROWS_AT_ONCE):
