@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -12,14 +13,15 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Contractions, letters, digits and other signs, each with a space before it, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PARTS = 300_000  # per Python worker
+ROWS_AT_ONCE = 500
+CACHED_PARTS = 200_000  # per Python worker
 CACHED_CHARS = 64  # longer parts are rarely seen again
-CACHED_PAIRS = 2_000_000
+CACHED_PAIRS = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -153,20 +155,24 @@ def _encoder(shared: Broadcast) -> ByteEncoder:
     return ByteEncoder(*shared.value)
 
 
-def encoded_bytes(spark: SparkSession, text: Column, tokens: list[bytes], split: str = SPLIT) -> Column:
-    """``struct(ids, bytes)``: the ids of each text, and the bytes they
+def encoded_bytes(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, ids, bytes)``: the ids of each text, and the bytes they
     decode to. A null or empty text has no ids and no bytes. Strings of
     special tokens in a text are ordinary text. Rows are read one by one, so
-    repeated ones get the same ids."""
-    shared = spark.sparkContext.broadcast((tokens, split))
+    repeated ones get the same ids. Results leave a task in small batches."""
+    shared = docs.sparkSession.sparkContext.broadcast((tokens, split))
 
-    @F.pandas_udf("ids array<int>, bytes binary")
-    def udf(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared)
-        ids = [encoder.encode(t or "") for t in texts]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "bytes": pd.Series([decoded(i, shared.value[0]) for i in ids], dtype=object)})
-
-    return udf(text)
+        for batch in batches:
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[first:first + ROWS_AT_ONCE]
+                ids = [encoder.encode(t or "") for t in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": pd.Series(ids, dtype=object),
+                                    "bytes": pd.Series([decoded(i, shared.value[0]) for i in ids], dtype=object)})
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInPandas(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, bytes binary")
 
 
 def decoded(ids: np.ndarray, tokens: list[bytes]) -> bytes:

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as formats
 
 BLANK = "▁"  # stands for a space in pieces
 UNKNOWN_PENALTY = 10.0
-CACHED_UNITS = 300_000  # per Python worker
+ROWS_AT_ONCE = 500
+CACHED_UNITS = 200_000  # per Python worker
 CACHED_CHARS = 64
+CACHED_PAIRS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -76,6 +80,8 @@ class PieceEncoder:
         units = self.unit.findall(BLANK + text if self.model.prefix and text else text)
         if len(self.known) > CACHED_UNITS:
             self.known.clear()
+        if len(self.neighbours) > CACHED_PAIRS:
+            self.neighbours.clear()
         out = []
         for unit in units:
             ids = self.known.get(unit)
@@ -156,14 +162,24 @@ class PieceEncoder:
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
 
+@lru_cache(maxsize=1)
+def _encoder(shared: Broadcast) -> PieceEncoder:
+    """One encoder per Python worker, with what it has learned, for all its tasks."""
+    return PieceEncoder(shared.value)
+
+
+@lru_cache(maxsize=1)
+def _table(shared: Broadcast) -> list[bytes]:
+    return piece_bytes(shared.value)
+
+
 def piece_ids(spark: SparkSession, text: Column, model: PieceModel) -> Column:
     """Ids of each text as an array; empty for a null or empty text."""
     shared = spark.sparkContext.broadcast(model)
-    encoder = _once(lambda: PieceEncoder(shared.value))
 
     @F.pandas_udf("array<int>")
     def udf(texts: pd.Series) -> pd.Series:
-        return pd.Series([encoder().encode(t or "") for t in texts], dtype=object)
+        return pd.Series([_encoder(shared).encode(t or "") for t in texts], dtype=object)
 
     return udf(text)
 
@@ -172,28 +188,31 @@ def text_of_ids(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
     """The text that ids stand for. It equals the encoded text, except that
     a null became an empty text and a U+2581 a space."""
     shared = spark.sparkContext.broadcast(model)
-    table = _once(lambda: piece_bytes(shared.value))
 
     @F.pandas_udf("string")
     def udf(rows: pd.Series) -> pd.Series:
-        return pd.Series([decoded(r, table(), shared.value.prefix) for r in rows], dtype=object)
+        return pd.Series([decoded(r, _table(shared), shared.value.prefix) for r in rows], dtype=object)
 
     return udf(ids)
 
 
-def encoded_and_decoded(spark: SparkSession, text: Column, model: PieceModel) -> Column:
-    """``struct(ids, text)``: what ``piece_ids`` gives, and what
-    ``text_of_ids`` makes of it, from one pass and one Python worker."""
-    shared = spark.sparkContext.broadcast(model)
-    tools = _once(lambda: (PieceEncoder(shared.value), piece_bytes(shared.value)))
+def encoded_and_decoded(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, ids, text)``: what ``piece_ids`` gives, and what
+    ``text_of_ids`` makes of it, from one pass and one Python worker.
+    Results leave a task in small batches."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("ids array<int>, text string")
-    def udf(texts: pd.Series) -> pd.DataFrame:
-        encoder, table = tools()
-        ids = [encoder.encode(t or "") for t in texts]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [decoded(i, table, shared.value.prefix) for i in ids]})
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, table = _encoder(shared), _table(shared)
+        for batch in batches:
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[first:first + ROWS_AT_ONCE]
+                ids = [encoder.encode(t or "") for t in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": pd.Series(ids, dtype=object),
+                                    "text": [decoded(i, table, shared.value.prefix) for i in ids]})
 
-    return udf(text)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInPandas(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
 
 
 def piece_bytes(model: PieceModel) -> list[bytes]:
@@ -208,15 +227,3 @@ def piece_bytes(model: PieceModel) -> list[bytes]:
 def decoded(ids: np.ndarray | None, table: list[bytes], prefix: bool) -> str:
     raw = b"".join([table[k] for k in ids.tolist()]) if ids is not None else b""
     return raw[prefix and raw[:1] == b" ":].decode("utf-8", "replace")
-
-
-def _once(make: Callable) -> Callable:
-    """Make a value on its first use in a worker and keep it."""
-    made = []
-
-    def get():
-        if not made:
-            made.append(make())
-        return made[0]
-
-    return get

@@ -103,18 +103,17 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them."""
     model = pieces.read_model(tokenizer_file(PIECE_MODEL))
-    both = pieces.encoded_and_decoded(spark, F.col("text"), model)
-    return read_table(spark, sf_dir, "documents").select("doc_id", both.alias("b")).select(
-        "doc_id", F.size("b.ids").alias("n_ids"), "b.ids", "b.text")
+    return pieces.encoded_and_decoded(read_table(spark, sf_dir, "documents"), model).select(
+        "doc_id", F.size("ids").alias("n_ids"), "ids", "text")
 
 
 def document_byte_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the bytes they decode to, as
     checksums."""
-    both = byte_pairs.encoded_bytes(spark, F.col("text"), byte_pairs.read_ranks(tokenizer_file(BYTE_RANKS)))
-    return read_table(spark, sf_dir, "documents").select("doc_id", both.alias("b")).select(
-        "doc_id", F.size("b.ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("b.ids", " "), 256).alias("ids_sha256"),
-        F.sha2("b.bytes", 256).alias("decoded_sha256"))
+    tokens = byte_pairs.read_ranks(tokenizer_file(BYTE_RANKS))
+    return byte_pairs.encoded_bytes(read_table(spark, sf_dir, "documents"), tokens).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,14 +30,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     signs = ["ab", "aA 1.\n", "eéü日😀 \t", "the ing", "=-_ ", "".join(map(chr, range(32, 127)))]
     texts = ODD + ["".join(draw.choices(draw.choice(signs), k=draw.randint(1, 60))) for _ in range(3000)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    both = byte_pairs.encoded_bytes(spark, F.col("text"), byte_pairs.read_ranks(RANKS))
-    known = library()
-    rows = docs.select("doc_id", both.alias("b")).select("doc_id", "b.*").collect()
+    tokens, known = byte_pairs.read_ranks(RANKS), library()
+    rows = byte_pairs.encoded_bytes(docs, tokens).collect()
     assert len(rows) == len(texts)
     for r in rows:
         text = texts[r.doc_id] or ""
         assert r.ids == known.encode_ordinary(text) and bytes(r.bytes) == text.encode()
-    assert docs.limit(0).select(both).count() == 0
+    assert byte_pairs.encoded_bytes(docs.limit(0), tokens).count() == 0
 
 
 def test_merges_of_a_small_vocabulary_equal_the_library():
