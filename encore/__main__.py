@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from encore.plans import archive, charts, history, listens, log, serving, stored_events, streams, telemetry
+from encore.plans import archive, charts, history, listens, log, serving, similarity, stored_events, streams, telemetry
 from encore.session import build_session
 
 JOBS = {
@@ -20,13 +20,16 @@ JOBS = {
     "listens_per_day": listens.listens_per_day,
     "listening_sessions": history.listening_sessions, "weekly_song_chart": history.weekly_song_chart,
     "clean_listens": history.clean_listens, "song_chart_history": history.song_chart_history,
+    "similar_artists": similarity.similar_artists,
+    "artist_recommendations": similarity.artist_recommendations,
+    "recommendation_hits": similarity.recommendation_hits,
     "chart_entries": charts.chart_entries, "chart_events": charts.chart_events,
     "replay_log": log.replay_log, "decode_records": log.decode_records,
     "rejected_records": log.rejected_records, "enrich_events": log.enrich_events,
     "shard_heads": log.shard_heads, "latest_events": log.latest_events,
     "latest_events_by_shard_heads": log.latest_events_by_shard_heads,
     "unnest_deliveries": log.unnest_deliveries, "ingest_report": log.ingest_report,
-    "shard_lag": log.shard_lag,
+    "shard_lag": log.shard_lag, "shard_lag_percentiles": log.shard_lag_percentiles,
     "event_table_load": archive.event_table_load, "event_lake_archive": archive.event_lake_archive,
     "read_event_lake": archive.read_event_lake, "lake_top_artists": archive.lake_top_artists,
     "sink_reconcile": archive.sink_reconcile, "sql_over_sinks": archive.sql_over_sinks,
@@ -49,7 +52,7 @@ JOBS = {
     "serving_artist_merge": serving.serving_artist_merge, "event_feed": serving.event_feed,
     "redelivered_items": serving.redelivered_items, "event_type_breakdown": serving.event_type_breakdown,
     "log_ingest": streams.log_ingest, "stream_ingest": streams.stream_ingest,
-    "chart_poll_publish": streams.chart_poll_publish,
+    "chart_poll_publish": streams.chart_poll_publish, "chart_moves_stream": streams.chart_moves_stream,
     "trending_windows_stream": streams.trending_windows_stream,
     "telemetry_stream": streams.telemetry_stream, "refresh_views": streams.refresh_views,
 }

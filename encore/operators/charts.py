@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.times import DUBLIN, epoch_seconds, local_iso
+from encore.functions.times import DUBLIN, epoch_seconds, local_iso, utc_date
 from encore.functions.values import digits_to_long
 
 WIRE_KEYS = ["timestamp", "track", "artist", "listeners", "playcount", "sent_time"]
@@ -68,3 +68,47 @@ def publish_records(events: DataFrame, sent_at: Column) -> DataFrame:
         "snapshot_id", "rank", F.col("artist").alias("key"), "timestamp", "track", "artist",
         "listeners", "playcount", "sent_time",
         encode_event(*[F.col(k) for k in WIRE_KEYS]).alias("data"))
+
+
+def poll_songs(snapshots: DataFrame, limit: int = 10) -> DataFrame:
+    """``(snapshot_id, fetched_at, songs)`` per poll that lists a song:
+    (artist, track, rank) of each among the first ``limit`` positions. A song
+    listed twice has its better rank; a null entry only takes up a place."""
+    entries = snapshots.select("snapshot_id", "fetched_at", F.posexplode(F.slice("tracks.track", 1, limit)).alias("pos", "e"))
+    return (entries.where(F.col("e").isNotNull())
+            .groupBy("snapshot_id", "fetched_at", F.col("e.artist.name").alias("artist"), F.col("e.name").alias("track"))
+            .agg((F.min("pos") + 1).cast("int").alias("rank"))
+            .groupBy("snapshot_id", "fetched_at").agg(F.collect_list(F.struct("artist", "track", "rank")).alias("songs")))
+
+
+def with_previous(polls: DataFrame) -> DataFrame:
+    """``polls`` with ``previous``, the whole row before each by ``fetched_at``,
+    then ``snapshot_id``. Polls are ordered within their UTC days; only the
+    last one of each day is then matched with the next day."""
+    row, order = F.struct(*polls.columns), ["fetched_at", "snapshot_id"]
+    dated = polls.select("*", row.alias("_row"), utc_date(F.col("fetched_at")).alias("_day"))
+    last = dated.groupBy("_day").agg(F.max_by("_row", F.struct(*order)).alias("_last"))
+    before = last.select("_day", F.lag("_last").over(Window.orderBy("_day")).alias("_before"))  # a row per day
+    return (dated.withColumn("_previous", F.lag("_row").over(Window.partitionBy("_day").orderBy(*order)))
+            .join(before, "_day").select(*polls.columns, F.coalesce("_previous", "_before").alias("previous")))
+
+
+def song_moves(songs: Column, before: Column) -> Column:
+    """The songs whose rank differs between two lists, as an array of
+    (artist, track, move, rank, previous_rank)."""
+    same = lambda a, b: a["artist"].eqNullSafe(b["artist"]) & a["track"].eqNullSafe(b["track"])
+    rank_in = lambda songs_, s: F.filter(songs_, lambda o: same(o, s))
+    none = F.lit(None).cast("int")
+
+    def moved(s: Column) -> Column:
+        old = F.get(rank_in(before, s), F.lit(0))["rank"]
+        move = F.when(old.isNull(), "new").when(s["rank"] < old, "up").when(s["rank"] > old, "down")
+        return F.struct(s["artist"].alias("artist"), s["track"].alias("track"), move.alias("move"),
+                        s["rank"].alias("rank"), old.alias("previous_rank"))
+
+    def left(s: Column) -> Column:
+        return F.struct(s["artist"].alias("artist"), s["track"].alias("track"), F.lit("out").alias("move"),
+                        none.alias("rank"), s["rank"].alias("previous_rank"))
+
+    gone = F.filter(before, lambda s: F.size(rank_in(songs, s)) == 0)
+    return F.concat(F.filter(F.transform(songs, moved), lambda m: m["move"].isNotNull()), F.transform(gone, left))

@@ -11,6 +11,7 @@ from encore.plans import stored_events as se
 from encore.plans import telemetry as tm
 from encore.session import scratch_path
 from encore.streaming import ingest as si
+from encore.streaming import moves as mv
 from encore.streaming import producer as pr
 from encore.streaming import refresh as rf
 from encore.streaming import windows as wn
@@ -59,6 +60,13 @@ def chart_poll_publish(spark: SparkSession, folder: str, root: str | None = None
     return spark.read.parquet(f"{root}/log").select(*pr.PUBLISHED_COLUMNS)
 
 
+def chart_moves_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Songs that enter, leave, climb or fall from one poll to the next."""
+    root = root or scratch_path(spark, "chart_moves")
+    _finish(mv.run_moves(spark, folder, root))
+    return mv.read_moves(spark, root)
+
+
 def refresh_views(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One refresh pass over the log as it stands; returns the refresh
     record: each view's row count and the instant it reflects, per batch."""
@@ -95,3 +103,25 @@ SELECT window_start, window_end, rank, artist, track, play_count FROM r WHERE ra
 
 
 TELEMETRY_STREAM_SQL, TRENDING_WINDOWS_STREAM_SQL = _closed_window_sql()
+
+CHART_MOVES_SQL = """
+WITH e AS (
+  SELECT DISTINCT snapshot_id, fetched_at, unnest(tracks.track[1:10]) AS e, generate_subscripts(tracks.track[1:10], 1) AS position
+  FROM chart_snapshots
+), s AS (
+  SELECT snapshot_id, fetched_at, e.artist.name AS artist, e.name AS track, CAST(min(position) AS INTEGER) AS rank
+  FROM e WHERE e IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT snapshot_id, fetched_at, row_number() OVER (ORDER BY fetched_at, snapshot_id) AS n
+  FROM (SELECT DISTINCT snapshot_id, fetched_at FROM s)
+), o AS (
+  SELECT n, artist, track, rank FROM s JOIN p USING (snapshot_id)
+), d AS (
+  SELECT coalesce(a.n, b.n + 1) AS n, coalesce(a.artist, b.artist) AS artist, coalesce(a.track, b.track) AS track,
+         CASE WHEN b.n IS NULL THEN 'new' WHEN a.n IS NULL THEN 'out' WHEN a.rank < b.rank THEN 'up' ELSE 'down' END AS move,
+         a.rank, b.rank AS previous_rank
+  FROM o AS a FULL JOIN o AS b ON a.n = b.n + 1 AND a.artist IS NOT DISTINCT FROM b.artist AND a.track IS NOT DISTINCT FROM b.track
+  WHERE a.rank IS DISTINCT FROM b.rank
+)
+SELECT snapshot_id, fetched_at, artist, track, move, rank, previous_rank FROM d JOIN p USING (n) WHERE n > 1
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.records import LONGEST_NUMBER, json_double, json_long, json_number, json_string
@@ -15,6 +15,12 @@ _LAKE_SCHEMA = ", ".join(f"`{k}` VARIANT" for k in _LAKE_FIELDS)
 KEY_DATE = r"(\d{4})/(\d{2})/(\d{2})/[^/]*$"
 
 
+def key_date(key: Column) -> Column:
+    """The date in an object key, or null if there is no valid one."""
+    text = F.concat_ws("-", *[F.regexp_extract(key, KEY_DATE, i) for i in (1, 2, 3)])
+    return F.when(key.rlike(KEY_DATE), text.try_cast("date"))
+
+
 def lake_events(objects: DataFrame, key_col: str = "object_key", body_col: str = "body") -> DataFrame:
     """Typed events from archived objects. Text fields are JSON strings
     as-is; counters are numbers or decimal strings truncated; latency is a
@@ -24,12 +30,11 @@ def lake_events(objects: DataFrame, key_col: str = "object_key", body_col: str =
     objects = objects.select(F.col(key_col).alias("_key"), F.explode(F.array(
         F.from_json(F.col(body_col), _LAKE_SCHEMA, {"maxNumLen": LONGEST_NUMBER}))).alias("_body"))
     v, key = F.col("_body"), F.col("_key")
-    path_date = F.concat_ws("-", *[F.regexp_extract(key, KEY_DATE, i) for i in (1, 2, 3)])
     ts = json_string(v["timestamp"])
     pa = json_string(v["processed_at"])
     return objects.select(
         key.alias("object_key"),
-        F.when(key.rlike(KEY_DATE), path_date.try_cast("date")).alias("path_date"),
+        key_date(key).alias("path_date"),
         json_string(v["event_id"]).alias("event_id"),
         ts.alias("timestamp"), parse_iso(ts).alias("event_time"),
         pa.alias("processed_at"), parse_iso(pa).alias("processed_time"),
@@ -53,5 +58,3 @@ def lake_event_ids(objects: DataFrame, body_col: str = "body") -> DataFrame:
     v = F.from_json(F.col(body_col), "event_id VARIANT, processed_at VARIANT")
     return objects.select(json_string(v["event_id"]).alias("event_id"),
                           json_string(v["processed_at"]).alias("processed_at"))
-
-

@@ -31,13 +31,14 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str | StructType, base: str | None = None) -> DataFrame:
-    """A Parquet folder that a job writes later on: no rows if it does not
-    exist yet. Any other failure to read it is raised. ``path`` may name some
-    partitions of the table at ``base``."""
-    reader = spark.read.schema(schema)
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType, base: str | None = None,
+                    fmt: str = "parquet", **options: str) -> DataFrame:
+    """A folder that a job writes later on: no rows if it does not exist yet.
+    Any other failure to read it is raised. ``path`` may name some partitions
+    of the table at ``base``."""
+    reader = spark.read.format(fmt).schema(schema).options(**options)
     try:
-        return (reader.option("basePath", base) if base else reader).parquet(path)
+        return (reader.option("basePath", base) if base else reader).load(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from encore.plans import archive, charts, history, listens, log, serving, stored_events, streams, telemetry
+from encore.plans import archive, charts, history, listens, log, serving, similarity, stored_events, streams, telemetry
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck_rows
 
@@ -63,6 +63,8 @@ CASES = [
     (history.weekly_song_chart, history.WEEKLY_SONG_CHART_SQL),
     (history.clean_listens, history.CLEAN_LISTENS_SQL),
     (history.song_chart_history, history.SONG_CHART_HISTORY_SQL),
+    (similarity.similar_artists, similarity.SIMILAR_ARTISTS_SQL),
+    (streams.chart_moves_stream, streams.CHART_MOVES_SQL),
 ]
 
 

@@ -196,3 +196,28 @@ def test_files_do_not_grow_with_the_number_of_events(spark, tables, scratch):
     far = stored.select(F.count_distinct(F.floor(F.col("seq") / 1_000_000)).alias("n")).first().n
     files = spark.read.parquet(f"{scratch}/out/positions").select(F.input_file_name()).distinct().count()
     assert far > 100 and files <= 2 * 15
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_late_polls_correct_the_moves_they_change(spark, tables, scratch, newest_first):
+    want = sorted(map(str, streams.chart_moves_stream(spark, tables, root=f"{scratch}/one").collect()))
+    rows = spark.read.parquet(f"{tables}/chart_snapshots.parquet")
+    mixed = rows.repartition(3, "snapshot_id")
+    mixed.write.parquet(f"{scratch}/mixed")
+    os.remove(os.path.join(tables, "chart_snapshots.parquet"))
+    parts = sorted(_files(f"{scratch}/mixed"), reverse=newest_first)
+    for n, part in enumerate([*parts, parts[0]]):  # the first polls once more
+        shutil.copy(part, os.path.join(tables, f"chart_snapshots-{n}.parquet"))
+        got = streams.chart_moves_stream(spark, tables, root=f"{scratch}/two")
+    assert len(want) > 20 and sorted(map(str, got.collect())) == want
+
+
+def test_a_replayed_batch_of_polls_replaces_its_moves(spark, tables, scratch):
+    from encore.streaming import moves
+    rows = spark.read.parquet(f"{tables}/chart_snapshots.parquet")
+    write = moves.move_writer(f"{scratch}/polls", f"{scratch}/moves")
+    odd, even = rows.where("snapshot_id % 2 = 1"), rows.where("snapshot_id % 2 = 0")
+    for batch_id, batch in [(0, odd), (1, even), (1, even), (2, odd)]:
+        write(batch, batch_id)
+    want = streams.chart_moves_stream(spark, tables, root=f"{scratch}/once")
+    assert sorted(map(str, moves.read_moves(spark, scratch).collect())) == sorted(map(str, want.collect()))
