@@ -20,6 +20,8 @@ JOBS = {
     "listens_per_day": listens.listens_per_day,
     "listening_sessions": history.listening_sessions, "weekly_song_chart": history.weekly_song_chart,
     "clean_listens": history.clean_listens, "song_chart_history": history.song_chart_history,
+    "chart_rank_at_play": history.chart_rank_at_play, "peak_listeners": history.peak_listeners,
+    "active_listeners": history.active_listeners, "misspelled_artists": history.misspelled_artists,
     "similar_artists": similarity.similar_artists,
     "artist_recommendations": similarity.artist_recommendations,
     "recommendation_hits": similarity.recommendation_hits,
@@ -45,6 +47,7 @@ JOBS = {
     "telemetry_series": telemetry.telemetry_series, "recent_telemetry": telemetry.recent_telemetry,
     "throughput_summary": telemetry.throughput_summary, "kpis": telemetry.kpis,
     "approx_kpis": telemetry.approx_kpis, "artist_latency": telemetry.artist_latency,
+    "telemetry_outliers": telemetry.telemetry_outliers,
     "event_type_trends": telemetry.event_type_trends,
     "artist_latency_percentiles": telemetry.artist_latency_percentiles,
     "dashboard_snapshot": serving.dashboard_snapshot,

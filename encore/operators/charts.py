@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.times import DUBLIN, epoch_seconds, local_iso, utc_date
+from encore.functions.times import DUBLIN, bucket_start, epoch_seconds, local_iso, utc_date
 from encore.functions.values import digits_to_long
 
 WIRE_KEYS = ["timestamp", "track", "artist", "listeners", "playcount", "sent_time"]
@@ -112,3 +112,29 @@ def song_moves(songs: Column, before: Column) -> Column:
 
     gone = F.filter(before, lambda s: F.size(rank_in(songs, s)) == 0)
     return F.concat(F.filter(F.transform(songs, moved), lambda m: m["move"].isNotNull()), F.transform(gone, left))
+
+
+def chart_rank_at_play(listens: DataFrame, snapshots: DataFrame, span_seconds: int = 600) -> DataFrame:
+    """Each play with the latest poll that had been made by then, and the rank
+    of its song in it.
+
+    Time is cut into spans. A span knows its own polls, in order, and the last
+    one before it, so each play is matched with one row by equality and never
+    with a range of polls. The order of spans is found over one row per span.
+    """
+    plays = (listens.dropDuplicates(["listen_id"]).select("listen_id", "artist", "track", "played_at")
+             .withColumn("span", bucket_start(F.col("played_at"), span_seconds)))
+    poll = F.struct("fetched_at", "snapshot_id", "songs")
+    polls = (poll_songs(snapshots).groupBy(bucket_start(F.col("fetched_at"), span_seconds).alias("span"))
+             .agg(F.sort_array(F.collect_list(poll)).alias("own")))
+    spans = plays.select("span").where(F.col("span").isNotNull()).unionByName(polls.select("span")).distinct()
+    earlier = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    known = (spans.join(polls, "span", "left")
+             .select("span", "own", F.last(F.get("own", F.size("own") - 1), ignorenulls=True).over(earlier).alias("before")))
+    made = F.filter(F.coalesce("own", F.array()), lambda p: p["fetched_at"] <= F.col("played_at"))
+    latest = F.coalesce(F.get(made, F.size(made) - 1), F.col("before"))
+    song = F.filter("poll.songs", lambda s: (s["artist"] == F.col("artist")) & (s["track"] == F.col("track")))
+    timed = plays.where(F.col("span").isNotNull()).join(known, "span").select("listen_id", "artist", "track", "played_at", latest.alias("poll"))
+    untimed = plays.where(F.col("span").isNull()).select(
+        "listen_id", "artist", "track", "played_at", F.lit(None).cast("bigint").alias("snapshot_id"), F.lit(None).cast("int").alias("chart_rank"))
+    return timed.select("listen_id", "artist", "track", "played_at", "poll.snapshot_id", F.get(song, F.lit(0))["rank"].alias("chart_rank")).unionByName(untimed)

@@ -138,3 +138,33 @@ def artist_latency_percentiles(items: DataFrame, accuracy: int = 10_000) -> Data
             .groupBy("artist")
             .agg(q.alias("q"), F.count(lat).alias("samples"))
             .select("artist", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), "samples"))
+
+
+def hourly_metrics(items: DataFrame) -> DataFrame:
+    """``(metric, hour_start, value)`` for every UTC hour from the earliest
+    effective time to the latest: 'events', 0 in an empty hour, and 'latency',
+    the median of those known."""
+    hours = (tr.with_effective_time(items).groupBy(bucket_start(F.col("effective_time"), 3600).alias("hour_start"))
+             .agg(F.count(F.lit(1)).cast("double").alias("events"), F.median("latency_ms").alias("latency")))
+    span = hours.agg(F.min("hour_start").alias("low"), F.max("hour_start").alias("high")).where(F.col("low").isNotNull())
+    every = span.select(F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    value = F.array(F.struct(F.lit("events").alias("metric"), F.coalesce("events", F.lit(0.0)).alias("value")),
+                    F.struct(F.lit("latency").alias("metric"), F.col("latency").alias("value")))
+    return every.join(hours, "hour_start", "left").select("hour_start", F.inline(value)).where(F.col("value").isNotNull())
+
+
+def telemetry_outliers(metrics: DataFrame, k: float = 6.0) -> DataFrame:
+    """Hours whose value is more than ``k`` spreads from the baseline, the
+    median of all hours at the same time of day.
+
+    The spread is the median distance from the baseline, or the mean one if
+    most hours equal theirs. Medians keep an outage from shifting what is
+    normal. Both are found over one row per hour.
+    """
+    seconds = F.pmod(F.unix_seconds("hour_start"), F.lit(86_400))
+    timed = metrics.withColumn("_time", seconds)
+    usual = timed.groupBy("metric", "_time").agg(F.median("value").alias("baseline"))
+    apart = timed.join(usual, ["metric", "_time"]).withColumn("_apart", F.abs(F.col("value") - F.col("baseline")))
+    spread = apart.groupBy("metric").agg(F.coalesce(F.nullif(F.median("_apart"), F.lit(0.0)), F.avg("_apart")).alias("spread"))
+    return (apart.join(spread, "metric").where(F.col("_apart") > k * F.col("spread"))
+            .select("metric", "hour_start", "value", "baseline", "spread"))

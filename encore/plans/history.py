@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import charts as ch
 from encore.operators import history as hs
+from encore.operators import presence as pr
+from encore.operators import spelling as sp
 from encore.session import scratch_path
 from encore.sources.listens import listens_table
 from encore.sources.tables import read_table
@@ -35,6 +37,29 @@ def song_chart_history(spark: SparkSession, folder: str) -> DataFrame:
     return ch.song_chart_history(read_table(spark, folder, "chart_snapshots"))
 
 
+def chart_rank_at_play(spark: SparkSession, folder: str) -> DataFrame:
+    """Each play with the rank of its song on the chart as last polled."""
+    return ch.chart_rank_at_play(listens_table(spark, folder), read_table(spark, folder, "chart_snapshots"))
+
+
+def peak_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Most listeners present at one instant of each hour, and when."""
+    return pr.peak_listeners(hs.listening_sessions(listens_table(spark, folder)))
+
+
+def active_listeners(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Distinct listeners per day, week and month, from the daily summaries
+    that it saves in ``out`` (default: a fresh folder in the shared space)."""
+    out = out or scratch_path(spark, "active_listeners")
+    pr.daily_sketches(listens_table(spark, folder)).write.parquet(out)
+    return pr.active_listeners(spark.read.parquet(out))
+
+
+def misspelled_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Artist names one typing error apart, with the likelier spelling."""
+    return sp.misspelled_artists(hs.clean_listens(listens_table(spark, folder)))
+
+
 # The same answers stated in SQL over the tables, for tests.
 LISTENING_SESSIONS_SQL = """
 WITH p AS (
@@ -93,3 +118,49 @@ SELECT e.artist.name AS artist, e.name AS track, count(DISTINCT snapshot_id) AS
        max(playcount) - min(playcount) AS plays_gained
 FROM s GROUP BY 1, 2
 """
+
+CHART_RANK_AT_PLAY_SQL = """
+WITH e AS (
+  SELECT DISTINCT snapshot_id, fetched_at, unnest(tracks.track[1:10]) AS e, generate_subscripts(tracks.track[1:10], 1) AS position
+  FROM chart_snapshots
+), s AS (
+  SELECT snapshot_id, fetched_at, e.artist.name AS artist, e.name AS track, CAST(min(position) AS INTEGER) AS chart_rank
+  FROM e WHERE e IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT fetched_at, max(snapshot_id) AS snapshot_id FROM s GROUP BY fetched_at
+), l AS (
+  SELECT DISTINCT listen_id, Artist AS artist, Track AS track, played_at FROM listens
+)
+SELECT l.listen_id, l.artist, l.track, l.played_at, p.snapshot_id, s.chart_rank
+FROM l ASOF LEFT JOIN p ON l.played_at >= p.fetched_at
+LEFT JOIN s ON s.snapshot_id = p.snapshot_id AND s.artist = l.artist AND s.track = l.track
+"""
+
+PEAK_LISTENERS_SQL = f"""
+WITH s AS (
+  SELECT session_start AS a, session_end AS b FROM ({LISTENING_SESSIONS_SQL})
+), h AS (
+  SELECT a, b, unnest(generate_series(date_trunc('hour', timezone('UTC', a)), date_trunc('hour', timezone('UTC', b)), INTERVAL 1 HOUR)) AS h FROM s
+), t AS (
+  SELECT DISTINCT h, greatest(a, timezone('UTC', h)) AS t FROM h
+), n AS (
+  SELECT t.h, t.t, count(*) AS listeners FROM t JOIN h ON h.h = t.h AND h.a <= t.t AND h.b >= t.t GROUP BY ALL
+)
+SELECT timezone('UTC', h) AS hour_start, max(listeners) AS listeners, arg_min(t, (-listeners, t)) AS peak_at FROM n GROUP BY h
+"""
+
+MISSPELLED_ARTISTS_SQL = f"""
+WITH n AS (
+  SELECT artist, lower(artist) AS name, count(*) AS plays FROM ({CLEAN_LISTENS_SQL}) WHERE artist IS NOT NULL GROUP BY artist
+), d AS (
+  SELECT *, unnest(generate_series(1, length(name))) AS i FROM n
+), k AS (
+  SELECT name, i, substring(name, 1, i - 1) || substring(name, i + 1) AS rest FROM d
+), m AS (
+  SELECT a.name AS x, b.name AS y FROM k AS a JOIN k AS b ON a.i = b.i AND a.rest = b.rest AND a.name < b.name
+  UNION SELECT n.name, k.name FROM n JOIN k ON n.name = k.rest
+)
+SELECT e.artist, l.artist AS likely_artist, e.plays, l.plays AS likely_plays
+FROM (SELECT x, y FROM m UNION SELECT y, x FROM m) JOIN n AS e ON e.name = x JOIN n AS l ON l.name = y
+WHERE (-e.plays, e.name) > (-l.plays, l.name)
+"""

@@ -42,6 +42,11 @@ def approx_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return tm.approx_kpis(listens_table(spark, folder), _items(spark, folder))
 
 
+def telemetry_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose throughput or latency is far from normal for their time of day."""
+    return tm.telemetry_outliers(tm.hourly_metrics(_items(spark, folder)))
+
+
 LATENCY_SUMMARY_SQL = """
 SELECT coalesce(CAST(round(CAST(avg(coalesce(latency_ms, 0)) AS DECIMAL(38,6)), 2) AS DOUBLE), 0.0)
        AS average_latency_ms, count(*) AS samples
@@ -106,3 +111,21 @@ GROUP BY 1, 2, 3
 def artist_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of ingest latency per artist."""
     return tm.artist_latency_percentiles(_items(spark, folder))
+
+TELEMETRY_OUTLIERS_SQL = f"""
+WITH e AS (
+  SELECT date_trunc('hour', timezone('UTC', t.effective_time)) AS h, count(*) AS events, median(i.latency_ms) AS latency
+  FROM ({se.EFFECTIVE_TIMES_SQL}) AS t JOIN event_items AS i USING (event_id) GROUP BY 1
+), a AS (
+  SELECT unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM e
+), v AS (
+  SELECT 'events' AS metric, h, CAST(coalesce(events, 0) AS DOUBLE) AS value FROM a LEFT JOIN e USING (h)
+  UNION ALL SELECT 'latency', h, latency FROM e WHERE latency IS NOT NULL
+), b AS (
+  SELECT *, median(value) OVER (PARTITION BY metric, hour(h)) AS baseline FROM v
+), s AS (
+  SELECT metric, coalesce(nullif(median(abs(value - baseline)), 0), avg(abs(value - baseline))) AS spread FROM b GROUP BY metric
+)
+SELECT metric, timezone('UTC', h) AS hour_start, value, baseline, spread FROM b JOIN s USING (metric)
+WHERE abs(value - baseline) > 6 * spread
+"""

@@ -63,6 +63,10 @@ CASES = [
     (history.weekly_song_chart, history.WEEKLY_SONG_CHART_SQL),
     (history.clean_listens, history.CLEAN_LISTENS_SQL),
     (history.song_chart_history, history.SONG_CHART_HISTORY_SQL),
+    (history.chart_rank_at_play, history.CHART_RANK_AT_PLAY_SQL),
+    (history.peak_listeners, history.PEAK_LISTENERS_SQL),
+    (history.misspelled_artists, history.MISSPELLED_ARTISTS_SQL),
+    (telemetry.telemetry_outliers, telemetry.TELEMETRY_OUTLIERS_SQL),
     (similarity.similar_artists, similarity.SIMILAR_ARTISTS_SQL),
     (streams.chart_moves_stream, streams.CHART_MOVES_SQL),
 ]
