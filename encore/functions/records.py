@@ -15,6 +15,7 @@ Arrow batches; for all others it receives a null.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -58,13 +59,52 @@ def _make_json_kind():
     def reject_constant(name):
         raise ValueError(name)
 
+    space = r"[ \t\n\r]*"
+    token = re.compile(space + r"""(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")"""
+                       r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)|([\[\]{},:]))")
+    rest = re.compile(space)
+    closing = {"[": "]", "{": "}"}
+
+    def deep_kind(text):
+        """For text nested too deeply for the parser: a scan that keeps its
+        own stack of open brackets and what may come next."""
+        opened, awaits, at = [], "value", 0
+        while found := token.match(text, at):
+            at, (string, scalar, sign) = found.end(), found.groups()
+            if awaits == "after value":
+                if not opened or sign not in (",", closing[opened[-1]]):
+                    return "invalid"
+                if sign == ",":
+                    awaits = "key" if opened[-1] == "{" else "value"
+                else:
+                    opened.pop()
+            elif awaits == ":" and sign == ":":
+                awaits = "value"
+            elif awaits in ("key", "first key") and string:
+                awaits = ":"
+            elif awaits in ("value", "first value") and (string or scalar):
+                awaits = "after value"
+            elif awaits in ("value", "first value") and sign in closing:
+                opened.append(sign)
+                awaits = "first key" if sign == "{" else "first value"
+            elif (awaits, sign) in (("first key", "}"), ("first value", "]")):
+                opened.pop()
+                awaits = "after value"
+            else:
+                return "invalid"
+        if opened or awaits != "after value" or rest.match(text, at).end() < len(text):
+            return "invalid"
+        return "object" if text.lstrip(" \t\n\r").startswith("{") else "other"
+
     def kind(text):
         if text is None:
             return None
         try:
             # Numbers stay text: their values don't matter, and int() refuses very long ones.
             value = json.loads(text, parse_constant=reject_constant, parse_int=str, parse_float=str)
-        except (ValueError, RecursionError):
+        except RecursionError:
+            return deep_kind(text)
+        except ValueError:
             return "invalid"
         return "object" if isinstance(value, dict) else "other"
 

@@ -173,3 +173,11 @@ def test_buckets_and_minutes(spark):
     assert [tuple(r) for r in got] == [
         (dt.datetime(2026, 10, 20, 12, 0), dt.datetime(2026, 10, 20, 12, 1)),
         (dt.datetime(2026, 10, 20, 12, 1), dt.datetime(2026, 10, 20, 12, 1))]
+
+
+def test_json_nested_too_deeply_for_the_parser_keeps_its_kind(spark):
+    deep = lambda inner: "[" * 200_000 + inner + "]" * 200_000
+    cases = {deep(""): "other", '{"a": ' + deep('{"b": [1, -2.5e3, "\\u00e9"], "c": {}}') + "} \n": "object", deep("") + "]": "invalid",
+             "[" * 200_000: "invalid", deep('{"b" 1}'): "invalid", deep("1,"): "invalid", deep("01"): "invalid", deep("") + " x": "invalid"}
+    rows = spark.createDataFrame([(t, k) for t, k in cases.items()], "t string, k string")
+    assert [r.got for r in rows.select(rc.json_kind("t").alias("got")).collect()] == list(cases.values())
