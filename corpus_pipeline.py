@@ -36,12 +36,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts replaced by a mark and
     ``n_chars`` counted anew where the text changed."""
-    clean = docs.withColumn("_clean", credentials.without_secrets(F.col("text")))
-    changed = F.col("_clean") != F.col("text")
+    clean = docs.select(F.struct("*").alias("doc"), credentials.without_secrets(F.col("text")).alias("clean"))
+    changed = F.col("clean") != F.col("doc.text")
     return clean.select(*[
-        F.col("_clean").alias("text") if name == "text"
-        else F.when(changed, F.length("_clean")).otherwise(F.col(name)).cast(kind).alias(name) if name == "n_chars"
-        else F.col(f"`{name}`") for name, kind in docs.dtypes])
+        F.col("clean").alias("text") if name == "text"
+        else F.when(changed, F.length("clean")).otherwise(F.col("doc.n_chars")).cast(kind).alias(name) if name == "n_chars"
+        else F.col(f"doc.`{name}`") for name, kind in docs.dtypes])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
