@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.times import parse_iso, utc_date
 from encore.functions.values import decimal_text_to_long, numeric_text_to_double
+from encore.sources.tables import read_if_written
 
 EVENT_TABLE_COLUMNS = ["event_id", "processed_at", "event_time", "artist", "track", "album",
                        "listeners", "playcount", "sent_time", "latency_ms", "country",
@@ -49,9 +50,14 @@ def write_event_table(events: DataFrame, path: str, replace: str = "table",
     ``replace='table'`` overwrites the whole table, for full loads: a rerun
     replaces rows instead of adding them. ``replace='partitions'``
     overwrites only the dates being written, for incremental loads whose
-    dates do not overlap earlier ones.
+    dates do not overlap earlier ones. ``replace='nothing'`` adds the events
+    whose id the table does not hold yet on their date, so that several loads
+    may share a date and a repeated one adds nothing.
     """
-    writer = (events.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
+    if replace == "nothing":
+        stored = read_if_written(events.sparkSession, path, events.schema).select("event_date", "event_id")
+        events = events.join(stored, ["event_date", "event_id"], "left_anti").select(*events.columns)
+    writer = (events.hint("rebalance", "event_date").write.mode("append" if replace == "nothing" else "overwrite").partitionBy("event_date")
               .option("maxRecordsPerFile", max_records_per_file))
     if replace == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -89,9 +95,14 @@ def archive_docs(items: DataFrame) -> DataFrame:
 def write_event_lake(docs: DataFrame, path: str, replace: str = "partitions") -> None:
     """JSON Lines files partitioned by year/month/day, many events per file,
     rebalanced by date as for the event table. Dates being written are
-    replaced, so a rerun adds nothing."""
+    replaced, so a rerun adds nothing. With ``replace='nothing'`` they keep
+    what they have, and events whose id is there already are left out."""
+    if replace == "nothing":
+        stored = read_if_written(docs.sparkSession, path, "value STRING, year STRING, month STRING, day STRING", fmt="text")
+        known = stored.select("year", "month", "day", F.get_json_object("value", "$.event_id").alias("event_id"))
+        docs = docs.join(known, ["year", "month", "day", "event_id"], "left_anti")
     (docs.select("doc", "year", "month", "day").hint("rebalance", "year", "month", "day")
-     .write.mode("overwrite")
+     .write.mode("append" if replace == "nothing" else "overwrite")
      .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
      .partitionBy("year", "month", "day").text(path))
 

@@ -7,7 +7,9 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from encore.schemas import EVENT_ITEMS
 from encore.sinks import compaction as cp
+from encore.sinks import events as sinks
 
 AT = datetime(2026, 3, 1, 12, 0, 0, 123456, timezone.utc)
 DAYS = {1: 12, 2: 7, 3: 5}
@@ -69,3 +71,13 @@ def test_damaged_new_files_are_not_used(spark, scratch, monkeypatch):
         cp.compact_archive(spark, scratch)
     monkeypatch.undo()
     assert stored(spark, scratch) == before
+
+
+def test_a_second_load_of_a_date_keeps_the_first(spark, scratch):
+    items = spark.createDataFrame([(str(k), f"2026-03-0{1 + k % 2}T10:00:00", None, "a", "t", None, k, "5", None, 1.0, None, None, None) for k in range(20)], EVENT_ITEMS)
+    for load in (items.where("listeners < 12"), items.where("listeners >= 8"), items):
+        sinks.write_event_table(sinks.typed_items(load), f"{scratch}/table", replace="nothing")
+        sinks.write_event_lake(sinks.archive_docs(load), f"{scratch}/lake", replace="nothing")
+    ids = sorted(str(k) for k in range(20))
+    assert sorted(r.event_id for r in sinks.read_event_table(spark, f"{scratch}/table").collect()) == ids
+    assert sorted(r.event_id for r in sinks.read_event_lake_docs(spark, f"{scratch}/lake").collect()) == ids
