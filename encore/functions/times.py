@@ -7,6 +7,8 @@ zone's offset at that instant.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ def parse_iso(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), with_zone.try_cast("timestamp"))
 
 
+def instant(value: datetime | str | Column) -> Column:
+    """A moment given by a caller as a column. Text that ``parse_iso`` can't
+    read fails the query instead of matching no rows."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, datetime):
+        return F.lit(value).cast("timestamp")
+    return F.coalesce(parse_iso(F.lit(value)), F.raise_error(F.lit(f"not an ISO instant: {value!r}")).cast("timestamp"))
+
+
 def epoch_seconds(t: Column) -> Column:
     """Instant as epoch seconds (double)."""
     return F.unix_micros(t) / F.lit(float(MICROS_PER_SECOND))

@@ -3,32 +3,22 @@ latest events."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.records import typed_events
-from encore.functions.times import bucket_start, parse_iso
+from encore.functions.times import bucket_start, instant
 from encore.operators.ingest import decode_records, split_valid
 from encore.operators.ranking import top_k, top_k_per_group
 
 
-def _instant(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, datetime):
-        return F.lit(value).cast("timestamp")
-    return parse_iso(F.lit(value))
-
-
 def replay_log(log: DataFrame, since=None) -> DataFrame:
     """Every record with ``arrival_time >= since`` (all when ``since`` is
     None), all shards together, producer retries kept. A literal bound is
     pushed into the Parquet scan."""
     if since is None:
         return log
-    return log.where(F.col("arrival_time") >= _instant(since))
+    return log.where(F.col("arrival_time") >= instant(since))
 
 
 def default_since(log: DataFrame, minutes: int = 5) -> Column:
@@ -46,7 +36,7 @@ def shard_heads(log: DataFrame, since=None, n: int = 20) -> DataFrame:
     moves more than ``2n`` rows per task; the choice between the two sets
     is then made on those few rows.
     """
-    bound = default_since(log) if since is None else _instant(since)
+    bound = default_since(log) if since is None else instant(since)
     tagged = log.withColumn("_recent", F.col("arrival_time") >= bound)
     heads = top_k_per_group(tagged, ["shard", "_recent"], [F.col("seq").asc()], n, "position")
     has_recent = F.max(F.col("_recent").cast("int")).over(Window.partitionBy("shard"))

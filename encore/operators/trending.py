@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.records import decimal_playcount
-from encore.functions.times import DUBLIN, local_iso, minute_ceiling, parse_iso, utc_date
+from encore.functions.times import DUBLIN, instant, local_iso, minute_ceiling, parse_iso, utc_date
 from encore.functions.values import decimal_text_to_long, track_label
 from encore.operators.ranking import complete_rank, top_k, top_k_per_group
 
@@ -76,11 +76,7 @@ def latest_effective_time(timed: DataFrame) -> Column:
 def resolve_as_of(timed: DataFrame, as_of: datetime | str | Column | None) -> Column:
     if as_of is None:
         return latest_effective_time(timed)
-    if isinstance(as_of, Column):
-        return as_of
-    if isinstance(as_of, str):
-        return parse_iso(F.lit(as_of))
-    return F.lit(as_of).cast("timestamp")
+    return instant(as_of)
 
 
 def in_trailing_window(timed: DataFrame, as_of: Column, window: str | timedelta = "15 minutes",

@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import ingest as ing
@@ -14,7 +15,7 @@ from encore.schemas import DELIVERIES, EVENT_ITEMS, STREAM_LOG
 from encore.sinks import events as sk
 from encore.sources.lake import lake_event_ids, lake_events, read_lake_files
 
-T0 = dt.datetime(2026, 8, 2, 23, 0, 0)
+T0 = dt.datetime(2026, 7, 14, 21, 0, 0)
 
 
 def _b64(obj) -> str:
@@ -30,7 +31,7 @@ def test_valid_bad_and_partial_records(spark):
     # Made-up records for the test: one valid event, then bad base64 and a
     # partial object.
     valid = {"track": "Harbour Lights", "artist": "Ola Fenn", "listeners": 41, "playcount": 97,
-             "timestamp": "2026-08-02T23:00:00Z"}
+             "timestamp": "2026-07-14T21:00:00Z"}
     log = _log(spark, [(0, 1, T0, "Ola Fenn", _b64(valid)),
                        (0, 2, T0, "x", "%%% no base64"),
                        (0, 3, T0, "x", _b64({"track": "Untitled 3"}))])
@@ -204,6 +205,13 @@ def test_archived_objects_are_parsed_once(spark):
 
 def test_lag_percentiles_are_exact_in_small_groups(spark):
     # Made-up records for the test: delays of 1 to 20 seconds.
-    rows = [(0, k, T0 + dt.timedelta(seconds=k), "k", _b64({"timestamp": "2026-08-02T23:00:00Z"})) for k in range(1, 21)]
+    rows = [(0, k, T0 + dt.timedelta(seconds=k), "k", _b64({"timestamp": "2026-07-14T21:00:00Z"})) for k in range(1, 21)]
     row = lg.shard_lag_percentiles(_log(spark, rows)).collect()
     assert [tuple(r) for r in row] == [(0, T0, 20, 10_000.0, 19_000.0)]
+
+
+def test_an_unreadable_bound_is_an_error(spark):
+    log = spark.createDataFrame([(0, 1, T0, "k", None)], STREAM_LOG)
+    assert lg.replay_log(log, "2026-07-14").count() == 1 and lg.replay_log(log, "2026-07-15").count() == 0
+    with pytest.raises(Exception, match="not an ISO instant"):
+        lg.replay_log(log, "yesterday").collect()

@@ -7,7 +7,7 @@ import pytest
 from encore.operators import trending as tr
 from encore.schemas import EVENT_ITEMS
 
-AS_OF = dt.datetime(2026, 8, 2, 23, 0, 0)
+AS_OF = dt.datetime(2026, 7, 14, 21, 0, 0)
 
 
 def _items(spark, rows):
@@ -43,7 +43,7 @@ def test_five_minute_window(spark, three_plays):
 def test_fifteen_minute_window(spark, three_plays):
     rows = tr.trending_now(three_plays, as_of=AS_OF).collect()
     assert [(r.rank, r.track, r.play_count) for r in rows] == [(1, "Tidal", 43), (2, "Ember", 19)]
-    assert rows[0].updated_at == "2026-08-03T00:00:00.000000+01:00"
+    assert rows[0].updated_at == "2026-07-14T22:00:00.000000+01:00"
 
 
 def test_window_is_closed_at_both_ends(spark):
