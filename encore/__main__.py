@@ -2,12 +2,15 @@
 
     python -m encore trending_now /data/tables
     python -m encore batch_leaderboards /data/tables --save /data/out/boards
+    python -m encore trending_now /data/tables --window "2 hours" --as-of 2026-10-25T12:00:00Z --top 10
+    python -m encore sql_over_sinks /data/tables --query "SELECT count(*) FROM music_events"
     python -m encore --list
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from encore.plans import archive, charts, history, listens, log, serving, similarity, stored_events, streams, telemetry
 from encore.session import build_session
@@ -22,6 +25,7 @@ JOBS = {
     "clean_listens": history.clean_listens, "song_chart_history": history.song_chart_history,
     "chart_rank_at_play": history.chart_rank_at_play, "peak_listeners": history.peak_listeners,
     "active_listeners": history.active_listeners, "misspelled_artists": history.misspelled_artists,
+    "daily_song_gains": history.daily_song_gains, "listener_recap": history.listener_recap,
     "similar_artists": similarity.similar_artists,
     "artist_recommendations": similarity.artist_recommendations,
     "recommendation_hits": similarity.recommendation_hits,
@@ -30,6 +34,7 @@ JOBS = {
     "rejected_records": log.rejected_records, "enrich_events": log.enrich_events,
     "shard_heads": log.shard_heads, "latest_events": log.latest_events,
     "latest_events_by_shard_heads": log.latest_events_by_shard_heads,
+    "undelivered_records": log.undelivered_records,
     "unnest_deliveries": log.unnest_deliveries, "ingest_report": log.ingest_report,
     "shard_lag": log.shard_lag, "shard_lag_percentiles": log.shard_lag_percentiles,
     "event_table_load": archive.event_table_load, "event_lake_archive": archive.event_lake_archive,
@@ -60,6 +65,15 @@ JOBS = {
     "telemetry_stream": streams.telemetry_stream, "refresh_views": streams.refresh_views,
 }
 
+# Command-line options and the job parameters that they set.
+OPTIONS = {
+    "query": ("query", str, "SQL over music_events and lake_events"),
+    "since": ("since", str, "read the log from this instant"),
+    "as-of": ("as_of", str, "instant at which the window ends"),
+    "window": ("window", str, "length of the window, such as '15 minutes'"),
+    "top": ("k", int, "rows of the ranking"),
+}
+
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m encore", description=__doc__.splitlines()[0])
@@ -68,14 +82,19 @@ def main(argv=None) -> None:
     parser.add_argument("--save", help="write the answer as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not saving")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    for option, (name, kind, meaning) in OPTIONS.items():
+        parser.add_argument(f"--{option}", dest=name, type=kind, help=f"{meaning}, for jobs that take it")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return
     if args.job not in JOBS or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder")
+    given = {name: value for name, *_ in OPTIONS.values() if (value := getattr(args, name)) is not None}
+    if unknown := [o for o, (name, *_) in OPTIONS.items() if name in given and name not in inspect.signature(JOBS[args.job]).parameters]:
+        parser.error(f"{args.job} takes no --{unknown[0]}")
     spark = build_session()
-    answer = JOBS[args.job](spark, args.folder)
+    answer = JOBS[args.job](spark, args.folder, **given)
     if args.save:
         answer.write.mode("overwrite").parquet(args.save)
     else:

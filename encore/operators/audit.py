@@ -1,4 +1,5 @@
-"""Audits of the stored events: redelivered copies and sink mismatches."""
+"""Audits of the events on their way: redelivered copies, records that never
+arrived intact and sink mismatches."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.records import decimal_playcount
+from encore.operators.ingest import delivery_position
 
 COPY_KEY = ["timestamp", "artist", "track", "listeners", "playcount", "sent_time"]
 
@@ -25,6 +27,27 @@ def redelivered_items(items: DataFrame) -> DataFrame:
         ((F.col("copies") - 1) * decimal_playcount(F.col("playcount"))).cast("bigint").alias("extra_playcount"))
 
 
+def undelivered_records(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Log records without an intact copy among the deliveries, to be sent again.
+
+    A copy has the record's shard and sequence number, and is intact if it has
+    a payload with the same data. ``reason`` tells whether no copy came, none
+    had a payload, or all payloads were altered. Copies are counted within
+    tasks before either join, so a record delivered very often is one row there.
+    """
+    copies = (deliveries.select(F.explode("Records").alias("r"))
+              .select(*delivery_position(F.col("r.eventID")), F.col("r.kinesis").isNotNull().alias("paid"), F.col("r.kinesis.data").alias("data"))
+              .groupBy("shard", "seq", "paid", "data").agg(F.count(F.lit(1)).alias("copies")))
+    intact, position = copies.where("paid").alias("c"), ["shard", "seq"]
+    log = log.select("shard", "seq", "arrival_time", "key", "data").alias("l")
+    lost = log.join(intact, (F.col("l.shard") == F.col("c.shard")) & (F.col("l.seq") == F.col("c.seq"))
+                    & F.col("l.data").eqNullSafe(F.col("c.data")), "left_anti")
+    seen = copies.groupBy(*position).agg(F.sum("copies").alias("copies"), F.max("paid").alias("paid"))
+    reason = F.when(F.col("copies").isNull(), "never_delivered").when(F.col("paid"), "altered").otherwise("without_payload")
+    return lost.join(seen, position, "left").select(
+        "shard", "seq", "arrival_time", "key", "data", F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"), reason.alias("reason"))
+
+
 def sink_reconcile(table_ids: DataFrame, lake_ids: DataFrame) -> DataFrame:
     """Event ids present in only one sink.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.times import DUBLIN, bucket_start, epoch_seconds, local_iso, utc_date
 from encore.functions.values import digits_to_long
+from encore.operators.ranking import top_k_per_group
 
 WIRE_KEYS = ["timestamp", "track", "artist", "listeners", "playcount", "sent_time"]
 
@@ -53,6 +54,27 @@ def song_chart_history(snapshots: DataFrame) -> DataFrame:
                  (F.max(plays) - F.min(plays)).alias("plays_gained")))
 
 
+def daily_song_gains(snapshots: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` songs that gained the most plays on each UTC day, over all
+    chart positions.
+
+    Playcounts are running totals, so a day's gain is the largest total so far
+    less the largest before that day, or less the song's first total if it had
+    none. Polls are reduced to a row per song and day before days are compared,
+    and a poll that repeats or lags behind changes nothing.
+    """
+    entries = snapshots.select("fetched_at", F.explode("tracks.track").alias("e")).where(F.col("e").isNotNull())
+    totals = entries.select("fetched_at", utc_date(F.col("fetched_at")).alias("day"), F.col("e.artist.name").alias("artist"),
+                            F.col("e.name").alias("track"), digits_to_long(F.col("e.playcount")).alias("total"))
+    days = (totals.where(F.col("total").isNotNull()).groupBy("day", "artist", "track")
+            .agg(F.max("total").alias("most"), F.min(F.struct("fetched_at", "total")).alias("first")))
+    earlier = Window.partitionBy("artist", "track").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.max("most").over(earlier), F.col("first.total"))
+    gains = days.select("day", "artist", "track", (F.col("most") - start).alias("plays_gained")).where("plays_gained > 0")
+    order = [F.desc("plays_gained"), F.asc_nulls_last("artist"), F.asc_nulls_last("track")]
+    return top_k_per_group(gains, ["day"], order, k).select("day", F.col("rank").cast("int").alias("rank"), "artist", "track", "plays_gained")
+
+
 def encode_event(*cols: Column) -> Column:
     """JSON object text of the given columns, keeping null fields."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -91,3 +91,44 @@ def clean_listens(listens: DataFrame) -> DataFrame:
               .where(F.col("_from") != F.col("_to")))
     return plays.join(better, F.col("artist") == F.col("_from"), "left").select(
         "listen_id", "username", F.coalesce("_to", "artist").alias("artist"), "track", "album", "played_at")
+
+
+def listener_recap(plays: DataFrame, k: int = 5) -> DataFrame:
+    """Each listener's year (UTC): plays, distinct artists, the ``k`` artists and
+    songs played most, the busiest month and the longest run of days with music.
+
+    ``plays`` is a history that holds each play once, as ``clean_listens`` gives
+    it. Plays are counted by day and by song within tasks first. What is then
+    ordered per listener is a row per day, at most 366 a year, and the best
+    ``k`` rows of each task.
+    """
+    listener = ["username", "year"]
+    known = (plays.where(F.col("username").isNotNull() & F.col("played_at").isNotNull())
+             .withColumn("day", utc_date(F.col("played_at"))).withColumn("year", F.year("day")))
+
+    days = known.groupBy(*listener, "day").agg(F.count(F.lit(1)).alias("plays"))
+    # Days in a row, less their position, all give the same date.
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy(*listener).orderBy("day")))
+    days = days.withColumn("run", run).withColumn("month", F.month("day"))
+    in_run = F.count(F.lit(1)).over(Window.partitionBy(*listener, "run"))
+    in_month = F.sum("plays").over(Window.partitionBy(*listener, "month"))
+    summary = (days.withColumn("streak", in_run).withColumn("in_month", in_month).groupBy(*listener)
+               .agg(F.sum("plays").alias("plays"), F.max(F.struct("in_month", (-F.col("month")).alias("sooner"))).alias("busiest"),
+                    F.max("streak").cast("int").alias("longest_streak")))
+
+    songs = known.where(F.col("artist").isNotNull()).groupBy(*listener, "artist", "track").agg(F.count(F.lit(1)).alias("plays"))
+    artists = songs.groupBy(*listener, "artist").agg(F.sum("plays").alias("plays"))
+
+    def favourites(counts: DataFrame, names: list[str], name: str) -> DataFrame:
+        best = top_k_per_group(counts, listener, [F.desc("plays"), *map(F.asc, names)], k)
+        ranked = F.sort_array(F.collect_list(F.struct("rank", F.struct(*names, "plays").alias("entry"))))
+        return best.groupBy(*listener).agg(F.transform(ranked, lambda r: r["entry"]).alias(name))
+
+    found = (summary.join(artists.groupBy(*listener).agg(F.count(F.lit(1)).alias("artists")), listener, "left")
+             .join(favourites(artists, ["artist"], "top_artists"), listener, "left")
+             .join(favourites(songs.where(F.col("track").isNotNull()), ["artist", "track"], "top_songs"), listener, "left"))
+    return found.select(
+        *listener, "plays", F.coalesce("artists", F.lit(0)).cast("bigint").alias("artists"),
+        F.coalesce("top_artists", F.array().cast("array<struct<artist:string,plays:bigint>>")).alias("top_artists"),
+        F.coalesce("top_songs", F.array().cast("array<struct<artist:string,track:string,plays:bigint>>")).alias("top_songs"),
+        (-F.col("busiest.sooner")).alias("busiest_month"), "longest_streak")

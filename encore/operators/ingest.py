@@ -18,6 +18,12 @@ EVENT_COLUMNS = ["event_id", "shard", "seq", "event_time", "artist", "track", "l
                  "processed_at", "latency_ms"]
 
 
+def delivery_position(event_id: Column) -> list[Column]:
+    """``shard`` and ``seq`` of the log record that a delivered copy names."""
+    return [F.regexp_extract(event_id, r"shardId-(\d+)", 1).try_cast("int").alias("shard"),
+            F.regexp_extract(event_id, r":(\d+)$", 1).try_cast("bigint").alias("seq")]
+
+
 def unnest_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per delivered record, retries included; empty or null
     ``Records`` give none. Shard and sequence come from ``eventID``."""
@@ -29,8 +35,7 @@ def unnest_deliveries(deliveries: DataFrame) -> DataFrame:
         "delivery_id", "received_at",
         (F.col("pos") + 1).cast("int").alias("position"),
         eid.alias("event_source_id"),
-        F.regexp_extract(eid, r"shardId-(\d+)", 1).try_cast("int").alias("shard"),
-        F.regexp_extract(eid, r":(\d+)$", 1).try_cast("bigint").alias("seq"),
+        *delivery_position(eid),
         F.col("r.kinesis.partitionKey").alias("partition_key"),
         F.col("r.kinesis.data").alias("data"),
         F.timestamp_micros(F.round(arrival * 1_000_000).cast("bigint")).alias("arrival_time"))

@@ -37,6 +37,17 @@ def song_chart_history(spark: SparkSession, folder: str) -> DataFrame:
     return ch.song_chart_history(read_table(spark, folder, "chart_snapshots"))
 
 
+def daily_song_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten songs that gained the most plays each day, by the polled totals."""
+    return ch.daily_song_gains(read_table(spark, folder, "chart_snapshots"))
+
+
+def listener_recap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's year in review, from the cleaned history, which is
+    written once and then read for days and for songs."""
+    return hs.listener_recap(clean_listens(spark, folder))
+
+
 def chart_rank_at_play(spark: SparkSession, folder: str) -> DataFrame:
     """Each play with the rank of its song on the chart as last polled."""
     return ch.chart_rank_at_play(listens_table(spark, folder), read_table(spark, folder, "chart_snapshots"))
@@ -119,6 +130,50 @@ SELECT e.artist.name AS artist, e.name AS track, count(DISTINCT snapshot_id) AS
 FROM s GROUP BY 1, 2
 """
 
+DAILY_SONG_GAINS_SQL = """
+WITH e AS (SELECT fetched_at, unnest(tracks.track) AS e FROM chart_snapshots),
+p AS (
+  SELECT fetched_at, CAST(timezone('UTC', fetched_at) AS DATE) AS day, e.artist.name AS artist, e.name AS track,
+         CASE WHEN regexp_full_match(e.playcount, '[0-9]+') THEN try_cast(e.playcount AS BIGINT) END AS total
+  FROM e WHERE e IS NOT NULL
+), d AS (SELECT DISTINCT day, artist, track FROM p),
+g AS (
+  SELECT d.day, d.artist, d.track,
+         max(total) - coalesce(max(total) FILTER (p.day < d.day), arg_min(total, (fetched_at, total))) AS plays_gained
+  FROM d JOIN p ON p.artist IS NOT DISTINCT FROM d.artist AND p.track IS NOT DISTINCT FROM d.track AND p.day <= d.day
+  WHERE total IS NOT NULL GROUP BY d.day, d.artist, d.track
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY plays_gained DESC, artist NULLS LAST, track NULLS LAST) AS INTEGER) AS rank,
+       artist, track, plays_gained
+FROM g WHERE plays_gained > 0 QUALIFY rank <= 10
+"""
+
+LISTENER_RECAP_SQL = f"""
+WITH p AS (
+  SELECT *, CAST(timezone('UTC', played_at) AS DATE) AS day, CAST(year(timezone('UTC', played_at)) AS INTEGER) AS year
+  FROM ({CLEAN_LISTENS_SQL}) WHERE username IS NOT NULL AND played_at IS NOT NULL
+), a AS (
+  SELECT username, year, artist, count(*) AS plays FROM p WHERE artist IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT username, year, artist, track, count(*) AS plays FROM p WHERE artist IS NOT NULL AND track IS NOT NULL GROUP BY ALL
+), m AS (
+  SELECT username, year, month(day) AS month, count(*) AS plays FROM p GROUP BY ALL
+), r AS (
+  SELECT username, year, count(*) AS days
+  FROM (SELECT DISTINCT username, year, day, dense_rank() OVER (PARTITION BY username, year ORDER BY day) AS n FROM p)
+  GROUP BY username, year, day - CAST(n AS INTEGER)
+), ta AS (
+  SELECT username, year, count(*) AS artists, list({{'artist': artist, 'plays': plays}} ORDER BY plays DESC, artist)[1:5] AS top FROM a GROUP BY ALL
+), ts AS (
+  SELECT username, year, list({{'artist': artist, 'track': track, 'plays': plays}} ORDER BY plays DESC, artist, track)[1:5] AS top FROM s GROUP BY ALL
+), tm AS (
+  SELECT username, year, CAST(sum(plays) AS BIGINT) AS plays, CAST(arg_min(month, (-plays, month)) AS INTEGER) AS busiest FROM m GROUP BY ALL
+), tr AS (SELECT username, year, CAST(max(days) AS INTEGER) AS streak FROM r GROUP BY ALL)
+SELECT username, year, tm.plays, coalesce(ta.artists, 0) AS artists, coalesce(ta.top, []) AS top_artists,
+       coalesce(ts.top, []) AS top_songs, busiest AS busiest_month, streak AS longest_streak
+FROM tm JOIN tr USING (username, year) LEFT JOIN ta USING (username, year) LEFT JOIN ts USING (username, year)
+"""
+
 CHART_RANK_AT_PLAY_SQL = """
 WITH e AS (
   SELECT DISTINCT snapshot_id, fetched_at, unnest(tracks.track[1:10]) AS e, generate_subscripts(tracks.track[1:10], 1) AS position

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators import audit as au
 from encore.operators import ingest as ing
 from encore.operators import log as lg
 from encore.sources.tables import read_table
@@ -34,16 +35,16 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     return rejected.select("shard", "seq", "arrival_time", "key", "reason", "data")
 
 
-def shard_heads(spark: SparkSession, folder: str) -> DataFrame:
-    return lg.shard_heads(_log(spark, folder))
+def shard_heads(spark: SparkSession, folder: str, since=None) -> DataFrame:
+    return lg.shard_heads(_log(spark, folder), since)
 
 
-def latest_events(spark: SparkSession, folder: str) -> DataFrame:
-    return lg.latest_events(_log(spark, folder))
+def latest_events(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return lg.latest_events(_log(spark, folder), k)
 
 
-def latest_events_by_shard_heads(spark: SparkSession, folder: str) -> DataFrame:
-    return lg.latest_events_by_shard_heads(_log(spark, folder))
+def latest_events_by_shard_heads(spark: SparkSession, folder: str, since=None, k: int = 20) -> DataFrame:
+    return lg.latest_events_by_shard_heads(_log(spark, folder), since, k)
 
 
 def enrich_events(spark: SparkSession, folder: str, received_at=None) -> DataFrame:
@@ -72,6 +73,11 @@ def unnest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ing.unnest_deliveries(_deliveries(spark, folder))
 
 
+def undelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Log records that never reached the ingest intact, and why."""
+    return au.undelivered_records(_log(spark, folder), _deliveries(spark, folder))
+
+
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return ing.ingest_report(_deliveries(spark, folder))
 
@@ -181,6 +187,20 @@ FROM (SELECT delivery_id, received_at, unnest(Records) AS rec, generate_subscrip
       FROM deliveries)
 """
 
+UNDELIVERED_RECORDS_SQL = """
+WITH r AS (SELECT unnest(Records) AS r FROM deliveries),
+c AS (
+  SELECT CAST(regexp_extract(r.eventID, 'shardId-(\\d+)', 1) AS INTEGER) AS shard,
+         CAST(regexp_extract(r.eventID, ':(\\d+)$', 1) AS BIGINT) AS seq, r.kinesis AS payload, TRUE AS found
+  FROM r WHERE regexp_matches(r.eventID, 'shardId-\\d+:\\d+$')
+), l AS (SELECT *, row_number() OVER () AS n FROM stream_log)
+SELECT l.shard, l.seq, l.arrival_time, l.key, l.data, count(found) AS copies,
+       CASE WHEN count(found) = 0 THEN 'never_delivered' WHEN count(payload) = 0 THEN 'without_payload' ELSE 'altered' END AS reason
+FROM l LEFT JOIN c ON c.shard = l.shard AND c.seq = l.seq
+GROUP BY n, l.shard, l.seq, l.arrival_time, l.key, l.data
+HAVING NOT coalesce(bool_or(payload IS NOT NULL AND payload.data IS NOT DISTINCT FROM l.data), FALSE)
+"""
+
 
 def _json_sent_sql(t: str, kind: str) -> str:
     v = f"json_extract({t}, '$.sent_time')"

@@ -12,10 +12,10 @@ def _items(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "event_items")
 
 
-def trending_now(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 5 (artist, track) by summed playcount in the trailing 15 minutes
-    before the latest effective time."""
-    return tr.trending_now(_items(spark, folder))
+def trending_now(spark: SparkSession, folder: str, as_of=None, window: str = "15 minutes", k: int = 5) -> DataFrame:
+    """Top ``k`` (artist, track) by summed playcount in the trailing
+    ``window`` before ``as_of`` (default: the latest effective time)."""
+    return tr.trending_now(_items(spark, folder), as_of, window, k)
 
 
 def trending_now_24_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +36,8 @@ def effective_times(spark: SparkSession, folder: str) -> DataFrame:
     return tr.effective_times(_items(spark, folder))
 
 
-def events_in_window(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.events_in_window(_items(spark, folder))
+def events_in_window(spark: SparkSession, folder: str, as_of=None, window: str = "15 minutes") -> DataFrame:
+    return tr.events_in_window(_items(spark, folder), as_of, window)
 
 
 def clean_event_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ Each refresh costs what the new batch costs, not what the history costs:
   refresh keeps for the next one;
 - the latest instant and the latency summary are kept as running values.
 
+The window and the running values begin with ``event_items``, the events that
+were stored before the job first started, so the first views don't start empty.
+
 What one refresh keeps for the next lies in one of two folders in turn, so a
 replayed batch finds what the batch before it left, and nothing piles up.
 
@@ -30,8 +33,9 @@ from encore.operators import trending as tr
 from encore.operators.ingest import EVENT_COLUMNS
 from encore.operators.ranking import top_k, top_k_per_group
 from encore.operators.telemetry import one_row
+from encore.sinks.events import typed_items
 from encore.sources.listens import listens_table
-from encore.sources.tables import read_if_written
+from encore.sources.tables import read_if_written, read_table
 from encore.streaming.ingest import log_records_stream
 
 LATEST_SCHEMA = ("rank INT, shard INT, seq BIGINT, event_time TIMESTAMP, artist STRING, track STRING, "
@@ -55,6 +59,12 @@ def board_sections(listens: DataFrame, k: int = 10) -> DataFrame:
         for board, _ in lb.BOARDS])
 
 
+def stored_state(items: DataFrame) -> DataFrame:
+    """Latest instant, latency total and samples of the events stored so far."""
+    return items.agg(F.max("effective_time").alias("as_of"), F.coalesce(F.sum("latency_ms"), F.lit(0.0)).alias("latency_total"),
+                     F.count(F.lit(1)).alias("samples"))
+
+
 def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
                 interval: str = "5 seconds", available_now: bool = False,
                 window: timedelta = timedelta(minutes=15), zone: str = DUBLIN):
@@ -71,9 +81,15 @@ def run_refresh(spark: SparkSession, folder: str, out: str, checkpoint: str,
         return read_if_written(spark, view(name), schema)
 
     def kept(name: str, batch_id: int) -> str:
-        return f"{views}/{name}/{batch_id % 2}"
+        return f"{views}/{name}/{batch_id % 2 if batch_id >= 0 else 'stored'}"
 
     board_sections(listens_table(spark, folder)).write.mode("overwrite").parquet(view("batch_boards"))
+    # Read by the first batch only; a later start leaves the values it wrote.
+    items = typed_items(read_table(spark, folder, "event_items"))
+    stored_state(items).write.mode("ignore").parquet(kept("state", -1))
+    (tr.in_trailing_window(items, items.agg(F.max("effective_time")).scalar(), window)
+     .select(F.col("effective_time").alias("processed_at"), "artist", "track", "playcount")
+     .write.mode("ignore").parquet(kept("recent", -1)))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         events = (batch.where(F.col("status") == STATUS_OK).select(*EVENT_COLUMNS)

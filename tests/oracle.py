@@ -27,6 +27,8 @@ def _norm(v):
         return v
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

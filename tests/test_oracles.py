@@ -63,6 +63,9 @@ CASES = [
     (history.weekly_song_chart, history.WEEKLY_SONG_CHART_SQL),
     (history.clean_listens, history.CLEAN_LISTENS_SQL),
     (history.song_chart_history, history.SONG_CHART_HISTORY_SQL),
+    (history.daily_song_gains, history.DAILY_SONG_GAINS_SQL),
+    (history.listener_recap, history.LISTENER_RECAP_SQL),
+    (log.undelivered_records, log.UNDELIVERED_RECORDS_SQL),
     (history.chart_rank_at_play, history.CHART_RANK_AT_PLAY_SQL),
     (history.peak_listeners, history.PEAK_LISTENERS_SQL),
     (history.misspelled_artists, history.MISSPELLED_ARTISTS_SQL),

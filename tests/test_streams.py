@@ -128,6 +128,13 @@ def test_incremental_refresh_equals_batch(spark, tables, scratch):
     log.where(F.col("shard") >= 2).coalesce(1).write.parquet(f"{scratch}/part2")
     want = [tuple(r) for r in lg.latest_events(log).collect()]
     accepted = len(lg.decoded_events(log).collect())
+    # Stored before the job starts; the last event is made up and recent enough to trend.
+    items = spark.read.parquet(f"{tables}/event_items.parquet")
+    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss")
+    fresh = items.limit(1).withColumns({"processed_at": now, "artist": F.lit("Made Up"), "track": F.lit("Stored"), "playcount": F.lit(str(10**15))})
+    stored = items.count() + 1
+    items.unionByName(fresh).coalesce(1).write.parquet(f"{scratch}/items")
+    shutil.copy(_files(f"{scratch}/items")[0], os.path.join(tables, "event_items.parquet"))
     os.remove(os.path.join(tables, "stream_log.parquet"))
     out, ck = f"{scratch}/views", f"{scratch}/ck"
     for part in ("part1", "part2"):
@@ -136,14 +143,15 @@ def test_incremental_refresh_equals_batch(spark, tables, scratch):
     got = [tuple(r) for r in spark.read.parquet(f"{out}/views/latest_events").orderBy("rank").collect()]
     assert got == want
     snap = spark.read.parquet(f"{out}/views/dashboard_snapshot").first()
-    assert snap.samples == accepted and len(snap.top_artists) == 10
+    assert snap.samples == accepted + stored and len(snap.top_artists) == 10
     assert spark.read.parquet(f"{out}/refreshes").select("batch_id").distinct().count() == 2
-    # Both batches lie within the window, so all accepted events count.
+    # Both batches lie within the window, so all accepted events count, after the stored one.
     trend = [tuple(r) for r in spark.read.parquet(f"{out}/views/trending_now").orderBy("rank").collect()]
     name = lambda c: F.coalesce(F.col(c), F.lit("Unknown"))
     sums = (spark.read.parquet(f"{out}/events").groupBy(name("artist").alias("artist"), name("track").alias("track"))
             .agg(F.sum(F.coalesce("playcount", F.lit(0))).alias("n")))
-    assert [r[1:] for r in trend] == [tuple(r) for r in sums.orderBy(F.desc("n"), "artist", "track").limit(5).collect()]
+    assert [r[1:] for r in trend] == [("Made Up", "Stored", 10**15)] + [
+        tuple(r) for r in sums.orderBy(F.desc("n"), "artist", "track").limit(4).collect()]
 
 
 def _parts(spark, tables, name, order):
