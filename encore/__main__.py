@@ -61,6 +61,7 @@ JOBS = {
     "redelivered_items": serving.redelivered_items, "event_type_breakdown": serving.event_type_breakdown,
     "log_ingest": streams.log_ingest, "stream_ingest": streams.stream_ingest,
     "chart_poll_publish": streams.chart_poll_publish, "chart_moves_stream": streams.chart_moves_stream,
+    "busiest_songs_stream": streams.busiest_songs_stream,
     "trending_windows_stream": streams.trending_windows_stream,
     "telemetry_stream": streams.telemetry_stream, "refresh_views": streams.refresh_views,
 }

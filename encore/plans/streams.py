@@ -14,6 +14,7 @@ from encore.streaming import ingest as si
 from encore.streaming import moves as mv
 from encore.streaming import producer as pr
 from encore.streaming import refresh as rf
+from encore.streaming import summaries as sm
 from encore.streaming import windows as wn
 
 
@@ -67,6 +68,14 @@ def chart_moves_stream(spark: SparkSession, folder: str, root: str | None = None
     return mv.read_moves(spark, root)
 
 
+def busiest_songs_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Songs with the most events of each UTC day, from hourly summaries of a
+    fixed size that the stream saves for every hour it has closed."""
+    root = root or scratch_path(spark, "busiest_songs")
+    _finish(sm.run_song_summaries(spark, folder, f"{root}/summaries", f"{root}/checkpoint"))
+    return sm.busiest_songs(spark.read.parquet(f"{root}/summaries"))
+
+
 def refresh_views(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One refresh pass over the log as it stands; returns the refresh
     record: each view's row count and the instant it reflects, per batch."""

@@ -9,12 +9,12 @@ from encore.operators import trending as tr
 from encore.sources.tables import read_table_stream
 
 
-def _timed_items(spark: SparkSession, folder: str, watermark: str) -> DataFrame:
+def timed_items(spark: SparkSession, folder: str, watermark: str) -> DataFrame:
     items = read_table_stream(spark, folder, "event_items")
     return tr.clean_fields(tr.with_effective_time(items)).withWatermark("effective_time", watermark)
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, interval: str, **kw):
+def start_stream(df: DataFrame, checkpoint: str, available_now: bool, interval: str, **kw):
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     for k, v in kw.items():
         writer = getattr(writer, k)(v) if not isinstance(v, tuple) else getattr(writer, k)(*v)
@@ -56,14 +56,14 @@ def run_trending_windows(spark: SparkSession, folder: str, out: str, checkpoint:
     """Start the sliding-window trending stream. Append mode delivers each
     window whole, exactly once, so ranking inside ``foreachBatch`` is
     final; each batch overwrites its own folder, so a replay adds nothing."""
-    sums = trending_windows(_timed_items(spark, folder, watermark), window, slide)
+    sums = trending_windows(timed_items(spark, folder, watermark), window, slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (rank_windows(batch, k).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out))
 
-    return _start(sums, checkpoint, available_now, interval, outputMode="append",
+    return start_stream(sums, checkpoint, available_now, interval, outputMode="append",
                   foreachBatch=write)
 
 
@@ -89,6 +89,6 @@ def run_telemetry(spark: SparkSession, folder: str, out: str, checkpoint: str,
     """Start the telemetry stream into a Parquet folder. The file sink
     commits each batch once through its log, and append mode emits each
     bucket once, when closed."""
-    buckets = telemetry_buckets(_timed_items(spark, folder, watermark), bucket)
-    return _start(buckets, checkpoint, available_now, interval, outputMode="append",
+    buckets = telemetry_buckets(timed_items(spark, folder, watermark), bucket)
+    return start_stream(buckets, checkpoint, available_now, interval, outputMode="append",
                   format="parquet", option=("path", out))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from encore.operators import ingest as ing
 from encore.plans import streams
 from encore.streaming import ingest as si
+from encore.streaming import summaries as sm
 from encore.streaming import windows as wn
 from tests.conftest import data_dir
 
@@ -229,3 +230,30 @@ def test_a_replayed_batch_of_polls_replaces_its_moves(spark, tables, scratch):
         write(batch, batch_id)
     want = streams.chart_moves_stream(spark, tables, root=f"{scratch}/once")
     assert sorted(map(str, moves.read_moves(spark, scratch).collect())) == sorted(map(str, want.collect()))
+
+
+def test_song_summaries_of_fixed_size_keep_their_bound(spark, tables, scratch):
+    # Made-up events: song n is heard about 5000 / n times, 2,000 songs, of which 192 are followed.
+    heard = (spark.range(1, 2001).select(F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), (5000 / F.col("id")).cast("int")))).alias("n"), "id")
+             .select(F.lit("a").alias("artist"), F.concat(F.lit("song "), "id").alias("track"),
+                     F.timestamp_seconds(F.lit(1_790_000_000) + F.pmod(F.xxhash64("id", "n"), F.lit(7200))).alias("effective_time")))
+    true = {r.track: r.n for r in heard.groupBy("track").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = sm.busiest_songs(sm.song_summaries(heard, "10 minutes", 192), "365 days", 200, 192).collect()
+    assert got[0].track == "song 1" and 0 < got[0].most_off < 600
+    assert all(abs(r.events - true[r.track]) <= r.most_off for r in got)
+    assert {t for t, n in true.items() if n > 2 * got[0].most_off} <= {r.track for r in got}
+
+
+def test_daily_charts_from_summaries_equal_plain_counts(spark, tables, scratch):
+    from encore.operators import trending as tr
+    got = streams.busiest_songs_stream(spark, tables, scratch + "/songs")
+    closed = spark.read.parquet(f"{scratch}/songs/summaries").select(F.max("start")).first()[0]
+    items = tr.clean_fields(tr.with_effective_time(spark.read.parquet(f"{tables}/event_items.parquet")))
+    plain = (items.where(F.date_trunc("hour", "effective_time") <= F.lit(closed))
+             .groupBy(F.date_trunc("day", "effective_time").alias("d"), "artist", "track").agg(F.count(F.lit(1)).alias("n")))
+    want = {(r.d, r.artist, r.track): r.n for r in plain.collect()}
+    rows = got.collect()
+    assert rows and all(want[r.period_start, r.artist, r.track] == r.events and r.most_off == 0 for r in rows)
+    for day in {r.period_start for r in rows}:
+        counts = sorted((n for (d, *_), n in want.items() if d == day), reverse=True)[:5]
+        assert [r.events for r in sorted(rows, key=lambda r: r.rank) if r.period_start == day] == counts
