@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 # Comments; elements whose content is no page text; tags; other markup; a tag cut off by the end of the page.
@@ -38,6 +39,17 @@ def read_page(source: str) -> Page:
     """Elements and decoded texts of a page. Missing end tags are implied and
     stray ones ignored; scripts, styles, comments and the title are left out."""
     page, open_, block, at = Page(), [0], 0, 0
+    count, near = Counter(), [Counter()]  # open elements by tag: all of them, and those since each open list
+
+    def close() -> str:
+        tag = page.tags[open_.pop()]
+        count[tag] -= 1
+        if tag in LISTS:
+            near.pop()
+        else:
+            near[-1][tag] -= 1
+        return tag
+
     for m in MARKUP.finditer(source):
         if m.start() > at:
             page.texts.append((open_[-1], block, html.unescape(source[at:m.start()])))
@@ -46,19 +58,17 @@ def read_page(source: str) -> Page:
         if not tag:
             continue
         if m[2]:
-            depth = next((d for d in range(len(open_) - 1, 0, -1) if page.tags[open_[d]] == tag), 0)
-            if depth:
-                block += any(page.tags[e] in BLOCKS for e in open_[depth:])
-                del open_[depth:]
+            if count[tag]:
+                closed = {close()}
+                while tag not in closed:
+                    closed.add(close())
+                block += not closed.isdisjoint(BLOCKS)
         elif tag == "br":
             page.texts.append((open_[-1], block, " "))
         elif tag not in ("html", "body"):
             closes = CLOSES.get(tag, frozenset()) | ({"p"} if tag in BLOCKS else frozenset())
-            for d in range(len(open_) - 1, 0, -1):
-                if page.tags[open_[d]] in closes:
-                    del open_[d:]
-                elif page.tags[open_[d]] in LISTS:
-                    break
+            while any(near[-1][t] for t in closes):
+                close()
             block += tag in BLOCKS
             if tag not in EMPTY:
                 page.tags.append(tag)
@@ -67,6 +77,11 @@ def read_page(source: str) -> Page:
                 page.names.append(names + " hidden" if m[4] and HIDDEN.search(m[4]) else names)
                 if not m[4].endswith("/") or tag in BLOCKS:
                     open_.append(len(page.tags) - 1)
+                    count[tag] += 1
+                    if tag in LISTS:
+                        near.append(Counter())
+                    else:
+                        near[-1][tag] += 1
     if at < len(source):
         page.texts.append((open_[-1], block, html.unescape(source[at:])))
     return page

@@ -32,6 +32,13 @@ def unit_rows(vectors: pd.Series, size: int) -> tuple[np.ndarray, np.ndarray]:
     return rows / np.where(norm > 0, norm, 1), norm[:, 0] > 0
 
 
+def apart(rows: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Directions of unit rows once the direction they share is taken away."""
+    rest = rows - shared
+    norm = np.linalg.norm(rest, axis=1, keepdims=True)
+    return rest / np.where(norm > 0, norm, 1)
+
+
 def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 8, seed: int = 11) -> np.ndarray:
     """Unit centres that rows are most similar to; an empty cell restarts at
     a random row."""
@@ -48,13 +55,21 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 8, seed: int =
     return centres
 
 
-def merged_cells(centres: np.ndarray, least: float) -> np.ndarray:
-    """The cell of each centre, numbered from 0. Centres within twice the
-    angle of a link share one, as a dense group has many centres and links
-    between the vectors of any two neighbouring ones."""
-    near, labels = 2 * max(least, 0.0) ** 2 - 1, np.arange(len(centres))
-    for at in range(0, len(centres), STRIP):
-        i, j = np.nonzero(centres[at:at + STRIP] @ centres.T >= near)
+def closest_rows(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index of the row most similar to each centre."""
+    return np.concatenate([(centres[at:at + STRIP] @ rows.T).argmax(axis=1) for at in range(0, len(centres), STRIP)])
+
+
+def merged_cells(middles: np.ndarray, least: float) -> np.ndarray:
+    """The cell of each centre, numbered from 0, given the vector in its middle.
+
+    Centres whose middles lie within twice the angle of a link share a cell, as
+    a dense group has many centres and links between the vectors of any two
+    neighbouring ones. Centres themselves would seem closer than they are: a
+    mean loses what sets its vectors apart and keeps what all vectors share."""
+    near, labels = 2 * max(least, 0.0) ** 2 - 1, np.arange(len(middles))
+    for at in range(0, len(middles), STRIP):
+        i, j = np.nonzero(middles[at:at + STRIP] @ middles.T >= near)
         labels = merge_labels(labels, i + at, j)
     return np.unique(labels, return_inverse=True)[1]
 
@@ -93,6 +108,8 @@ def vector_groups(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id
     ``CELLS_EACH`` cells with the most similar centres and is compared within
     them; none below ``least`` is ever linked, and a pair is missed only if it
     shares no cell. There are about as many centres as a centre has vectors.
+    They are fitted to what is left of vectors without their common mean, which
+    leaves distances as they are, so vectors that all lean one way still spread.
     Those close enough for links across share a cell, so that a dense group is
     compared in full. Large cells are split into pairs of blocks, so no task
     holds a whole one.
@@ -112,8 +129,10 @@ def vector_groups(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id
     alone = every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not usable.any():
         return alone
-    fitted = spherical_kmeans(sample[usable], cells)
-    cell = merged_cells(fitted, least)
+    sample = sample[usable]
+    shared = sample.mean(axis=0) if len(sample) > 1 else np.zeros(size)
+    fitted = spherical_kmeans(apart(sample, shared), cells)
+    cell = merged_cells(sample[closest_rows(apart(sample, shared), fitted)], least)
     order = np.argsort(cell, kind="stable")
     first = np.unique(cell[order], return_index=True)[1]
     centres = spark.sparkContext.broadcast(fitted[order])
@@ -122,7 +141,7 @@ def vector_groups(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, good = unit_rows(batch["v"], size)
-            alike = np.maximum.reduceat(rows @ centres.value.T, first, axis=1)
+            alike = np.maximum.reduceat(apart(rows, shared) @ centres.value.T, first, axis=1)
             near = np.argpartition(-alike, each - 1, axis=1)[:, :each] if len(rows) else np.zeros((0, each))
             yield batch.assign(cells=list(near.astype(np.int64)))[good]
 

@@ -1,6 +1,7 @@
 """Page texts, vector groups and the pipeline, on rows made up for the tests."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -85,3 +86,21 @@ def test_pipeline_stages_keep_clean_documents(spark):
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert queries.held_out(F.lit(None)) is not None
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.perf_counter()
+    page = dom.read_page("<b>" * 80_000 + "<p>x" * 80_000)
+    assert time.perf_counter() - start < 20 and len(page.tags) == 160_001
+    assert page.parents[-1] == page.parents[-2] == 80_000  # each paragraph ended the one before it
+
+
+def test_vectors_that_lean_one_way_stay_in_many_cells():
+    draw = np.random.default_rng(15)
+    rows = draw.normal(size=(6_000, 64)) + draw.normal(size=64)  # cosines around 0.5
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    spread = embeddings.apart(rows, rows.mean(axis=0))
+    centres = embeddings.spherical_kmeans(spread, 77)
+    cells = embeddings.merged_cells(rows[embeddings.closest_rows(spread, centres)], 0.95)
+    sizes = np.bincount(cells[(spread @ centres.T).argmax(axis=1)])
+    assert len(sizes) > 60 and sizes.max() < 0.1 * len(rows)
