@@ -161,20 +161,25 @@ def composed_page(draw: random.Random) -> str:
     """A page of made-up words; the ids ``xyes`` and ``xno`` say what is main
     text and what is not."""
     plain = ["on", "ta", "seli", "madora", "kenatilo", "verundasimo"]
+    bare = draw.random() < 0.2  # a page of unnamed divs
     vocabulary = plain * draw.choice([0, 1, 2, 2, 3]) + [w + end for w in plain for end in ",."] or plain
 
     def words(low: int, high: int) -> str:
         return " ".join(draw.choices(vocabulary if draw.random() < 0.9 else plain, k=draw.randint(low, high)))
 
     def named(kind: int, main: str = "xno") -> str:
+        if bare:
+            return f'id="{main}"'
         name = draw.choice(ATTRIBUTE_WORDS[kind][1].split()) if draw.random() < 0.7 else draw.choice(["box", "c1", "row", "wrap"])
         return f'id="{main}" class="{name}"'
 
     def part(kind: int, tags: str, body: str) -> str:
-        tag = draw.choice(tags.split())
+        tag = "div" if bare else draw.choice(tags.split())
         return f"<{tag} {named(kind)}>{body}</{tag}>"
 
     def links(low: int, high: int) -> str:
+        if bare and draw.random() < 0.7:
+            return words(0, 2) + " ".join(f"<a href='/{i}'>{words(1, 5)}</a>" for i in range(draw.randint(low, high)))
         items = "".join(f"<li><a href='/{i}'>{words(1, 4)}</a></li>" for i in range(draw.randint(low, high)))
         return f"<ul>{items}</ul>"
 
@@ -187,11 +192,21 @@ def composed_page(draw: random.Random) -> str:
     readers = lambda: part(7, "section div ul", "".join(f"<div><b>{words(1, 2)}</b><p>{words(3, 60)}</p></div>" for _ in range(draw.randint(1, 8))))
     side = lambda: part(3, "aside aside div", f"<h3>{words(1, 4)}</h3>" + draw.choice([links(2, 10), f"<p>{words(5, 60)}</p>"]))
 
+    def steps() -> str:
+        """A list in the main text, of which some or all items hold links."""
+        linked = draw.choice([0.3, 0.3, 1.0])
+        before, after = draw.choice([(0, 0), (3, 12)]), draw.choice([(0, 0), (2, 9)])
+        items = "".join(f"<li>{words(*before)} <a href='/z'>{words(1, 7)}</a> {words(*after)}</li>" if draw.random() < linked
+                        else f"<li>{words(2, 20)}</li>" for _ in range(draw.randint(2, 12)))
+        return draw.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format(items)
+
     def paragraph() -> str:
         text = words(1, draw.choice([4, 30, 150, 150, 3_000]))
+        if bare and draw.random() < 0.9:
+            return f"<div>{text}</div>"
         return draw.choice([f"<p>{text}</p>"] * 6 + [
             f"<p><b>{text}<br>", f"<p>{text} <a href='/y'>{words(1, 4)}</a> <em>{words(1, 5)}</em></p>", f"<h2>{words(1, 9)}</h2>",
-            f"<ul><li>{words(2, 20)}</li><li>{words(2, 20)}</li></ul>", f"<blockquote><p>{text}</p></blockquote>",
+            f"<ul><li>{words(2, 20)}</li><li>{words(2, 20)}</li></ul>", steps(), f"<blockquote><p>{text}</p></blockquote>",
             f"<table><tr><td>{words(1, 4)}</td><td>{words(1, 4)}</td></tr></table>", f"<div>{text}</div>", f"<pre>{text}</pre>"])
 
     inner = [maybe(0.8, lambda: f"<h1>{words(2, 14)}</h1>")]
