@@ -14,7 +14,7 @@ from encore.llm.boosting import BoostedTrees, fit_trees
 from encore.llm.dom import BLOCKS, Page, read_page
 
 PAGES_AT_ONCE = 200
-TRAINING_PAGES = 800
+TRAINING_PAGES = 1_200
 TURN = 2.0  # log-odds that it takes to cut a part out of the main text
 
 # Words in class, id and role attributes, by what they say of an element.
@@ -161,7 +161,7 @@ def composed_page(draw: random.Random) -> str:
     """A page of made-up words; the ids ``xyes`` and ``xno`` say what is main
     text and what is not."""
     plain = ["on", "ta", "seli", "madora", "kenatilo", "verundasimo"]
-    bare = draw.random() < 0.2  # a page of unnamed divs
+    bare = draw.random() < 0.4  # a page of unnamed divs
     vocabulary = plain * draw.choice([0, 1, 2, 2, 3]) + [w + end for w in plain for end in ",."] or plain
 
     def words(low: int, high: int) -> str:
@@ -201,7 +201,7 @@ def composed_page(draw: random.Random) -> str:
         return draw.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format(items)
 
     def paragraph() -> str:
-        text = words(1, draw.choice([4, 30, 150, 150, 3_000]))
+        text = words(1, draw.choice([4, 30, 60, 60, 150] if bare else [4, 30, 150, 150, 3_000]))
         if bare and draw.random() < 0.9:
             return f"<div>{text}</div>"
         return draw.choice([f"<p>{text}</p>"] * 6 + [
@@ -209,8 +209,9 @@ def composed_page(draw: random.Random) -> str:
             f"<ul><li>{words(2, 20)}</li><li>{words(2, 20)}</li></ul>", steps(), f"<blockquote><p>{text}</p></blockquote>",
             f"<table><tr><td>{words(1, 4)}</td><td>{words(1, 4)}</td></tr></table>", f"<div>{text}</div>", f"<pre>{text}</pre>"])
 
-    inner = [maybe(0.8, lambda: f"<h1>{words(2, 14)}</h1>")]
-    for _ in range(draw.choice([1, 3, 8, 25])):
+    title = "div" if bare and draw.random() < 0.5 else "h1"
+    inner = [maybe(0.8, lambda: f"<{title}>{words(2, 14)}</{title}>")]
+    for _ in range(draw.choice([4, 6, 8, 25] if bare else [1, 3, 8, 25])):
         inner += [paragraph(), maybe(0.05, advert), maybe(0.02, form)]
     inner += [maybe(0.1, readers), maybe(0.1, side)]
     tag = draw.choice(["article", "article", "main", "div", "section"])

@@ -1,5 +1,6 @@
 """Page texts, vector groups and the pipeline, on rows made up for the tests."""
 
+import itertools
 import os
 import time
 
@@ -104,3 +105,44 @@ def test_vectors_that_lean_one_way_stay_in_many_cells():
     cells = embeddings.merged_cells(rows[embeddings.closest_rows(spread, centres)], 0.95)
     sizes = np.bincount(cells[(spread @ centres.T).argmax(axis=1)])
     assert len(sizes) > 60 and sizes.max() < 0.1 * len(rows)
+
+
+def test_main_text_of_other_layouts():
+    # Pages made up for the test: unnamed divs, a step that holds a link, and an article that lists links.
+    model = pages.fit_pages()
+    long = "The council voted on Tuesday to replace the old bridge over the river, after years of debate about its cost and safety."
+    parts = ["New bridge approved", f"{long} {long}", long, "Yes.", f"{long} {long} {long}", f"{long} {long}"]
+    news = (f"<div><div><a href='/'>Home</a> <a href='/w'>World</a> <a href='/s'>Sport</a></div><div>{''.join(f'<div>{p}</div>' for p in parts)}</div>"
+            "<div>Related: <a href='/o'>Old bridge closes</a></div><div>Copyright 2026 The Paper</div></div>")
+    steps = ["Turn off the water at the main valve.", "Buy a new washer from <a href='/shop'>a hardware shop</a> near you.", "Lift out the old washer."]
+    how = ("<nav><a href='/'>Home</a><a href='/g'>Guides</a></nav><main><h1>How to fix a tap</h1><p>You need a few tools, and about an hour of time.</p>"
+           f"<ol>{''.join(f'<li>{s}</li>' for s in steps)}</ol><p>Turn the water on again, and check for drips.</p></main><footer>Terms apply</footer>")
+    books = [f"The long voyage, part {k}" for k in range(10)]
+    listed = ("<nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>Blog</a></li></ul></nav><article><h1>Ten good books about the sea</h1>"
+              f"<p>These are the books that our readers liked most.</p><ul>{''.join(f'<li><a href=/b>{b}</a></li>' for b in books)}</ul></article>"
+              "<footer><a href='/t'>Terms</a></footer>")
+    want = [parts, ["How to fix a tap", "You need a few tools, and about an hour of time.", steps[0], "Buy a new washer from a hardware shop near you.",
+                    steps[2], "Turn the water on again, and check for drips."],
+            ["Ten good books about the sea", "These are the books that our readers liked most.", *books]]
+    for source, blocks in zip((news, how, listed), want):
+        page = dom.read_page(f"<html><body>{source}</body></html>")
+        got = pages.text_of(page, pages.main_elements(page, model.log_odds(pages.element_features(page))))
+        assert got.split("\n\n") == blocks
+
+
+def test_best_labelling_equals_trying_all_of_them():
+    draw = np.random.default_rng(16)
+    for _ in range(40):
+        n = int(draw.integers(2, 8))
+        page = dom.Page(["div"] * n, [""] * n, [-1] + [int(draw.integers(0, e)) for e in range(1, n)])
+        odds = draw.normal(0, 3, n)
+        best = -np.inf
+        for states in itertools.product(range(3), repeat=n - 1):  # outside, inside, cut out
+            s = (0, *states)
+            steps = [(s[page.parents[e]], s[e]) for e in range(1, n)]
+            if all(step in {(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)} for step in steps):
+                best = max(best, sum(odds[e] if s[e] == 1 else -odds[e] for e in range(1, n)) - pages.TURN * steps.count((1, 2)))
+        chosen = pages.main_elements(page, odds)
+        above = lambda e: chosen[page.parents[e]] and not chosen[e]
+        got = sum(odds[e] if chosen[e] else -odds[e] for e in range(1, n)) - pages.TURN * sum(above(e) for e in range(1, n))
+        assert np.isclose(got, best)
