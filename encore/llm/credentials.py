@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -93,8 +95,9 @@ def find_secrets(text: str, false_rate: float = 1e-4) -> list[tuple[int, str, in
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    more = [(start, 3, end) for start, end in random_tokens(text, false_rate)
-            if not any(start < b and a < end for a, _, b in found)]
+    found.sort()
+    starts, reach = [a for a, *_ in found], [0, *accumulate((b for *_, b in found), max)]
+    more = [(start, 3, end) for start, end in random_tokens(text, false_rate) if reach[bisect_left(starts, end)] <= start]
     return [(start, KINDS[k], end) for start, k, end in sorted(found + more)]
 
 
