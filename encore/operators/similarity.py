@@ -1,16 +1,28 @@
-"""Artists whose listeners overlap, and what that suggests to each listener."""
+"""Artists whose listeners overlap, and what that suggests to each listener.
+
+Artists are numbered in order of name and dealt into blocks. Each pair of
+blocks has a table of counts of a fixed size, which one task fills from the
+listeners that play artists of both. So pairs are never written out: a task
+passes on only the nearest few of each artist.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import complete_rank, top_k_per_group
 
-BLOCK = 1_000  # artists of one listener that a task pairs with as many others
+BLOCK = 1_000  # artists on either side of one table of counts
 NEIGHBOURS = 50
+PLAYED_PER_GROUP = 200_000  # artists of all listeners that one task recommends to
+ARROW_PAIRS = pa.schema({"number": pa.int32(), "similar": pa.int32(), "shared_listeners": pa.int64(), "score": pa.float64()})
+PAIRS = "number int, similar int, shared_listeners long, score double"
 
 
 def artist_listeners(listens: DataFrame) -> DataFrame:
@@ -18,49 +30,140 @@ def artist_listeners(listens: DataFrame) -> DataFrame:
     return listens.where(F.col("username").isNotNull() & F.col("artist").isNotNull()).select("username", "artist").distinct()
 
 
-def shared_listeners(played: DataFrame, block: int = BLOCK) -> DataFrame:
-    """``(artist, similar_artist, shared_listeners)`` for each pair of artists
-    with a common listener, once and in order of name.
-
-    ``played`` holds distinct (username, artist). A listener's artists are
-    dealt into blocks of about ``block``, and each pair of blocks meets under
-    a key of its own. So a listener who plays everything is spread over many
-    tasks, and pairs are counted within tasks before they are shuffled.
-    """
-    active = (played.groupBy("username").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-              .where("blocks > 1"))
-    dealt = (played.join(active, "username", "left")
-             .select("username", "artist", F.coalesce("blocks", F.lit(1)).alias("blocks"))
-             .withColumn("own", F.pmod(F.xxhash64("artist"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    left = dealt.select("username", F.col("own").alias("low"), F.col("other").alias("high"), "artist")
-    right = dealt.select("username", F.col("other").alias("low"), F.col("own").alias("high"), F.col("artist").alias("similar_artist"))
-    return (left.join(right, ["username", "low", "high"]).where("artist < similar_artist")
-            .groupBy("artist", "similar_artist").agg(F.count(F.lit(1)).alias("shared_listeners")))
-
+def numbered_artists(played: DataFrame) -> DataFrame:
+    """``(artist, number, listeners)``, numbered from 0 in order of name.
+    ``played`` holds distinct (username, artist)."""
+    sizes = played.groupBy("artist").agg(F.count(F.lit(1)).cast("int").alias("listeners"))
+    ranked = complete_rank(sizes, [F.asc("artist")], rank_col="number")
+    return ranked.select("artist", (F.col("number") - 1).alias("number"), "listeners")
+
+
+def played_numbers(played: DataFrame, names: DataFrame) -> DataFrame:
+    """``(username, numbers)``: the artists of each listener."""
+    return played.join(names, "artist").groupBy("username").agg(F.collect_list("number").alias("numbers"))
+
+
+def _block_pairs(listeners: DataFrame, names: DataFrame, blocks: int) -> DataFrame:
+    """Rows ``(low, high, left, right, sizes)`` for each pair of blocks: the
+    places in either block of the artists that a listener plays, and, where
+    ``sizes`` is true, how many listeners each artist of one block has."""
+    every = F.sequence(F.lit(0), F.lit(blocks - 1))
+    dealt = lambda b: F.transform(F.filter("numbers", lambda n: n % blocks == b), lambda n: F.floor(n / blocks).cast("int"))
+    own = listeners.select(F.transform(every, dealt).alias("dealt"))
+    held = own.select("dealt", F.filter(every, lambda b: F.size(F.get("dealt", b)) > 0).alias("held"))
+    lists = (held.select("dealt", "held", F.explode("held").alias("low"))
+             .select("dealt", "low", F.explode(F.filter("held", lambda b: b >= F.col("low"))).alias("high"))
+             .select("low", "high", F.get("dealt", F.col("low")).alias("left"), F.get("dealt", F.col("high")).alias("right"), F.lit(False).alias("sizes")))
+    sizes = (names.groupBy((F.col("number") % blocks).alias("block"))
+             .agg(F.sort_array(F.collect_list(F.struct("number", "listeners")))["listeners"].alias("n"))
+             .select("block", "n", F.explode(every).alias("other")))
+    none = F.lit(None).cast("array<int>")
+    side = lambda low, high, left, right: F.struct(F.col(low).alias("low"), F.col(high).alias("high"), left.alias("left"), right.alias("right"))
+    lower, upper = side("block", "other", F.col("n"), none), side("other", "block", none, F.col("n"))
+    facts = sizes.select(F.explode(F.filter(F.array(lower, upper), lambda s: s["low"] <= s["high"])).alias("s")).select("s.*", F.lit(True).alias("sizes"))
+    return lists.unionByName(facts)
+
+
+def _add_shared(shared: np.ndarray, left: pa.ListArray, right: pa.ListArray, many: int = 500, rows: int = 2_000) -> None:
+    """Count each listener's pairs of places. A listener with ``many`` pairs
+    or more costs less as a row of a matrix product than pair by pair."""
+    n, m = (side.value_lengths().to_numpy().astype(np.int64) for side in (left, right))
+    places, others = left.flatten().to_numpy(), right.flatten().to_numpy()
+    width, end = len(shared), np.cumsum(m)
+    dense = n * m >= many
+    of_dense = np.flatnonzero(dense)
+    for part in (of_dense[k:k + rows] for k in range(0, len(of_dense), rows)):
+        tables = []
+        for lengths, values in ((n, places), (m, others)):
+            taken = np.zeros(len(n), bool)
+            taken[part] = True
+            tables.append(np.zeros((len(part), width), np.float32))
+            tables[-1][np.repeat(np.arange(len(part)), lengths[part]), values[np.repeat(taken, lengths)]] = 1
+        shared += (tables[0].T @ tables[1]).astype(np.int32)
+    few = np.repeat(~dense, n)
+    times = np.repeat(m, n)[few]  # each place on the left meets all of that listener's on the right
+    if times.sum():
+        first = np.repeat(end - m, n)[few] - (np.cumsum(times) - times)
+        pairs = np.repeat(places[few].astype(np.int64) * width, times) + others[np.arange(times.sum()) + np.repeat(first, times)]
+        shared += np.bincount(pairs, minlength=width * width).reshape(width, width).astype(np.int32)
+
+
+def _compare_blocks(listeners: DataFrame, names: DataFrame, block: int, pick: Callable) -> DataFrame:
+    """The pairs of artists that ``pick(shared, n, m)`` takes from the table of
+    each pair of blocks, from the side of either block. ``n`` and ``m`` are the
+    numbers of listeners of the artists in its rows and columns."""
+    count = names.count()
+    blocks = max(1, -(-count // block))
+    width = -(-count // blocks)
+
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high = (k.as_py() for k in key)
+        shared, n, m = np.zeros((width, width), np.int32), None, None
+        for batch in batches:
+            sizes = batch.column("sizes").to_numpy(zero_copy_only=False)
+            for row in batch.filter(pa.array(sizes)).to_pylist():
+                n = n if row["left"] is None else np.array(row["left"])
+                m = m if row["right"] is None else np.array(row["right"])
+            lists = batch.filter(pa.array(~sizes))
+            for k in range(0, len(lists), 1_000):
+                _add_shared(shared, *(lists.column(c).slice(k, 1_000) for c in ("left", "right")))
+        shared = shared[:len(n), :len(m)]
+        if low == high:
+            np.fill_diagonal(shared, 0)
+        for table, a, b, own, other in ((shared, n, m, low, high), (shared.T, m, n, high, low))[:1 if low == high else 2]:
+            rows, columns, score = pick(table, a, b)
+            found = [rows * blocks + own, columns * blocks + other, table[rows, columns], score]
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(found, ARROW_PAIRS)], schema=ARROW_PAIRS)
+
+    return _block_pairs(listeners, names, blocks).groupBy("low", "high").applyInArrow(compare, PAIRS)
 
-def _both_ways(pairs: DataFrame, *facts: str) -> DataFrame:
-    """Each pair from either artist's side."""
-    side = lambda a, b: F.struct(F.col(a).alias("artist"), F.col(b).alias("similar_artist"))
-    return pairs.select(F.explode(F.array(side("artist", "similar_artist"), side("similar_artist", "artist"))).alias("p"), *facts).select("p.*", *facts)
 
-
-def with_similarity(pairs: DataFrame, played: DataFrame) -> DataFrame:
-    """Pairs with the share of either artist's listeners that play both."""
-    size = played.groupBy("artist").agg(F.count(F.lit(1)).alias("_n"))
-    other = size.select(F.col("artist").alias("similar_artist"), F.col("_n").alias("_m"))
-    either = F.col("_n") + F.col("_m") - F.col("shared_listeners")
-    return (pairs.join(size, "artist").join(other, "similar_artist")
-            .select("artist", "similar_artist", "shared_listeners", (F.col("shared_listeners") / either).alias("similarity")))
+def shared_listeners(played: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``(artist, similar_artist, shared_listeners)`` for each pair of artists
+    with a common listener, once and in order of name. ``played`` holds
+    distinct (username, artist)."""
+    def every(shared, n, m):
+        rows, columns = np.nonzero(shared)
+        return rows, columns, np.zeros(len(rows))
+
+    names = numbered_artists(played)
+    pairs = _compare_blocks(played_numbers(played, names), names, block, every).where("number < similar")
+    return _named(pairs, names).select("artist", "similar_artist", "shared_listeners")
+
+
+def _named(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    other = names.select(F.col("artist").alias("similar_artist"), F.col("number").alias("similar"))
+    return pairs.join(names.select("artist", "number"), "number").join(other, "similar")
+
+
+def nearest_artists(listeners: DataFrame, names: DataFrame, k: int, measure: Callable, block: int = BLOCK) -> DataFrame:
+    """``(number, similar, shared_listeners, score, rank)``: for each artist the
+    ``k`` others with the highest ``measure(shared, n, m)``, where ``n`` and
+    ``m`` count the listeners of the artist and of the other. Of equal ones,
+    those with more shared listeners come first, then by name."""
+    def best(shared, n, m):
+        score = measure(shared, n[:, None], m[None, :])
+        wanted = shared > 0
+        if score.shape[1] > k:
+            wanted &= score >= np.partition(score, -k, axis=1)[:, [-k]]
+        rows, columns = np.nonzero(wanted)
+        order = np.lexsort((columns, -shared[rows, columns], -score[rows, columns], rows))
+        rows, columns = rows[order], columns[order]
+        first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        rows, columns = rows[first], columns[first]
+        return rows, columns, score[rows, columns]
+
+    order = [F.desc("score"), F.desc("shared_listeners"), F.asc("similar")]
+    return top_k_per_group(_compare_blocks(listeners, names, block, best), ["number"], order, k)
 
 
 def similar_artists(listens: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
     """The ``k`` artists whose listeners overlap most with each artist's own."""
     played = artist_listeners(listens)
-    pairs = _both_ways(with_similarity(shared_listeners(played, block), played), "shared_listeners", "similarity")
-    order = [F.desc("similarity"), F.desc("shared_listeners"), F.asc("similar_artist")]
-    return top_k_per_group(pairs, ["artist"], order, k).select(
-        "artist", F.col("rank").cast("int").alias("rank"), "similar_artist", "shared_listeners", "similarity")
+    names = numbered_artists(played)
+    near = nearest_artists(played_numbers(played, names), names, k, lambda shared, n, m: shared / (n + m - shared), block)
+    return _named(near, names).select(
+        "artist", F.col("rank").cast("int").alias("rank"), "similar_artist", "shared_listeners", F.col("score").alias("similarity"))
 
 
 def default_cutoff(listens: DataFrame) -> Column:
@@ -101,14 +204,11 @@ def artist_recommendations(listens: DataFrame, cutoff: datetime | None = None, k
     """
     known = _known(listens, cutoff)
     played, popular = artist_listeners(known), _by_popularity(known)
-    size = played.groupBy("artist").agg(F.count(F.lit(1)).alias("_n"))
-    share = F.col("shared_listeners") / F.col("_n")
-    near = _both_ways(shared_listeners(played), "shared_listeners").join(size, "artist").withColumn("share", share)
-    near = top_k_per_group(near, ["artist"], [F.desc("share"), F.asc("similar_artist")], neighbours, "_rank")
-    scores = (played.join(near.select("artist", F.col("similar_artist").alias("_next"), "share"), "artist")
-              .groupBy("username", F.col("_next").alias("artist")).agg(F.round(F.sum("share"), 9).alias("score"))
-              .join(played, ["username", "artist"], "left_anti"))
-    best = top_k_per_group(scores, ["username"], [F.desc("score"), F.asc("artist")], k).drop("rank").checkpoint()
+    names = numbered_artists(played)
+    listeners = played_numbers(played, names).checkpoint()
+    near = nearest_artists(listeners, names, neighbours, lambda shared, n, m: shared / n).checkpoint()
+    best = (_suggested(listeners, near, names.agg(F.sum("listeners")).first()[0] or 0, k)
+            .join(names, "number").select("username", "artist", "score").checkpoint())
     full = best.groupBy("username").count().where(F.col("count") >= k)
     taken = played.unionByName(best.select("username", "artist")).join(full, "username", "left_anti")
     rest = most_played_others(taken, popular, k).select("username", "artist", F.lit(0.0).alias("score"), "place")
@@ -117,6 +217,39 @@ def artist_recommendations(listens: DataFrame, cutoff: datetime | None = None, k
         "username", F.col("rank").cast("int").alias("rank"), "artist", "score")
 
 
+def _suggested(listeners: DataFrame, near: DataFrame, played: int, k: int) -> DataFrame:
+    """``(username, number, score)``: the ``k`` artists that each listener's own
+    speak for most. Listeners are dealt into groups, by how many artists they
+    ``played`` in all, and each group gets the neighbours of its artists once."""
+    groups = max(1, -(-played // PLAYED_PER_GROUP))
+    dealt = listeners.withColumn("group", F.pmod(F.xxhash64("username"), F.lit(groups)))
+    lists = near.groupBy("number").agg(F.collect_list(F.struct("similar", "score")).alias("near"))
+    needed = dealt.select(F.col("group").alias("to"), F.explode("numbers").alias("number")).distinct().join(lists, "number")
+
+    def suggest(near_lists: pa.Table, members: pa.Table) -> pa.Table:
+        near_lists = near_lists.sort_by("number").combine_chunks()
+        known, column = near_lists.column("number").to_numpy(), near_lists.column("near").combine_chunks()
+        lengths, pairs = column.value_lengths().to_numpy(), column.flatten()
+        similar, score = (pairs.field(c).to_numpy() for c in (0, 1))
+        ends = np.cumsum(lengths)
+        names, numbers, scores = [], [np.empty(0, np.int32)], [np.empty(0)]
+        for name, own in zip(members.column("username"), members.column("numbers")):
+            own = np.sort(own.values.to_numpy())
+            at = np.flatnonzero(np.isin(known, own, assume_unique=True))
+            n = lengths[at]
+            taken = np.arange(n.sum()) + np.repeat(ends[at] - np.cumsum(n), n)
+            others, place = np.unique(similar[taken], return_inverse=True)
+            total = np.bincount(place, score[taken], len(others)).round(9)
+            new = np.flatnonzero(np.isin(others, own, assume_unique=True, invert=True))
+            new = new[np.lexsort((others[new], -total[new]))[:k]]
+            names += [name.as_py()] * len(new)
+            numbers.append(others[new])
+            scores.append(total[new])
+        return pa.table({"username": pa.array(names, pa.string()), "number": np.concatenate(numbers), "score": np.concatenate(scores)})
+
+    return needed.groupBy("to").cogroup(dealt.groupBy("group")).applyInArrow(suggest, "username string, number int, score double")
+
+
 def _known(listens: DataFrame, cutoff: datetime | None) -> DataFrame:
     return listens.where(F.col("username").isNotNull() & F.col("artist").isNotNull() & (F.col("played_at") < _instant(cutoff, listens)))
 

@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from encore.operators import similarity as sm
@@ -40,6 +42,27 @@ def test_an_active_listener_is_spread_over_block_pairs(spark):
     assert "low" in pairs._jdf.queryExecution().toString() and "CartesianProduct" not in pairs._jdf.queryExecution().toString()
 
 
+def test_no_join_lists_the_pairs_of_a_listener(spark):
+    """Joins only look up names and numbers, a row for each that a listener played."""
+    rows = listens(spark, [(u, str(k), 0) for u in "ab" for k in range(30)])
+    for found in (sm.similar_artists(rows), sm.artist_recommendations(rows, START + timedelta(days=1))):
+        joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+        assert joins and not any("username" in line for line in joins)
+
+
+@pytest.mark.parametrize("many", [0, 9, 10**6])
+def test_counts_of_shared_listeners(many):
+    draw = random.Random(3)
+    lists = [[draw.sample(range(12), draw.randint(0, 8)) for _ in range(40)] for _ in "lr"]
+    want, got = np.zeros((12, 12), int), np.zeros((12, 12), np.int32)
+    for left, right in zip(*lists):
+        for a in left:
+            for b in right:
+                want[a, b] += 1
+    sm._add_shared(got, *(pa.array(side, pa.list_(pa.int32())) for side in lists), many=many, rows=7)
+    assert (got == want).all()
+
+
 def test_recommendations_follow_the_listener(spark):
     draw = random.Random(2)
     rows = []
