@@ -30,17 +30,14 @@ def artist_listeners(listens: DataFrame) -> DataFrame:
     return listens.where(F.col("username").isNotNull() & F.col("artist").isNotNull()).select("username", "artist").distinct()
 
 
-def numbered_artists(played: DataFrame) -> DataFrame:
-    """``(artist, number, listeners)``, numbered from 0 in order of name.
-    ``played`` holds distinct (username, artist)."""
-    sizes = played.groupBy("artist").agg(F.count(F.lit(1)).cast("int").alias("listeners"))
-    ranked = complete_rank(sizes, [F.asc("artist")], rank_col="number")
-    return ranked.select("artist", (F.col("number") - 1).alias("number"), "listeners")
-
-
-def played_numbers(played: DataFrame, names: DataFrame) -> DataFrame:
-    """``(username, numbers)``: the artists of each listener."""
-    return played.join(names, "artist").groupBy("username").agg(F.collect_list("number").alias("numbers"))
+def numbered_listeners(played: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(artist, number, listeners)``, numbered from 0 in order of name, and
+    ``(username, numbers)``, the artists of each listener. ``played`` holds
+    distinct (username, artist); it is read once for each of the two."""
+    ranked = complete_rank(played.select("artist").distinct(), [F.asc("artist")], rank_col="number").withColumn("number", F.col("number") - 1)
+    listeners = (played.join(ranked, "artist").groupBy("username").agg(F.collect_list("number").alias("numbers"))).checkpoint()
+    sizes = listeners.select(F.explode("numbers").alias("number")).groupBy("number").agg(F.count(F.lit(1)).cast("int").alias("listeners"))
+    return ranked.join(sizes, "number").select("artist", "number", "listeners").checkpoint(), listeners
 
 
 def _block_pairs(listeners: DataFrame, names: DataFrame, blocks: int) -> DataFrame:
@@ -126,8 +123,8 @@ def shared_listeners(played: DataFrame, block: int = BLOCK) -> DataFrame:
         rows, columns = np.nonzero(shared)
         return rows, columns, np.zeros(len(rows))
 
-    names = numbered_artists(played)
-    pairs = _compare_blocks(played_numbers(played, names), names, block, every).where("number < similar")
+    names, listeners = numbered_listeners(played)
+    pairs = _compare_blocks(listeners, names, block, every).where("number < similar")
     return _named(pairs, names).select("artist", "similar_artist", "shared_listeners")
 
 
@@ -159,9 +156,8 @@ def nearest_artists(listeners: DataFrame, names: DataFrame, k: int, measure: Cal
 
 def similar_artists(listens: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
     """The ``k`` artists whose listeners overlap most with each artist's own."""
-    played = artist_listeners(listens)
-    names = numbered_artists(played)
-    near = nearest_artists(played_numbers(played, names), names, k, lambda shared, n, m: shared / (n + m - shared), block)
+    names, listeners = numbered_listeners(artist_listeners(listens))
+    near = nearest_artists(listeners, names, k, lambda shared, n, m: shared / (n + m - shared), block)
     return _named(near, names).select(
         "artist", F.col("rank").cast("int").alias("rank"), "similar_artist", "shared_listeners", F.col("score").alias("similarity"))
 
@@ -183,15 +179,24 @@ def _by_popularity(listens: DataFrame) -> DataFrame:
 
 
 def most_played_others(taken: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    """``(username, artist, place)``: the ``k`` most played artists that are
+    """``(username, number, place)``: the ``k`` most played artists that are
     not among those ``taken`` by each listener.
 
     Of the first ``k + n`` places, a listener with ``n`` artists leaves at
     least ``k`` free, so only their own places are looked at.
     """
-    own = taken.join(popular, "artist").groupBy("username").agg(F.collect_set("place").alias("places"))
+    own = taken.join(popular, "number").groupBy("username").agg(F.collect_set("place").alias("places"))
     free = F.array_except(F.sequence(F.lit(1), F.size("places") + k), F.col("places"))
-    return own.select("username", F.explode(F.slice(free, 1, k)).alias("place")).join(popular, "place").select("username", "artist", "place")
+    return own.select("username", F.explode(F.slice(free, 1, k)).alias("place")).join(popular, "place").select("username", "number", "place")
+
+
+def _learn(listens: DataFrame, cutoff: datetime | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What is known from the plays before ``cutoff``: the numbered artists,
+    the listeners with theirs, and ``(number, place)`` by popularity."""
+    known = _known(listens, cutoff)
+    names, listeners = numbered_listeners(artist_listeners(known))
+    popular = _by_popularity(known).join(names, "artist").select("number", "place").checkpoint()
+    return names, listeners, popular
 
 
 def artist_recommendations(listens: DataFrame, cutoff: datetime | None = None, k: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -202,19 +207,23 @@ def artist_recommendations(listens: DataFrame, cutoff: datetime | None = None, k
     the share of them that do. Listeners for whom that gives fewer than ``k``
     artists get the most played of the others, with a score of 0.
     """
-    known = _known(listens, cutoff)
-    played, popular = artist_listeners(known), _by_popularity(known)
-    names = numbered_artists(played)
-    listeners = played_numbers(played, names).checkpoint()
+    names, listeners, popular = _learn(listens, cutoff)
+    return _recommended(names, listeners, popular, k, neighbours).join(names, "number").select("username", "rank", "artist", "score")
+
+
+def _recommended(names: DataFrame, listeners: DataFrame, popular: DataFrame, k: int, neighbours: int = NEIGHBOURS) -> DataFrame:
     near = nearest_artists(listeners, names, neighbours, lambda shared, n, m: shared / n).checkpoint()
-    best = (_suggested(listeners, near, names.agg(F.sum("listeners")).first()[0] or 0, k)
-            .join(names, "number").select("username", "artist", "score").checkpoint())
+    best = _suggested(listeners, near, names.agg(F.sum("listeners")).first()[0] or 0, k).checkpoint()
     full = best.groupBy("username").count().where(F.col("count") >= k)
-    taken = played.unionByName(best.select("username", "artist")).join(full, "username", "left_anti")
-    rest = most_played_others(taken, popular, k).select("username", "artist", F.lit(0.0).alias("score"), "place")
+    taken = _each(listeners.join(full, "username", "left_anti")).unionByName(best.join(full, "username", "left_anti").select("username", "number"))
+    rest = most_played_others(taken, popular, k).select("username", "number", F.lit(0.0).alias("score"), "place")
     both = best.withColumn("place", F.lit(0)).unionByName(rest)
-    return top_k_per_group(both, ["username"], [F.desc("score"), F.asc("place"), F.asc("artist")], k).select(
-        "username", F.col("rank").cast("int").alias("rank"), "artist", "score")
+    return top_k_per_group(both, ["username"], [F.desc("score"), F.asc("place"), F.asc("number")], k).select(
+        "username", F.col("rank").cast("int").alias("rank"), "number", "score")
+
+
+def _each(listeners: DataFrame) -> DataFrame:
+    return listeners.select("username", F.explode("numbers").alias("number"))
 
 
 def _suggested(listeners: DataFrame, near: DataFrame, played: int, k: int) -> DataFrame:
@@ -258,10 +267,9 @@ def recommendation_hits(listens: DataFrame, cutoff: datetime | None = None, k: i
     """``(method, listeners, hits)``: how many listeners later played an
     artist that they were recommended, beside what the most played artists
     that they hadn't heard would have reached."""
-    known = _known(listens, cutoff)
-    played = artist_listeners(known)
+    names, listeners, popular = _learn(listens, cutoff)
     later = artist_listeners(listens.where(F.col("played_at") >= _instant(cutoff, listens))).withColumn("hit", F.lit(True))
-    lists = (artist_recommendations(listens, cutoff, k).select(F.lit("own plays").alias("method"), "username", "artist")
-             .unionByName(most_played_others(played, _by_popularity(known), k).select(F.lit("popularity").alias("method"), "username", "artist")))
-    return (lists.join(later, ["username", "artist"], "left").groupBy("method", "username").agg(F.max("hit").alias("hit"))
+    lists = (artist_recommendations(listens, cutoff, k).join(names, "artist").select(F.lit("own plays").alias("method"), "username", "number")
+             .unionByName(most_played_others(_each(listeners), popular, k).select(F.lit("popularity").alias("method"), "username", "number")))
+    return (lists.join(names, "number").join(later, ["username", "artist"], "left").groupBy("method", "username").agg(F.max("hit").alias("hit"))
             .groupBy("method").agg(F.count(F.lit(1)).alias("listeners"), F.count("hit").alias("hits")))
