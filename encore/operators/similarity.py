@@ -269,7 +269,7 @@ def recommendation_hits(listens: DataFrame, cutoff: datetime | None = None, k: i
     that they hadn't heard would have reached."""
     names, listeners, popular = _learn(listens, cutoff)
     later = artist_listeners(listens.where(F.col("played_at") >= _instant(cutoff, listens))).withColumn("hit", F.lit(True))
-    lists = (artist_recommendations(listens, cutoff, k).join(names, "artist").select(F.lit("own plays").alias("method"), "username", "number")
+    lists = (_recommended(names, listeners, popular, k).select(F.lit("own plays").alias("method"), "username", "number")
              .unionByName(most_played_others(_each(listeners), popular, k).select(F.lit("popularity").alias("method"), "username", "number")))
     return (lists.join(names, "number").join(later, ["username", "artist"], "left").groupBy("method", "username").agg(F.max("hit").alias("hit"))
             .groupBy("method").agg(F.count(F.lit(1)).alias("listeners"), F.count("hit").alias("hits")))
