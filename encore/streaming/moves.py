@@ -18,6 +18,7 @@ from encore.sources.tables import read_if_written, read_table_stream
 
 SONGS = "ARRAY<STRUCT<artist: STRING, track: STRING, rank: INT>>"
 POLLS = f"snapshot_id BIGINT, fetched_at TIMESTAMP, songs {SONGS}, poll_date DATE, batch_id BIGINT"
+POLLS_PER_TASK = 20_000
 MOVES = ("snapshot_id BIGINT, fetched_at TIMESTAMP, moves ARRAY<STRUCT<artist: STRING, track: STRING, move: STRING, "
          "rank: INT, previous_rank: INT>>, batch_id BIGINT")
 
@@ -34,8 +35,9 @@ def move_writer(polls_path: str, moves_path: str):
             every = new.withColumn("new", F.lit(True)).unionByName(near.drop("batch_id").withColumn("new", F.lit(False)))
             compared = with_previous(every.drop("poll_date")).where(F.col("new") | F.col("previous.new"))
             moves = F.when(F.col("previous").isNotNull(), song_moves(F.col("songs"), F.col("previous.songs"))).otherwise(F.array())
-            _replace(compared.select("snapshot_id", "fetched_at", moves.alias("moves")), moves_path, batch_id)
-            _replace(new, polls_path, batch_id, "poll_date")
+            tasks = 1 + (polls.count() + near.count()) // POLLS_PER_TASK
+            _replace(compared.select("snapshot_id", "fetched_at", moves.alias("moves")), moves_path, batch_id, tasks)
+            _replace(new, polls_path, batch_id, tasks, "poll_date")
         finally:
             polls.unpersist()
     return write
@@ -50,8 +52,10 @@ def _days_around(polls: DataFrame, stored: DataFrame) -> list:
     return sorted(days | before | {min((k for k in known if k > d), default=d) for d in days})
 
 
-def _replace(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite")
+def _replace(rows: DataFrame, path: str, batch_id: int, tasks: int, *partitions: str) -> None:
+    """Write a batch's rows in ``tasks`` tasks: one file for a small batch,
+    while a large one is never compared in a single task."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(tasks).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path))
 
 

@@ -23,7 +23,7 @@ def tables(scratch):
     folder = os.path.join(local, "tables")
     os.makedirs(folder)
     for name in ("stream_log", "deliveries", "event_items", "chart_snapshots", "listens"):
-        shutil.copy(os.path.join(data_dir(SCALE), f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(data_dir(SCALE), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
@@ -232,6 +232,22 @@ def test_a_replayed_batch_of_polls_replaces_its_moves(spark, tables, scratch):
     assert sorted(map(str, moves.read_moves(spark, scratch).collect())) == sorted(map(str, want.collect()))
 
 
+def test_many_polls_are_compared_in_several_tasks(spark, tables, scratch, monkeypatch):
+    from encore.streaming import moves
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")  # it would merge the few rows of this test
+    try:
+        for name, polls in (("whole", 10**6), ("split", 1)):
+            monkeypatch.setattr(moves, "POLLS_PER_TASK", polls)
+            moves.move_writer(f"{scratch}/{name}/polls", f"{scratch}/{name}/moves")(spark.read.parquet(f"{tables}/chart_snapshots.parquet"), 0)
+    finally:
+        spark.conf.set(merge, before)
+    assert len(_files(f"{scratch}/whole/moves/batch_id=0")) == 1 < len(_files(f"{scratch}/split/moves/batch_id=0"))
+    whole, split = (sorted(map(str, moves.read_moves(spark, f"{scratch}/{name}").collect())) for name in ("whole", "split"))
+    assert whole == split and len(whole) > 20
+
+
 def test_song_summaries_of_fixed_size_keep_their_bound(spark, tables, scratch):
     # Made-up events: song n is heard about 5000 / n times, 2,000 songs, of which 192 are followed.
     heard = (spark.range(1, 2001).select(F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), (5000 / F.col("id")).cast("int")))).alias("n"), "id")
