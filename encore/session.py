@@ -90,3 +90,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/encore/{job}/{uuid.uuid4().hex}"
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as Python can open it, or None if it is in a store that only
+    Spark reaches."""
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    if path.startswith("file:"):
+        return "/" + path.removeprefix("file:").lstrip("/")
+    return path if path.startswith("/") and default.startswith("file:") else None

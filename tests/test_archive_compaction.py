@@ -73,6 +73,27 @@ def test_damaged_new_files_are_not_used(spark, scratch, monkeypatch):
     assert stored(spark, scratch) == before
 
 
+def test_tasks_for_small_files_do_not_grow_with_their_number(spark, scratch):
+    many = spark.range(32 * (spark.sparkContext.defaultParallelism + 2)).select(
+        F.format_string("events/2026/03/01/%d.json", "id").alias("object_key"), F.lit(AT).alias("last_modified"), F.lit("{}").alias("body"))
+    cp.land_objects(many, scratch)
+    landed = cp.archived_events(spark, scratch)
+    assert spark.read.text(f"{scratch}/landed").select(F.input_file_name()).distinct().count() == many.count() == landed.count()
+    assert landed.select(F.spark_partition_id()).distinct().count() <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("reached_by_spark_alone", ["landing", "reading"])
+def test_both_ways_to_reach_an_archive_agree(spark, scratch, monkeypatch, reached_by_spark_alone):
+    with monkeypatch.context() as m:
+        if reached_by_spark_alone == "landing":
+            m.setattr(cp, "mounted_path", lambda *a: None)
+        cp.land_objects(objects(spark), scratch)
+    if reached_by_spark_alone == "reading":
+        monkeypatch.setattr(cp, "mounted_path", lambda *a: None)
+    landed = cp._landed(spark, scratch, [date(2026, 3, 2)]).drop("archive_date")
+    assert sorted(landed.collect()) == sorted(objects(spark).where("object_key NOT LIKE 'events/2026/03/02/%'").collect())
+
+
 def test_a_second_load_of_a_date_keeps_the_first(spark, scratch):
     items = spark.createDataFrame([(str(k), f"2026-03-0{1 + k % 2}T10:00:00", None, "a", "t", None, k, "5", None, 1.0, None, None, None) for k in range(20)], EVENT_ITEMS)
     for load in (items.where("listeners < 12"), items.where("listeners >= 8"), items):
