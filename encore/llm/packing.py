@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import json
 import os
 import re
-import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,63 +20,66 @@ LENGTH = 2_048
 END_ID = 1
 GROUP_DOCUMENTS = 8_192  # documents packed together, on average
 ROWS_AT_ONCE = 500
-CACHED_WORDS = 200_000  # per Python worker
+CACHED_WORDS = 200_000  # per Python worker, and as many strings between spaces
 CACHED_CHARS = 64  # longer words are rarely seen again
 # Runs of letters, with an apostrophe before them; digits; runs of other signs.
 UNITS = re.compile(r"'?[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
+# Byte-level vocabularies write bytes that aren't visible Latin-1 characters as those from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class WordEncoder:
     """Encodes text word by word and remembers the words.
 
-    For tokenizers that lower the case, drop white space, part letters,
-    digits and other signs, and mark the last id of each word: the ids of a
-    text are then those of its words in a row.
+    For byte-level tokenizers that lower the case, drop white space and part
+    letters, digits and other signs: the ids of a text are then those of its
+    words in a row. Strings between spaces are remembered too, so that most
+    of a text needs no parting into words.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        suffix, vocabulary = json.loads(definition)["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
-        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.last[[k for word, k in vocabulary.items() if word.endswith(suffix)]] = True
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.words: dict[str, bytes] = {}
+        self.strings: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        if not text.isascii() and unassigned().search(text):  # newer letters, which only the tokenizer can tell
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         # A capital sigma has one lower case here, wherever it stands.
-        words = UNITS.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if new := set(words).difference(self.known):
-            self.learn(new)
-        out = b"".join(map(self.known.__getitem__, words))
-        for w in new:
-            if len(w) > CACHED_CHARS:
-                del self.known[w]
+        lowered = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        strings = lowered.replace("\n", " ").split(" ")
+        self.words = self.words if len(self.words) <= CACHED_WORDS else {}
+        self.strings = self.strings if len(self.strings) <= CACHED_WORDS else {}
+        parted = {s: UNITS.findall(s) for s in set(strings).difference(self.strings)}
+        new = set().union(*parted.values()).difference(self.words)
+        if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set("".join(new))):
+            # Newer letters than Python's Unicode tables have, which only the tokenizer can tell.
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.learn(new)
+        self.strings.update({s: b"".join(map(self.words.__getitem__, words)) for s, words in parted.items()})
+        out = b"".join(map(self.strings.__getitem__, strings))
+        for known, added in ((self.words, new), (self.strings, parted)):
+            for s in added:
+                if len(s) > CACHED_CHARS:
+                    del known[s]
         return out
 
     def learn(self, new: set[str]) -> None:
-        """Words of letters alone are encoded in one call and parted at their last ids."""
-        plain = [w for w in new if w.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
-        parts = np.split(ids, np.nonzero(self.last[ids])[0] + 1)[:-1]
-        self.known.update(zip(plain, [p.tobytes() for p in parts], strict=True))
-        for w in new.difference(plain):
-            self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-
-
-@cache
-def unassigned() -> re.Pattern:
-    """Characters that Python's Unicode tables don't know."""
-    points = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn"]
-    starts = [c for c, before in zip(points, [-1, *points]) if c != before + 1]
-    ends = [c for c, after in zip(points, [*points[1:], -1]) if c != after - 1]
-    return re.compile("[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(b))}" for a, b in zip(starts, ends)) + "]")
+        """Words of letters alone go straight to the tokenizer's model, with a
+        character for each byte; the tokenizer parts the others further."""
+        ids, ends = [], []
+        for w in new:
+            if w.isalpha():
+                ids += [t.id for t in self.model.tokenize(w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_SIGNS))]
+            else:
+                ids += self.tokenizer.encode(w, add_special_tokens=False).ids
+            ends.append(4 * len(ids))
+        joined = np.array(ids, "<u4").tobytes()
+        self.words.update(zip(new, [joined[a:b] for a, b in zip([0, *ends], ends)]))
 
 
 @lru_cache(maxsize=1)
